@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import ODD_TABLES
+from tests.support import AS_IF_LARGE, settings, write_tables
 from wayledger.session import build_session
 from wayledger.storage.lake import Lake
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -39,6 +39,24 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Each set of tables in turn. The odd ones run as if large, and far from UTC."""
+    unusual = AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+    with settings(spark, unusual if request.param == "odd_dir" else {}):
+        yield request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
