@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import ODD_TABLES
 from tests.support import AS_IF_LARGE, settings, write_tables
+from wayledger.plans.bootstrap import bootstrapped_scratch_lake
 from wayledger.session import build_session
 from wayledger.storage.lake import Lake
 
@@ -60,3 +62,15 @@ def any_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def odd_lake_template(spark: SparkSession, odd_dir: str) -> Lake:
+    return bootstrapped_scratch_lake(spark, odd_dir)
+
+
+@pytest.fixture
+def odd_lake(lake: Lake, odd_lake_template: Lake) -> Lake:
+    """A lake of the test's own, with the wide table of the odd sources just published."""
+    shutil.copytree(odd_lake_template.root, lake.root)
+    return lake

@@ -64,8 +64,15 @@ BOOKINGS = [
     booking("B1"),
     booking("B1"),
     booking("B1", customer_id=None, status="cancelled"),
-    booking("B2", booking_date=" 2026-1-5 14:05:00", status="cancelled", destination_city="Maravén"),
-    booking("B3", booking_date="2026", status="pending", destination_city="Marave\N{COMBINING ACUTE ACCENT}n"),
+    booking(
+        "B2", booking_date=" 2026-1-5 14:05:00", status="cancelled", destination_city="Maravén"
+    ),
+    booking(
+        "B3",
+        booking_date="2026",
+        status="pending",
+        destination_city="Marave\N{COMBINING ACUTE ACCENT}n",
+    ),
     booking("B4", booking_date="2025-7", total_amount=None, product_type="hotel", hotel_id="H1"),
     booking("B5", booking_date="2025-02-30", total_amount=0.0, customer_id="ghost", flight_id="F9"),
     booking("B6", booking_date="17/03/2025", total_amount=-5.0, customer_id=None, status=None),
@@ -102,7 +109,15 @@ INCOMING_RECORDS = [
     record("r1", 2, "N1", status="cancelled"),
     record("r1", 1, "N1"),
     record("r1", 1, "N1"),
-    record("r1", 3, "B1", destination_city="Maraven", product_type="flight", total_amount=100.01, payment_amount=99.99),
+    record(
+        "r1",
+        3,
+        "B1",
+        destination_city="Maraven",
+        product_type="flight",
+        total_amount=100.01,
+        payment_amount=99.99,
+    ),
     record("r2", 2, "B4", customer_id="C3", customer_name=None, customer_country=None),
     record("r2", 3, "N2", product_type="hotel", airline="", payment_status="rejected"),
     record("r0", 1, "N2", landed=60, customer_id="C2", customer_country="estrovia"),
@@ -112,14 +127,48 @@ INCOMING_RECORDS = [
     record("r5", 1, "B13", landed=30, customer_country="Aldoria"),
 ]
 
-_SPANISH = ["Reserva", "FECHA", "Tipo-Producto", " estado.", "Ｉｍｐｏｒｔｅ", "monto/pagado", "Estado_Pago"]
+_SPANISH = [
+    "Reserva", "FECHA", "Tipo-Producto", " estado.", "Ｉｍｐｏｒｔｅ", "monto/pagado", "Estado_Pago"
+]
 _DATES = [
-    "5/1/2026", "05-01-2026", "2026/1/5", "5.1.2026", "2026.1.5", "5/1-2026", "5/1/26", "30/02/2026",
-    "0000-01-01", "\xa02026-01-05\n", "2026-01-05 10:00", "29/02/2024", "1-1-0001", "", None,
+    "5/1/2026",
+    "05-01-2026",
+    "2026/1/5",
+    "5.1.2026",
+    "2026.1.5",
+    "5/1-2026",
+    "5/1/26",
+    "30/02/2026",
+    "0000-01-01",
+    "\xa02026-01-05\n",
+    "2026-01-05 10:00",
+    "29/02/2024",
+    "1-1-0001",
+    "",
+    None,
 ]
 _AMOUNTS = [
-    "$2,418.00", "2.418,00 €", "2,418", "2.418", "2.417.000", "655-", "3,270,50", "-12,5", "-0",
-    "1.234,567", "1,234,567", "12,", ",5", ".", "-", "N/A", "１２３", "1,2.3,4", "1.2,3.4", "1e5", None,
+    "$2,418.00",
+    "2.418,00 €",
+    "2,418",
+    "2.418",
+    "2.417.000",
+    "655-",
+    "3,270,50",
+    "-12,5",
+    "-0",
+    "1.234,567",
+    "1,234,567",
+    "12,",
+    ",5",
+    ".",
+    "-",
+    "N/A",
+    "１２３",
+    "1,2.3,4",
+    "1.2,3.4",
+    "1e5",
+    None,
 ]
 _WORDS = ["Conﬁrmed", " CANCELLED\t", "pénding", "con firmed", "confirmed!", "confirmada", None]
 
@@ -127,7 +176,11 @@ DOCUMENT_GRIDS = _rows(
     "document_grids",
     ("dates", FIELDS, [sheet_row(f"D{n}", booking_date=text) for n, text in enumerate(_DATES)]),
     ("amounts", FIELDS, [sheet_row(f"A{n}", total_amount=text) for n, text in enumerate(_AMOUNTS)]),
-    ("words", FIELDS, [sheet_row("W", status=text, payment_method="Credit Card") for text in _WORDS]),
+    (
+        "words",
+        FIELDS,
+        [sheet_row("W", status=text, payment_method="Credit Card") for text in _WORDS],
+    ),
     (
         "shapes",
         [*FIELDS, "notes", None, "--", "notes"],
@@ -182,14 +235,19 @@ _TANGLED = [
 ]
 
 OCR_DOCUMENTS = [
-    scanned_sheet("good", sheet_row("G1"), sheet_row("B1"), sheet_row("G1", status="pending"), ["x"]),
+    scanned_sheet(
+        "good", sheet_row("G1"), sheet_row("B1"), sheet_row("G1", status="pending"), ["x"]
+    ),
     scanned_sheet("later", sheet_row("G1", total_amount="9"), sheet_row("G2", customer_name=None)),
     scanned_sheet("known", sheet_row("B2")),
     scanned_sheet("refused", sheet_row("G3", status="maybe")),
     scanned_sheet("unannounced", sheet_row("G4")),
     scanned_sheet("by-name-1", sheet_row("G5")) | {"document_key": "incoming-documents/año 1.pdf"},
     scanned_sheet("by-name-2", sheet_row("G6")) | {"document_key": "incoming-documents/año 1.pdf"},
-    document("tie", table_blocks([["a"]], "s") + table_blocks([["b", "c"]]) + table_blocks([["d"], ["e"]], "u")),
+    document(
+        "tie",
+        table_blocks([["a"]], "s") + table_blocks([["b", "c"]]) + table_blocks([["d"], ["e"]], "u"),
+    ),
     document("tangled", _TANGLED),
     document("empty", []),
     document("null", None) | {"page_count": None},
@@ -275,6 +333,7 @@ QUERY_LOG = [
 
 _RUN, _OTHER = "a" * 32, "0123456789abcdef" * 2
 _REPORT = "REPORT\tBilled Duration: 9 ms\tDuration: 8.5 ms\tMemory Size: 256 MB\tInit Duration: "
+_COLD_REPORT = f"{_REPORT}soon\tInit Duration: 120.25 ms\tInit Duration: 1 ms"
 
 LOG_LINES = _rows(
     "log_lines",
@@ -294,7 +353,7 @@ LOG_LINES = _rows(
     (14, at(7), "query", None, "bytes escaneados: ? bytes escaneados: 5 QueryExecutionId:  late"),
     (15, at(7), "query", None, "SQL ejecutado: RECHAZADO"),
     (16, at(8), "query", "q2", "bytes escaneados"),
-    *[(17, at(8), "extract", "x", f"{_REPORT}soon\tInit Duration: 120.25 ms\tInit Duration: 1 ms")] * 2,
+    *[(17, at(8), "extract", "x", _COLD_REPORT)] * 2,
     (18, at(8), "extract", "y", f"{_REPORT}120 m"),
     (19, at(8), "extract", "z", f" {_REPORT}120 ms"),
 )

@@ -25,7 +25,9 @@ def stripped(text: str | None) -> str:
 
 
 def folded(text: str | None) -> str:
-    pieces = regex.split(r"[\p{White_Space}_./-]", unicodedata.normalize("NFKD", text or "").lower())
+    pieces = regex.split(
+        r"[\p{White_Space}_./-]", unicodedata.normalize("NFKD", text or "").lower()
+    )
     letters = ("".join(c for c in piece if c.isascii() and c.isalnum()) for piece in pieces)
     return "_".join(filter(None, letters))
 
@@ -36,8 +38,10 @@ def day(text: str | None) -> date | None:
         return None
     first, mark, month, last = found.groups()
     year, number = (first, last) if len(first) == 4 and mark != "." else (last, first)
+    if len(year) != 4 or len(number) > 2:
+        return None
     try:
-        return date(int(year), int(month), int(number)) if len(year) == 4 and len(number) < 3 else None
+        return date(int(year), int(month), int(number))
     except ValueError:
         return None
 
@@ -137,7 +141,9 @@ def decoded(payload: str | None) -> tuple:
         event = json.loads(payload or "")
     except ValueError:
         event = None
-    on_bus = [("detail", "bucket", "name"), ("detail", "object", "key"), ("detail", "object", "etag")]
+    on_bus = [
+        ("detail", "bucket", "name"), ("detail", "object", "key"), ("detail", "object", "etag")
+    ]
     for shape, paths in [("bus", on_bus), ("manual", [("bucket",), ("key",), ("etag",)])]:
         bucket, key, etag = (_text_at(event, *path) for path in paths)
         if None not in (bucket, key):
@@ -157,7 +163,9 @@ def admitted(events: list[dict], documents: list[dict]) -> dict[str, list[tuple]
     runs = defaultdict(list)
     for event in events:
         _, _, key, etag, starts, readable = decoded(event["payload"])
-        run_id = etag or min((d["run_id"] for d in documents if d["document_key"] == key), default=None)
+        run_id = etag or min(
+            (d["run_id"] for d in documents if d["document_key"] == key), default=None
+        )
         if starts and readable and run_id is not None:
             runs[run_id].append((event["received_at"], event["delivery_id"], key))
     return {run_id: sorted(deliveries) for run_id, deliveries in runs.items()}

@@ -26,7 +26,9 @@ def booking(booking_id: str | None, **changes: object) -> dict:
     } | changes
 
 
-def payment(payment_id: str | None, booking_id: str | None, amount: float | None, **changes) -> dict:
+def payment(
+    payment_id: str | None, booking_id: str | None, amount: float | None, **changes
+) -> dict:
     return {
         "payment_id": payment_id,
         "booking_id": booking_id,

@@ -184,7 +184,9 @@ def test_ingest_documents(spark, any_dir, tmp_path):
     _, records = plain.ingested(*deliveries_and_documents(any_dir))
     inputs = {"bookings": stored_rows(any_dir, "bookings"), "incoming_records": records}
     folder = write_tables(tmp_path, inputs)
-    run_of = {row["booking_id"]: row["run_id"] for row in stated(folder, "added_records").to_pylist()}
+    run_of = {
+        row["booking_id"]: row["run_id"] for row in stated(folder, "added_records").to_pylist()
+    }
     added = stated(folder, "merge_incoming_records").to_pylist()
     expected = [(*row.values(), run_of[row["booking_id"]]) for row in added]
     assert_rows(queries.ingest_documents(spark, any_dir), expected)
@@ -204,3 +206,25 @@ def test_stream_new_documents(spark, any_dir):
     queued = tuples(streams.stream_new_documents(spark, any_dir))
     assert sorted(run for run, _ in queued) == sorted(set(counting.values()))
     assert all(counting[delivery_id] == run for run, delivery_id in queued)
+
+
+def test_normalization_warnings(spark, any_dir):
+    kinds = Counter()
+    for _, sheet in sheets(any_dir):
+        named = zip(sheet.header, sheet.fields)
+        ids = Counter(record["booking_id"] for record in sheet.accepted.values())
+        kinds["unknown_header"] += sum(bool(plain.folded(t)) and not field for t, field in named)
+        kinds["absent_header"] += len(set(OPTIONAL_FIELDS) - sheet.place.keys())
+        kinds["repeated_id"] += sum(copies > 1 for copies in ids.values())
+    kinds["missing_provider"] = queries.missing_provider_warnings(spark, any_dir).count()
+    result = queries.normalization_warnings(spark, any_dir)
+    assert_rows(result.groupBy("kind").count(), (+kinds).items())
+
+
+def test_ingestion_quarantine(spark, odd_dir):
+    ledger, _ = plain.ingested(*deliveries_and_documents(odd_dir))
+    entries = {
+        run: rejected + (o in ("no_table", "missing_headers")) for run, o, _, rejected, _ in ledger
+    }
+    result = queries.ingestion_quarantine(spark, odd_dir).where("run_id IS NOT NULL")
+    assert_rows(result.groupBy("run_id").count(), (+Counter(entries)).items())

@@ -57,9 +57,11 @@ def decode(events: DataFrame, rule: ArrivalRule = DEFAULT_RULE) -> DataFrame:
             _string_at(".detail.object.key").alias("key"),
             _string_at(".detail.object.etag").alias("etag"),
         ).alias("bus"),
-        F.struct(*[_string_at(f".{name}").alias(name) for name in ("bucket", "key", "etag")]).alias(
-            "manual"
-        ),
+        F.struct(
+            _string_at(".bucket").alias("bucket"),
+            _string_at(".key").alias("key"),
+            _string_at(".etag").alias("etag"),
+        ).alias("manual"),
     )
     is_bus = F.expr("single AND bus.bucket IS NOT NULL AND bus.key IS NOT NULL")
     is_manual = F.expr("single AND manual.bucket IS NOT NULL AND manual.key IS NOT NULL")
@@ -91,7 +93,8 @@ def identify(decoded: DataFrame, documents: DataFrame) -> DataFrame:
     untagged = eligible.where("etag IS NULL")
     by_name = documents.groupBy("document_key").agg(F.min("run_id").alias("run_id"))
     asked_for = matching(by_name, untagged, "document_key")
-    return tagged.unionByName(lookup(untagged, asked_for, "document_key", spread_by=["delivery_id"]))
+    named = lookup(untagged, asked_for, "document_key", spread_by=["delivery_id"])
+    return tagged.unionByName(named)
 
 
 def admitted_runs(identified: DataFrame) -> DataFrame:

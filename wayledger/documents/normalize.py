@@ -138,27 +138,30 @@ def run_summary(rows: DataFrame) -> DataFrame:
 
 
 def warnings(checks: DataFrame, rows: DataFrame) -> DataFrame:
-    """All that deserves a look but discards nothing: a ``kind``, a ``subject`` and perhaps a row."""
-    kinds = {
-        "unknown_header": checks.selectExpr("run_id", "explode(unknown_headers) AS subject"),
-        "absent_header": checks.selectExpr("run_id", "explode(missing_optional) AS subject"),
-        "missing_provider": missing_providers(rows).selectExpr(
-            "run_id", "missing_field AS subject", "row_no"
-        ),
-        "repeated_id": repeated_ids(rows).selectExpr(
-            "run_id", "booking_id AS subject", "last_row AS row_no"
-        ),
-    }
-    found = union_all(each.withColumn("kind", F.lit(kind)) for kind, each in kinds.items())
-    return found.select("run_id", "kind", "subject", "row_no")
+    """What deserves a look but discards nothing: a ``kind``, a ``subject`` and perhaps a row."""
+    lists = {"unknown_header": F.col("unknown_headers"), "absent_header": F.col("missing_optional")}
+    return union_all(
+        [
+            checks.select("run_id", melt(lists, "kind", "subjects")).selectExpr(
+                "run_id", "kind", "explode(subjects) AS subject"
+            ),
+            missing_providers(rows).selectExpr(
+                "run_id", "'missing_provider' AS kind", "missing_field AS subject", "row_no"
+            ),
+            repeated_ids(rows).selectExpr(
+                "run_id", "'repeated_id' AS kind", "booking_id AS subject", "last_row AS row_no"
+            ),
+        ]
+    )
 
 
 def _raw_texts(sheets: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per body row and each of the fields that has a column; a missing cell is empty."""
+    places = {field: place_of(field) for field in fields}
     return (
         with_mapping(sheets)
         .selectExpr("run_id", "places", "posexplode(body) AS (index, cells)")
-        .select("run_id", "index", "cells", melt({f: place_of(f) for f in fields}, "field", "place"))
+        .select("run_id", "index", "cells", melt(places, "field", "place"))
         .where("place IS NOT NULL")
         .selectExpr(
             "run_id", "index + 1 AS row_no", "field", "coalesce(get(cells, place), '') AS raw_text"

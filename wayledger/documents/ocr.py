@@ -1,7 +1,7 @@
 """Rebuilding tables from the flat block lists of OCR responses.
 
 A table names its cells by id, and a cell its words. Ids mean nothing outside their document, and
-a document is one row, so references are resolved inside the row by bisecting a sorted index.
+a document is one row, so references are resolved inside the row through a hash index.
 The blocks, by far the bulkiest data of the lake, are never shuffled.
 """
 
@@ -10,24 +10,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.arrays import bind, count_leading, last_with_key, once
+from wayledger.functions.array_index import ArrayIndex, with_index
+from wayledger.functions.arrays import bind, once
 from wayledger.functions.text import strip
 
 type BlockFinder = Callable[[Column], Column]
 
 
 def _children(block: Column) -> Column:
-    """The ids of a block's CHILD relationships, in order."""
-    links = F.filter(block["relationships"], lambda r: (r["type"] == "CHILD") & r["ids"].isNotNull())
-    return F.coalesce(F.flatten(links["ids"]), F.array().cast("array<string>"))
+    """The ids of a block's CHILD relationships, in order; null if it has no relationships."""
+    links = F.filter(
+        block["relationships"], lambda r: (r["type"] == "CHILD") & r["ids"].isNotNull()
+    )
+    return F.flatten(links["ids"])
 
 
 def _with_finder(body: Callable[[BlockFinder], Column]) -> Column:
     """Index the row's ``blocks`` once, and give ``body`` a way to get the last block of an id."""
     blocks = F.col("blocks")
-    entries = F.transform(blocks, lambda b, i: F.struct(b["id"].alias("key"), i.alias("place")))
-    index = F.sort_array(F.filter(entries, lambda entry: entry["key"].isNotNull()))
-    return bind(index, lambda ids: body(lambda id_: F.get(blocks, last_with_key(ids, id_, "place"))))
+    return with_index(blocks["id"], lambda ids: body(lambda id_: F.get(blocks, ids.last(id_))))
 
 
 def _position(row: Column, column: Column) -> Column:
@@ -36,27 +37,18 @@ def _position(row: Column, column: Column) -> Column:
 
 
 def _tables(find: BlockFinder) -> Column:
-    """Each table that has a cell: its number, extent, and cells by position, then child order."""
-
-    def placed(cell: Column, order: Column) -> Column:
-        row, column = cell["row_index"], cell["column_index"]
-        entry = F.struct(
-            _position(row, column).alias("key"),
-            order.alias("order"),
-            row.alias("row"),
-            column.alias("column"),
-            _children(cell).alias("parts"),
-        )
-        return F.when((cell["block_type"] == "CELL") & (row > 0) & (column > 0), entry)
+    """Each table that has a placed cell: its number, its extent and those cells in child order."""
+
+    def is_placed(cell: Column) -> Column:
+        return (cell["block_type"] == "CELL") & (cell["row_index"] > 0) & (cell["column_index"] > 0)
 
     def described(table: Column, place: Column) -> Column:
-        entries = F.transform(_children(table), lambda id_, n: bind(find(id_), lambda c: placed(c, n)))
         return bind(
-            F.sort_array(F.array_compact(entries)),
+            F.filter(F.transform(_children(table), find), is_placed),
             lambda cells: F.struct(
                 (place + 1).alias("table_no"),
-                F.array_max(cells["row"]).alias("height"),
-                F.array_max(cells["column"]).alias("width"),
+                F.array_max(cells["row_index"]).alias("height"),
+                F.array_max(cells["column_index"]).alias("width"),
                 cells.alias("cells"),
             ),
         )
@@ -75,29 +67,43 @@ def _largest(tables: Column) -> Column:
     return F.array_max(F.transform(tables, ranked))["table"]
 
 
-def _text_at(find: BlockFinder, table: Column, position: Column) -> Column:
-    """The words and ticked boxes of the last cell at a position; empty if there is no cell."""
+def _text(find: BlockFinder, cell: Column) -> Column:
+    """A cell's words and ticked boxes; empty text if the cell is null."""
 
     def shown(part: Column) -> Column:
         kind = part["block_type"]
         ticked = (kind == "SELECTION_ELEMENT") & (part["selection_status"] == "SELECTED")
         return F.when(kind == "WORD", part["text"]).when(ticked, "X")
 
-    parts = last_with_key(table["cells"], position, "parts")
-    return strip(F.concat_ws(" ", F.transform(parts, lambda id_: bind(find(id_), shown))))
+    return strip(F.concat_ws(" ", F.transform(F.transform(_children(cell), find), shown)))
 
 
-def _dense(table: Column, at: Callable[[Column], Column]) -> Column:
-    """An array of rows with ``at(position)`` everywhere, so that no gap shifts its neighbours."""
+def _dense(find: BlockFinder, table: Column, with_candidates: bool = False) -> Column:
+    """The table's texts as an array of rows without gaps, so that no missing cell shifts others.
+
+    Of several cells at one position the last counts; ``with_candidates`` adds their number.
+    """
+    cells = table["cells"]
     rows, columns = (F.sequence(F.lit(1), table[extent]) for extent in ("height", "width"))
-    return F.transform(rows, lambda r: F.transform(columns, lambda c: at(_position(r, c))))
+
+    def grid(taken: ArrayIndex) -> Column:
+        def at(position: Column) -> Column:
+            text = _text(find, F.get(cells, taken.last(position)))
+            if with_candidates:
+                return F.struct(text.alias("text"), taken.count(position).alias("candidates"))
+            return text
+
+        return F.transform(rows, lambda r: F.transform(columns, lambda c: at(_position(r, c))))
+
+    positions = F.transform(cells, lambda cell: _position(cell["row_index"], cell["column_index"]))
+    return with_index(positions, grid)
 
 
 def sheets(documents: DataFrame) -> DataFrame:
     """Each document's largest table as ``header`` and ``body``; both null if it has none."""
 
     def grid(find: BlockFinder) -> Column:
-        return bind(_largest(_tables(find)), lambda t: _dense(t, lambda p: _text_at(find, t, p)))
+        return bind(_largest(_tables(find)), lambda table: _dense(find, table))
 
     return documents.select("run_id", once(_with_finder(grid)).alias("grid")).selectExpr(
         "run_id", "grid[0] AS header", "slice(grid, 2, size(grid)) AS body"
@@ -114,13 +120,8 @@ def table_cells(documents: DataFrame) -> DataFrame:
     """Every position of every table, with its text and the number of cells that claim it."""
 
     def laid_out(find: BlockFinder, table: Column) -> Column:
-        def at(position: Column) -> Column:
-            before = count_leading(table["cells"], lambda cell: cell["key"] < position)
-            through = count_leading(table["cells"], lambda cell: cell["key"] <= position)
-            text = _text_at(find, table, position)
-            return F.struct(text.alias("text"), (through - before).alias("candidates"))
-
-        return F.struct(table["table_no"].alias("table_no"), _dense(table, at).alias("grid"))
+        grid = _dense(find, table, with_candidates=True)
+        return F.struct(table["table_no"].alias("table_no"), grid.alias("grid"))
 
     grids = _with_finder(lambda find: F.transform(_tables(find), lambda t: laid_out(find, t)))
     return (
@@ -171,4 +172,4 @@ def dangling_references(documents: DataFrame) -> DataFrame:
         return F.array_compact(F.transform(_children(block), reference))
 
     per_block = _with_finder(lambda find: F.transform("blocks", lambda b, i: dangling(find, b, i)))
-    return documents.select("run_id", F.inline(F.flatten(per_block)))
+    return documents.select("run_id", F.inline(F.flatten(F.array_compact(per_block))))

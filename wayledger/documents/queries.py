@@ -115,9 +115,23 @@ def normalization_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.run_summary(normalize.read_rows(_sheets(spark, data_dir)))
 
 
+def normalization_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown and absent headers, missing providers and repeated ids, in one list per run."""
+    sheets = _sheets(spark, data_dir)
+    rows = materialize(normalize.accepted(normalize.read_rows(sheets)))
+    return normalize.warnings(headers.header_checks(sheets), rows)
+
+
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole document path and return the bookings that it added, each with its run."""
     tables, lake = Tables(spark, data_dir), bootstrapped_scratch_lake(spark, data_dir)
     before = lake.bookings.current()
     ingest.ingest(lake, tables["arrival_events"], tables["ocr_documents"])
     return added_since(lake, before, with_origin=True).drop("line_no")
+
+
+def ingestion_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole document path and return all that it set aside, for someone to follow up."""
+    tables, lake = Tables(spark, data_dir), bootstrapped_scratch_lake(spark, data_dir)
+    ingest.ingest(lake, tables["arrival_events"], tables["ocr_documents"])
+    return ingest.quarantine(lake)

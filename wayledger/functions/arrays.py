@@ -5,8 +5,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HALVING_STEPS = f"array({', '.join(str(2**power) for power in range(30, -1, -1))})"
-
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, however often that refers to it."""
@@ -22,27 +20,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
-    """How many leading elements of a sorted array satisfy ``holds``, found by bisection.
-
-    Lookups in Spark's maps and ``array_position`` are linear, which makes resolving every element
-    of a long array quadratic.
-    """
-    depth = F.floor(F.log2(F.greatest(F.size(items), F.lit(1)))).cast("int") + 1
-
-    def advance(count: Column, step: Column) -> Column:
-        further = count + step
-        return F.when(holds(F.get(items, further - 1)), further).otherwise(count)
-
-    return F.aggregate(F.slice(F.expr(_HALVING_STEPS), -depth, depth), F.lit(0), advance)
-
-
-def last_with_key(entries: Column, key: Column, field: str) -> Column:
-    """``field`` of the last struct whose ``key`` is the given one, in an array sorted by key."""
-    nearest = F.get(entries, count_leading(entries, lambda entry: entry["key"] <= key) - 1)
-    return bind(nearest, lambda entry: F.when(entry["key"] == key, entry[field]))
-
-
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, as an array in the given order."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
@@ -50,6 +27,5 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 def melt(columns: Mapping[str, Column], label: str, value: str) -> Column:
     """Generator: one row per entry, its name under ``label`` and its column under ``value``."""
-    return F.explode(
-        F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
-    ).alias(label, value)
+    entries = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+    return F.explode(entries).alias(label, value)

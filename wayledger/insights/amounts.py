@@ -27,7 +27,7 @@ def _segment(level: tuple[str, ...]) -> Column:
 
 
 def usual_totals(bookings: DataFrame) -> DataFrame:
-    """The median positive total, ``usual``, of each ``segment`` with enough bookings, and of all."""
+    """The median positive total, ``usual``, overall and per ``segment`` with enough bookings."""
     total = F.col("total_amount")
     return (
         bookings.where((total > 0) & (total < float("inf")))
@@ -52,7 +52,8 @@ def flag_misread(bookings: DataFrame, records: DataFrame) -> DataFrame:
             spread_by=["run_id", "line_no"],
             key_source=records.select(segment),
         ).drop("segment")
-    expected = F.coalesce(*[f"usual_{depth}" for depth in range(len(_LEVELS))], F.lit(_DEFAULT_TOTAL))
+    finest_first = [f"usual_{depth}" for depth in range(len(_LEVELS))]
+    expected = F.coalesce(*finest_first, F.lit(_DEFAULT_TOTAL))
     total = F.col("total_amount")
     suspect = (total > expected * SUSPECT_FACTOR) | (total < expected / SUSPECT_FACTOR)
     return rows.select(

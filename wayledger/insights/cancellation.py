@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 
 from wayledger.storage.scratch import ScratchTable
 
+INPUT_COLUMNS = (
+    "booking_id",
+    "status",
+    "product_type",
+    "destination_city",
+    "booking_month",
+    "total_amount",
+)
+
 _CATEGORIES = ["product_type", "destination_city", "booking_month", "is_priced"]
 _FEATURES = [*_CATEGORIES, "log_total"]
 _HASHED_FEATURES = 1 << 14
@@ -22,8 +31,9 @@ _LOG_STEP = 0.1
 
 # The precision of the prior on each weight. It keeps a rare destination near the average.
 _PRIOR_PRECISION = 4.0
+_ITERATIONS = 25
 
-_SETTLED = "is_confirmed OR is_cancelled"
+_SETTLED = "status IN ('confirmed', 'cancelled')"
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -46,7 +56,7 @@ def score(past: DataFrame, recent: DataFrame) -> DataFrame:
         numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
-    label = F.col("is_cancelled").cast("double").alias("label")
+    label = (F.col("status") == "cancelled").cast("double").alias("label")
     counted = _with_features(past.where(_SETTLED)).groupBy(*_FEATURES, label).count()
     with ScratchTable(counted) as examples:
         totals = examples.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)")
@@ -55,7 +65,10 @@ def score(past: DataFrame, recent: DataFrame) -> DataFrame:
             share = (cancelled + 1) / (settled + 2)
             return recent.select("booking_id", "status", F.lit(share).alias("risk"))
         learner = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / settled, standardization=False, tol=1e-5
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / settled,
+            standardization=False,
+            maxIter=_ITERATIONS,
         )
         model = learner.fit(hasher.transform(examples))
     scored = model.transform(hasher.transform(_with_features(recent)))
@@ -68,7 +81,7 @@ def quality(scored: DataFrame) -> DataFrame:
     Risks are rounded to four decimals, so the ranking works on at most 10,001 rows.
     """
     levels = (
-        scored.where("status IN ('confirmed', 'cancelled')")
+        scored.where(_SETTLED)
         .groupBy(F.round("risk", 4).alias("level"))
         .agg(
             F.count_if(F.col("status") == "cancelled").alias("lost"),

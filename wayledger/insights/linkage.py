@@ -13,9 +13,8 @@ from wayledger.storage.scratch import materialize
 def _grouped(nodes: DataFrame, roots: DataFrame, label: str, *figures: Column) -> DataFrame:
     """Give each node, the first column, its component's ``label`` and that component's figures."""
     node = nodes.columns[0]
-    labelled = materialize(
-        nodes.join(roots, node, "left").select(*nodes.columns, F.coalesce("root", node).alias(label))
-    )
+    rooted = nodes.join(roots, node, "left")
+    labelled = materialize(rooted.select(*nodes.columns, F.coalesce("root", node).alias(label)))
     components = labelled.groupBy(label).agg(*figures)
     joined = lookup(labelled, components, label, spread_by=[node], how="inner")
     return joined.select(node, *components.columns)
@@ -37,10 +36,8 @@ def resubmission_families(records: DataFrame) -> DataFrame:
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Each customer id's cluster of ids that share email addresses, and so may be one person."""
-    addresses = (
-        customers.where("customer_id IS NOT NULL AND contains(email, '@')")
-        .select("customer_id", ascii_lower(F.trim("email")).alias("address"))
-    )
+    reachable = customers.where("customer_id IS NOT NULL AND contains(email, '@')")
+    addresses = reachable.select("customer_id", ascii_lower(F.trim("email")).alias("address"))
     return _grouped(
         distinct_ids(customers, "customer_id"),
         linked_components(addresses, "customer_id", "address"),

@@ -9,6 +9,7 @@ from wayledger.insights import amounts, cancellation, linkage
 from wayledger.operators.dedup import kept
 from wayledger.sources.tables import Tables, read_table
 from wayledger.storage.lake import Lake
+from wayledger.storage.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish risks for bookings from ``FIRST_SCORED_YEAR`` on, and the quality that they reach."""
-    lake, rows = Lake.scratch(spark), wide_rows(Tables(spark, data_dir), ())
-    is_recent = rows["booking_year"] >= FIRST_SCORED_YEAR
-    risks = cancellation.score(rows.where(~is_recent), rows.where(is_recent))
-    scored = lake.report("cancellation_risk").publish(risks)
+    lake, bookings = Lake.scratch(spark), wide_rows(Tables(spark, data_dir), ())
+    with ScratchTable(bookings.select(*cancellation.INPUT_COLUMNS, "booking_year")) as rows:
+        is_recent = rows["booking_year"] >= FIRST_SCORED_YEAR
+        risks = cancellation.score(rows.where(~is_recent), rows.where(is_recent))
+        scored = lake.report("cancellation_risk").publish(risks)
     reached = lake.report("cancellation_quality").publish(cancellation.quality(scored))
     log.info("Cancellation model on held-out bookings: %s", reached.first().asDict())
     return scored

@@ -13,6 +13,17 @@ from wayledger.operators.ordering import top, top_per_group
 from wayledger.operators.shares import with_shares
 from wayledger.storage.scratch import materialize
 
+# The wide columns that the standing questions read.
+GOLDEN_INPUTS = (
+    "destination_city",
+    "product_type",
+    "customer_id",
+    "customer_country",
+    "confirmed_revenue",
+    "payment_coverage_pct",
+    "is_cancelled",
+)
+
 
 def _by_revenue() -> list[Column]:
     return [F.desc_nulls_last("confirmed_revenue"), F.asc_nulls_last("destination_city")]
@@ -37,9 +48,8 @@ def top_destinations_per_country(rows: DataFrame, count: int = 3) -> DataFrame:
 def product_mix(rows: DataFrame) -> DataFrame:
     """Bookings and confirmed revenue per product type, and each as a share of the whole."""
     products = measure(rows, "bookings", "confirmed_revenue", by=["product_type"])
-    return with_shares(
-        products, "product_type", booking_share_pct="bookings", revenue_share_pct="confirmed_revenue"
-    )
+    shares = {"booking_share_pct": "bookings", "revenue_share_pct": "confirmed_revenue"}
+    return with_shares(products, "product_type", **shares)
 
 
 def status_comparison(rows: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def find_destinations(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
 def golden_answers(rows: DataFrame) -> DataFrame:
     """Answers to the six standing questions against which reported figures are checked.
 
-    One pass groups the bookings four ways; the questions are then answered from those groups.
+    One pass, made right away, groups the bookings four ways; the result reads only those groups.
     """
     cuts = {
         "destination": F.col("destination_city"),
@@ -127,5 +137,7 @@ def golden_answers(rows: DataFrame) -> DataFrame:
         "mean_coverage": overall("mean_coverage_pct"),
     }
     return union_all(
-        answer.select(F.lit(question).alias("question"), "*") for question, answer in answers.items()
+        answer.select(
+            F.lit(question).alias("question"), "*"
+        ) for question, answer in answers.items()
     )

@@ -5,3 +5,4 @@ SELECT ['destination_year', 'destination', 'year', 'all'][
 FROM build_booking_analytics
 WHERE customer_id IS NOT NULL
 GROUP BY CUBE (destination_city, booking_year)
+HAVING count(*) > 0

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,18 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str], *extras: Colu
 def kept(source: DataFrame, *columns: str) -> DataFrame:
     """Clean a raw source whose first column is its id: no null ids, and the least row of each.
 
+    Spark applies the limit on ``row_number`` in every task before the shuffle, so an id with
+    billions of rows sends one per task.
+
     Naming ``columns`` returns only those beside the id. Columns to the right of the last one
     named cannot change them, so they are neither read nor shuffled.
     """
     key, *others = source.columns
     wanted = columns or others
     deciding = others[: max(others.index(name) for name in wanted) + 1]
-    return first_per_key(source.where(F.isnotnull(key)), key, deciding).select(key, *wanted)
+    least_first = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, deciding))
+    ranked = source.where(F.isnotnull(key)).withColumn("_rank", F.row_number().over(least_first))
+    return ranked.where("_rank = 1").select(key, *wanted)
 
 
 def distinct_ids(rows: DataFrame, key: str) -> DataFrame:

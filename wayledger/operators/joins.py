@@ -10,6 +10,9 @@ from wayledger.operators.sizing import fits_broadcast
 
 HOT_KEY_SHARE = 0.002
 
+# Salts are hashed to partitions, so it takes many more salts than a few partitions to fill evenly.
+_MIN_SALTS = 256
+
 
 def lookup(
     facts: DataFrame,
@@ -35,7 +38,7 @@ def lookup(
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_key_hashes(facts if key_source is None else key_source, key)
     is_hot = f"xxhash64(`{key}`) IN ({', '.join(f'{h}L' for h in hot)})" if hot else "false"
-    salts = F.expr(f"if({is_hot}, {partitions}, 1)")
+    salts = F.expr(f"if({is_hot}, {max(partitions, _MIN_SALTS)}, 1)")
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
@@ -60,12 +63,12 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def held_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Keys of a table, unique by key, that include all those it shares with the batch.
 
-    A large table is narrowed to a small batch's keys first. Otherwise narrowing would only add a
-    join to the one that the caller is about to make.
+    A large table is narrowed to a small batch's keys, which bounds them for a broadcast. Otherwise
+    narrowing would only add a join to the one that the caller is about to make.
     """
     keys = table.select(key)
     if fits_broadcast(batch.select(key)) and not fits_broadcast(keys):
-        return matching(keys, batch, key)
+        return F.broadcast(matching(keys, batch, key))
     return keys
 
 

@@ -75,7 +75,8 @@ def with_running(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_slice = F.row_number().over(within) == 1
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+    one_per_task = sliced.repartitionById(len(sliced.inputFiles()), "_slice")
+    return one_per_task.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns,
         *[
             (F.sum(source).over(so_far) + F.coalesce(carry[name], F.lit(0))).alias(name)

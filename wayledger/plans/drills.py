@@ -34,7 +34,9 @@ def restart_drill(lake: Lake, records: DataFrame) -> DataFrame:
         after = table.current()
         rows_before = table.read(ROWS, before).agg(F.count("*")).scalar()
         counts = table.read(ROWS, after).selectExpr(
-            f"{number} AS attempt", "count(*) AS bookings", "count(DISTINCT booking_id) AS distinct_ids"
+            f"{number} AS attempt",
+            "count(*) AS bookings",
+            "count(DISTINCT booking_id) AS distinct_ids",
         )
         measured.append(
             counts.withColumns(

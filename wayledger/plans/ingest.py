@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayledger.documents import events, normalize, ocr
 from wayledger.documents.headers import header_checks
-from wayledger.operators.joins import absent_from, held_keys, lookup, matching
+from wayledger.operators.joins import absent_from, held_keys, lookup, matching, union_all
 from wayledger.operators.sizing import fan_out
 from wayledger.plans.merge import MergeError, MergeReport, merge
 from wayledger.storage.lake import Lake
@@ -159,3 +159,17 @@ def _outcomes(progress: DataFrame) -> DataFrame:
         *[F.when(was_read, F.col(n)).otherwise(0).alias(n) for n in ("accepted", "rejected")],
         *[F.coalesce(n, F.lit(0)).alias(n) for n in ("visible", "invisible")],
     )
+
+
+def quarantine(lake: Lake) -> DataFrame:
+    """Every delivery, document and row that ``ingest`` set aside, with its stage and reason."""
+    rows = lake.records.read("rejects").withColumn("stage", F.lit("normalize"))
+    found = union_all(
+        [
+            lake.quarantined_events.read(),
+            lake.sheets.read("quarantine"),
+            lake.records.read("quarantine"),
+            rows,
+        ]
+    )
+    return found.select("stage", "reason", "delivery_id", "run_id", "row_no", "fields")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayledger.bookings.records import first_records
 from wayledger.bookings.wide import record_rows
-from wayledger.operators.joins import held_keys
+from wayledger.operators.joins import absent_from, held_keys
 from wayledger.sources.json_records import read_json_records
 from wayledger.storage.lake import Lake
 from wayledger.storage.store import ROWS, Change, Version
@@ -91,10 +91,11 @@ def added_since(lake: Lake, before: Version, with_origin: bool = False) -> DataF
     table, now = lake.bookings, lake.bookings.require()
 
     def newer(dataset: str) -> DataFrame:
-        old = before.batches.get(dataset, [])
-        if now.batches[dataset][: len(old)] != old:
-            return table.read(dataset, now).join(table.read(ROWS, before), "booking_id", "left_anti")
-        return table.read(dataset, replace(now, batches={dataset: now.batches[dataset][len(old) :]}))
+        old, held = set(before.batches.get(dataset, ())), now.batches[dataset]
+        if old.issubset(held):
+            since = [batch for batch in held if batch not in old]
+            return table.read(dataset, replace(now, batches={dataset: since}))
+        return absent_from(table.read(dataset, now), table.read(ROWS, before), "booking_id")
 
     rows = newer(ROWS)
     if not with_origin:

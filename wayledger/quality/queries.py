@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.bookings.records import first_records, new_records
 from wayledger.bookings.wide import record_rows, wide_rows
+from wayledger.metrics.sales import GOLDEN_INPUTS, golden_answers
 from wayledger.operators.dedup import distinct_ids
 from wayledger.plans import validation
 from wayledger.plans.bootstrap import bootstrapped_scratch_lake
 from wayledger.plans.merge import merge
 from wayledger.quality import reconciliation, source_checks, table_checks
 from wayledger.sources.tables import Tables, read_table
+from wayledger.storage.scratch import ScratchTable
+
+
+def _added_rows(tables: Tables) -> DataFrame:
+    known = distinct_ids(tables["bookings"], "booking_id")
+    return record_rows(new_records(tables["incoming_records"], known))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +78,8 @@ def coverage_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_product_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings of the merged table whose airline or hotel doesn't fit their product."""
     tables = Tables(spark, data_dir)
-    added = new_records(tables["incoming_records"], distinct_ids(tables["bookings"], "booking_id"))
     base = wide_rows(tables, ["flights", "hotels"])
-    return reconciliation.provider_violations(base, record_rows(added))
+    return reconciliation.provider_violations(base, _added_rows(tables))
 
 
 def reconcile_documents_with_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +100,17 @@ def open_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     base = wide_rows(tables, ["flights", "hotels", "customers"])
     return reconciliation.open_values(base, tables["incoming_records"])
+
+
+def wide_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the merged table, from sources and documents alike, break each row rule."""
+    tables = Tables(spark, data_dir)
+    return table_checks.rule_breaches(wide_rows(tables).unionByName(_added_rows(tables)))
+
+
+def golden_answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging the incoming records moves the answers to the standing business questions."""
+    tables = Tables(spark, data_dir)
+    with ScratchTable(wide_rows(tables, ["payments", "customers"]).select(*GOLDEN_INPUTS)) as base:
+        merged = base.unionByName(_added_rows(tables).select(*GOLDEN_INPUTS))
+        return reconciliation.answer_drift(golden_answers(base), golden_answers(merged))

@@ -7,7 +7,7 @@ from wayledger.bookings.records import each_record_once
 from wayledger.functions.arrays import melt
 from wayledger.functions.money import cents
 from wayledger.operators.dedup import kept
-from wayledger.operators.joins import lookup
+from wayledger.operators.joins import lookup, union_all
 from wayledger.quality.table_checks import provider_misfit
 
 OPEN_FIELDS = ("destination_city", "customer_country", "airline", "hotel_name")
@@ -90,3 +90,20 @@ def open_values(base: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("field", "value")
         .agg(F.count_if(~F.col("stated")).alias("bookings"), F.count_if("stated").alias("records"))
     )
+
+
+def answer_drift(before: DataFrame, after: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Two sets of golden answers side by side. One that only a single set gives has changed too."""
+    sides = [before.withColumnRenamed("value", "old"), after.withColumnRenamed("value", "new")]
+    return (
+        union_all(sides)
+        .groupBy("question", "label")
+        .agg(F.max("old").alias("before_value"), F.max("new").alias("after_value"))
+        .selectExpr("*", "after_value - before_value AS difference")
+        .withColumn(
+            "changed",
+            F.coalesce(
+                F.abs("difference") > tolerance, ~F.equal_null("before_value", "after_value")
+            ),
+        )
+    )

@@ -75,9 +75,9 @@ def orphans(sources: Sources) -> DataFrame:
     """
 
     def references(source: str) -> DataFrame:
-        outgoing = {name: F.col(key) for name, (start, _, key) in RELATIONS.items() if start == source}
-        keys = [RELATIONS[name][2] for name in outgoing]
-        return kept(sources[source], *keys).select(melt(outgoing, "relation", "missing_id"))
+        keys = {name: key for name, (start, _, key) in RELATIONS.items() if start == source}
+        outgoing = melt({name: F.col(key) for name, key in keys.items()}, "relation", "missing_id")
+        return kept(sources[source], *keys.values()).select(outgoing)
 
     known = union_all(
         sources[target].selectExpr(f"'{name}' AS relation", f"{key} AS missing_id")

@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 from wayledger.bookings.wide import WIDE_COLUMNS
 from wayledger.domains import CLOSED_DOMAINS, PROVIDER_PRODUCTS
 from wayledger.functions.arrays import melt
-from wayledger.functions.money import money_sum, money_sum_or_zero, sums_agree
+from wayledger.functions.money import money_sum, money_sum_or_zero, percent, sums_agree
 from wayledger.metrics.definitions import metric
 from wayledger.operators.joins import matching, union_all
 
 SUMMED_COLUMNS = ("total_amount", "confirmed_revenue", "approved_paid_amount", "payment_gap")
 
+_PAID_OUT_OF_RANGE = "total_amount > 0 AND approved_paid_amount NOT BETWEEN 0 AND total_amount"
+
 
 def _status_counts() -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in CLOSED_DOMAINS["status"]}
@@ -52,16 +54,23 @@ def baseline(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame, stored: StructType) -> DataFrame:
     """Per agreed column: whether the stored schema has it in place and type, and its nulls."""
     found = {f.name: (place, f.dataType.simpleString()) for place, f in enumerate(stored, start=1)}
-    entries = []
-    for position, (name, agreed) in enumerate(WIDE_COLUMNS.items(), start=1):
-        data_type = f"'{found[name][1]}'" if name in found else "NULL"
-        nulls = f"count_if({name} IS NULL)" if name in found else "count(*)"
-        entries.append(f"'{name}', {position}, {data_type}, {found.get(name) == (position, agreed)}, {nulls}")
-    columns = ", ".join(f"struct({entry})" for entry in entries)
+
+    def entry(position: int, name: str) -> Column:
+        place, data_type = found.get(name, (None, None))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(data_type).alias("data_type"),
+            F.lit((place, data_type) == (position, WIDE_COLUMNS[name])).alias("ok"),
+            F.expr(f"count_if({name if place else 'NULL'} IS NULL) AS nulls"),
+        )
+
+    entries = F.array(*[entry(position, name) for position, name in enumerate(WIDE_COLUMNS, 1)])
     return (
-        rows.selectExpr("count(*) AS total", f"array({columns}) AS entries")
-        .selectExpr("total", "inline(entries) AS (column_name, position, data_type, ok, nulls)")
-        .selectExpr("* EXCEPT (total)", "try_divide(nulls * 100D, total) AS null_pct")
+        rows.agg(F.count("*").alias("total"), entries.alias("entries"))
+        .select("total", F.inline("entries"))
+        .withColumn("null_pct", percent(F.col("nulls"), F.col("total")))
+        .drop("total")
     )
 
 
@@ -94,7 +103,7 @@ def merge_balance(
         union_all(measures(rows, stage) for stage, rows in stages.items())
         .groupBy("measure")
         .agg(*[F.max(stage).alias(stage) for stage in stages])
-        .withColumn("ok", F.when(is_money, sums_agree(actual, expected)).otherwise(actual == expected))
+        .withColumn("ok", (actual == expected) | (is_money & sums_agree(actual, expected)))
     )
 
 
@@ -142,10 +151,34 @@ def provider_misfit() -> Column:
     return product.isin(*CLOSED_DOMAINS["product_type"]) & F.greatest(*wrong)
 
 
+def rule_breaches(rows: DataFrame) -> DataFrame:
+    """Per rule that wide rows should obey, how many break it, in one pass.
+
+    A breach of a ``derived`` rule is a fault of the pipeline; the others come from the inputs.
+    """
+    derived = {
+        "calendar": "booking_year <=> year(booking_date) AND booking_month <=> month(booking_date)",
+        "flags": "is_confirmed = (status <=> 'confirmed')"
+        " AND is_cancelled = (status <=> 'cancelled')",
+        "revenue": "confirmed_revenue <=> if(is_confirmed, total_amount, 0)",
+        "gap": "payment_gap <=> total_amount - approved_paid_amount",
+        "coverage": "payment_coverage_pct"
+        " = if(total_amount > 0, approved_paid_amount / total_amount * 100, 0)",
+    }
+    breaches = {name: ~F.expr(holds).eqNullSafe(True) for name, holds in derived.items()} | {
+        "providers_fit_product": provider_misfit(),
+        "paid_within_total": F.expr(_PAID_OUT_OF_RANGE),
+        "paid_has_method": F.expr("approved_paid_amount != 0 AND last_payment_method IS NULL"),
+    }
+    counts = rows.agg(*[F.count_if(breach).alias(name) for name, breach in breaches.items()])
+    return counts.unpivot([], None, "rule", "breaches").withColumn(
+        "derived", F.col("rule").isin(*derived)
+    )
+
+
 def coverage_outliers(rows: DataFrame) -> DataFrame:
     """Priced bookings whose paid amount is negative or above their total."""
-    outside = "total_amount > 0 AND approved_paid_amount NOT BETWEEN 0 AND total_amount"
-    return rows.where(outside).selectExpr(
+    return rows.where(_PAID_OUT_OF_RANGE).selectExpr(
         "booking_id",
         "total_amount",
         "approved_paid_amount",

@@ -1,0 +1,75 @@
+"""Answering many rankings from one scan of the wide table.
+
+Most ad-hoc statements rank one column's values by one aggregate, and differ from each other only
+in their WHERE clause. Those become filtered aggregates of a single query.
+"""
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayledger.operators.ordering import top_per_group
+
+# With up to three buffer columns each, this many stay within whole-stage code generation.
+CONDITIONS_PER_SCAN = 32
+
+# A condition has no parentheses outside its literals, so it holds no subquery or function.
+_RANKING = re.compile(
+    r"SELECT (?P<column>[a-z_]+), (?P<opening>CAST\()?"
+    r"(?P<aggregate>(?:COUNT|SUM|AVG|MIN|MAX)\((?:\*|(?:DISTINCT )?\w+)\))"
+    r"(?P<closing>(?(opening) AS \w+(?:\([\d, ]+\))?\))) AS (?P<alias>[a-z_]\w*)"
+    r" FROM booking_analytics(?: WHERE (?P<condition>(?:'[^']*+'|[^'\"()])+))?"
+    r" GROUP BY 1 ORDER BY 2 DESC(?: LIMIT (?P<limit>\d{1,3}) OFFSET (?P<offset>\d{1,3}))?",
+    re.IGNORECASE | re.ASCII,
+)
+
+
+class Ranking(NamedTuple):
+    """What rankings must have in common to share a scan. ``figure`` has a slot for the filter."""
+
+    column: str
+    figure: str
+    alias: str
+
+
+class Question(NamedTuple):
+    """The ``ranks``, counted from 0, that a statement wants of a ranking under its condition."""
+
+    ranking: Ranking
+    condition: str
+    ranks: slice
+
+
+def as_question(sql: str, max_rows: int) -> Question | None:
+    """Recognize a single-spaced statement as a ranking; None if it has any other shape."""
+    found = _RANKING.fullmatch(sql)
+    if not found:
+        return None
+    figure = f"{found['opening'] or ''}{found['aggregate']} FILTER (WHERE {{}}){found['closing']}"
+    first, count = int(found["offset"] or 0), min(max_rows, int(found["limit"] or max_rows))
+    ranking = Ranking(found["column"], figure, found["alias"])
+    return Question(ranking, found["condition"] or "true", slice(first, first + count))
+
+
+def rank_together(
+    rows: DataFrame, ranking: Ranking, conditions: Sequence[str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of the ranking under each condition.
+
+    The columns are ``condition`` (its index), ``rank``, ``label`` and ``figure``.
+    """
+    entries = ", ".join(
+        f"struct({ranking.figure.format(condition)} AS figure, bool_or({condition}) AS occurs)"
+        for condition in conditions
+    )
+    groups = (
+        rows.groupBy(F.col(ranking.column).alias("label"))
+        .agg(F.expr(f"array({entries}) AS entries"))
+        .selectExpr("label", "posexplode(entries) AS (condition, entry)")
+        .where("entry.occurs")
+    )
+    best = top_per_group(groups, ["condition"], count, F.desc("entry.figure"), F.col("label"))
+    return best.selectExpr("condition", "rank", "label", "entry.figure")

@@ -1,11 +1,14 @@
-"""Running one accepted statement so that it can read the wide table and do nothing else."""
+"""Running accepted statements so that they can read the wide table and do nothing else."""
 
 import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
-from threading import Event, Timer
+from threading import Event, Thread
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.text import SPACE
 from wayledger.sqlguard import guard, lexical
+from wayledger.sqlguard.rankings import Question, rank_together
 from wayledger.storage.store import ROWS
 from wayledger.storage.wide_table import WideTable
 
@@ -20,11 +24,19 @@ VIEW = "booking_analytics"
 TIMEOUT_SECONDS = 45
 
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
-_STANDARD_SQL_SETTINGS = {
+_OWN_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.sql.runSQLOnFiles": "false",
+    # Cores are kept busy by running statements side by side, not by cutting small files up.
+    "spark.sql.files.minPartitionNum": "1",
 }
+_RECANCEL_SECONDS = 0.2
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_JSON = json.JSONEncoder(
+    ensure_ascii=False,
+    default=lambda value: float(value) if isinstance(value, Decimal) else str(value),
+)
 
 
 class Reply(NamedTuple):
@@ -46,7 +58,8 @@ def in_spark_dialect(sql: Column) -> Column:
 
     def adapted(span: Column) -> Column:
         code = F.regexp_replace(F.regexp_replace(span, f"{SPACE}+", " "), table, VIEW)
-        return F.when(lexical.is_quoted(span), F.replace(span, F.lit("\\"), F.lit("\\\\"))).otherwise(code)
+        quoted = F.replace(span, F.lit("\\"), F.lit("\\\\"))
+        return F.when(lexical.is_quoted(span), quoted).otherwise(code)
 
     return F.trim(F.array_join(F.transform(lexical.spans(sql), adapted), ""))
 
@@ -69,60 +82,89 @@ class ReadOnlySession:
         self._timeout_seconds = timeout_seconds
         self._spark = spark = table.spark.newSession()
         inherited = {name: table.spark.conf.get(name) for name in _INHERITED_SETTINGS}
-        for name, value in (inherited | _STANDARD_SQL_SETTINGS).items():
+        for name, value in (inherited | _OWN_SETTINGS).items():
             spark.conf.set(name, value)
         spark.sql("CREATE TEMPORARY FUNCTION truncate(x DOUBLE) RETURNS DOUBLE RETURN x - x % 1")
-        self.rows = WideTable(spark, table.root).read(ROWS, table.require())
-        self.rows.createTempView(VIEW)
-        (self._relation,) = _stored_relations(self.rows)
+        self._rows = WideTable(spark, table.root).read(ROWS, table.require())
+        self._rows.createTempView(VIEW)
+        (self._relation,) = _stored_relations(self._rows)
 
     def run(self, sql: str, max_rows: int) -> Reply:
         """Run a statement in Spark's dialect. Its failure, refusal or timeout is a reply too."""
-        context, tag, expired = self._spark.sparkContext, uuid4().hex, Event()
+        try:
+            with self._deadline():
+                result = self._spark.sql(sql)
+                # The guard misses tables that follow a comma; the resolved plan misses none.
+                if not all(map(self._relation.sameResult, _stored_relations(result))):
+                    return Reply("refused", f"Only {VIEW} may be read.")
+                return _answer(result.dtypes, result.take(max_rows))
+        except TimeoutError as error:
+            return Reply("timed_out", str(error))
+        except _SPARK_ERRORS as error:
+            return Reply("failed", _first_line(error))
 
-        def cancel() -> None:
-            expired.set()
-            context.cancelJobsWithTag(tag)
+    def run_shared(self, questions: Sequence[Question]) -> list[Reply] | None:
+        """Answer questions on one ranking from a shared scan; None if any of them fails it."""
+        ranking = questions[0].ranking
+        conditions = [question.condition for question in questions]
+        depth = max(question.ranks.stop for question in questions)
+        try:
+            with self._deadline():
+                result = rank_together(self._rows, ranking, conditions, depth)
+                ranked = sorted(result.collect())
+        except (TimeoutError, *_SPARK_ERRORS):
+            return None
+        types = dict(result.dtypes)
+        columns = [(ranking.column, types["label"]), (ranking.alias, types["figure"])]
+        rows: list[list] = [[] for _ in questions]
+        for condition, _, *row in ranked:
+            rows[condition].append(row)
+        return [_answer(columns, own[question.ranks]) for question, own in zip(questions, rows)]
+
+    @contextmanager
+    def _deadline(self) -> Iterator[None]:
+        """Cancel this thread's Spark jobs once the time is up, and raise ``TimeoutError``."""
+        context, tag, finished, expired = self._spark.sparkContext, uuid4().hex, Event(), Event()
+
+        def watch() -> None:
+            finished.wait(self._timeout_seconds)
+            # A query may be between two jobs when the time is up, so one cancellation won't do.
+            while not finished.is_set():
+                expired.set()
+                context.cancelJobsWithTag(tag)
+                finished.wait(_RECANCEL_SECONDS)
 
-        deadline = Timer(self._timeout_seconds, cancel)
         context.addJobTag(tag)
-        deadline.start()
+        Thread(target=watch, daemon=True).start()
         try:
-            return self._answer(sql, max_rows)
-        except (PySparkException, Py4JJavaError) as error:
+            yield
+        except _SPARK_ERRORS as error:
             if expired.is_set():
-                return Reply("timed_out", f"No result within {self._timeout_seconds} seconds.")
-            return Reply("failed", _first_line(error))
+                raise TimeoutError(f"No result within {self._timeout_seconds} seconds.") from error
+            raise
         finally:
-            deadline.cancel()
+            finished.set()
             context.removeJobTag(tag)
 
-    def _answer(self, sql: str, max_rows: int) -> Reply:
-        result = self._spark.sql(sql)
-        # The guard misses tables that follow a comma; the resolved plan misses none.
-        if not all(self._relation.sameResult(read) for read in _stored_relations(result)):
-            return Reply("refused", f"Only {VIEW} may be read.")
-        rows = [json.dumps(row, default=_json_value, ensure_ascii=False) for row in result.take(max_rows)]
-        names, types = zip(*result.dtypes)
-        return Reply("ok", None, list(names), list(types), rows)
 
+def _answer(columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> Reply:
+    names, types = map(list, zip(*columns))
+    return Reply("ok", None, names, types, [_JSON.encode(row) for row in rows])
 
-def _stored_relations(result: DataFrame) -> list:
+
+def _stored_relations(result: DataFrame) -> list[JavaObject]:
     """The leaves of a resolved plan and its subqueries, other than literal rows and CTE names."""
     plan = result._jdf.queryExecution().analyzed()
-    leaves = [leaf for part in [plan, *_items(plan.subqueriesAll())] for leaf in _items(part.collectLeaves())]
+    parts = [plan, *_items(plan.subqueriesAll())]
+    leaves = [leaf for part in parts for leaf in _items(part.collectLeaves())]
     harmless = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef")
     return [leaf for leaf in leaves if leaf.nodeName() not in harmless]
 
 
-def _items(sequence) -> list:
+def _items(sequence: JavaObject) -> list[JavaObject]:
     return [sequence.apply(index) for index in range(sequence.size())]
 
 
-def _json_value(value: object) -> object:
-    return float(value) if isinstance(value, Decimal) else str(value)
-
-
 def _first_line(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().partition("\n")[0]

@@ -1,11 +1,14 @@
 """Small-file operations on any file system that Spark is configured for."""
 
 from collections.abc import Sequence
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_RENAMING = Lock()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +32,11 @@ def last_name(spark: SparkSession, folder: str) -> str | None:
     return entries[-1].getPath().getName() if len(entries) else None
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -39,7 +47,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make a new file appear whole, or raise ``FileExistsError`` if the name is taken."""
+    """Make a new file appear whole, or raise ``FileExistsError`` if the name is taken.
+
+    Between processes the check is as exclusive as the file system's rename: fully on HDFS, while
+    local disks and S3 leave a short gap and call for one writing process per folder.
+    """
     system, draft = _locate(spark, f"{folder}/.{uuid4().hex}")
     _, target = _locate(spark, f"{folder}/{name}")
     stream = system.create(draft, False)
@@ -47,7 +59,9 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    with _RENAMING:
+        placed = not system.exists(target) and system.rename(draft, target)
+    if not placed:
         system.delete(draft, False)
         raise FileExistsError(f"{folder}/{name}")
 

@@ -10,6 +10,8 @@ from wayledger.storage.scratch import scratch_folder
 from wayledger.storage.store import Store
 from wayledger.storage.wide_table import WideTable
 
+_JSON_RECORDS = {"records": INCOMING_RECORDS}
+
 
 class Lake:
     """Everything that the jobs publish, under one root folder."""
@@ -23,19 +25,23 @@ class Lake:
         self.document_queue = Store(spark, f"{root}/documents/queue")
         self.responses = RunStore(spark, f"{root}/documents/ocr", {"responses": OCR_DOCUMENTS})
         self.sheets = RunStore(spark, f"{root}/documents/extracted")
-        self.records = RunStore(spark, f"{root}/documents/normalized", {"records": INCOMING_RECORDS})
-        self.incoming = RunStore(spark, f"{root}/documents/incoming", {"records": INCOMING_RECORDS})
+        self.records = RunStore(spark, f"{root}/documents/normalized", _JSON_RECORDS)
+        self.incoming = RunStore(spark, f"{root}/documents/incoming", _JSON_RECORDS)
         self.ledger = RunStore(spark, f"{root}/documents/ledger")
         self.quarantined_events = Store(spark, f"{root}/quarantine/events")
         self.untagged_events = Store(spark, f"{root}/quarantine/untagged_events")
         self.audited_sql = Store(spark, f"{root}/audit/statements")
         self.sql_watch = Store(spark, f"{root}/audit/watch")
         self.metric_windows = Store(spark, f"{root}/telemetry/metric_windows")
+        self.alarms = Store(spark, f"{root}/telemetry/alarms")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the session's shared checkpoint folder, for one-off runs."""
         return cls(spark, scratch_folder(spark, "lake").path)
 
+    def stores(self) -> list[Store]:
+        return [value for value in vars(self).values() if isinstance(value, Store)]
+
     def report(self, name: str) -> Store:
         return Store(self.spark, f"{self.root}/reports/{name}")

@@ -47,7 +47,7 @@ class RunStore(Store):
 
         Returns a view of just this batch, to pass to ``read``.
         """
-        datasets = {RUNS: runs} | {name: self._arranged(name, outputs[name]) for name in outputs}
+        datasets = {RUNS: runs, **outputs}
         with self.change("put") as change:
             replaced = {}
             if change.base.number:
@@ -61,7 +61,7 @@ class RunStore(Store):
         )
 
     def read(self, dataset: str = RUNS, version: Version | None = None) -> DataFrame:
-        return self._live(dataset, version or self.current()).drop("batch", "shard")
+        return super().read(dataset, version)
 
     def read_run(self, dataset: str, run_id: str) -> DataFrame:
         """One run's rows, opening only the batch and shard that hold them."""
@@ -69,26 +69,16 @@ class RunStore(Store):
         this_run = F.col("run_id") == run_id
         entry = self._live(RUNS, version).where(this_run).select("batch").first()
         rows = self._scan(dataset, version).where(F.col("batch") == (entry and entry.batch))
-        if "shard" in rows.columns:
-            full_shard = "h" + hashlib.sha256(run_id.encode()).hexdigest()
-            rows = rows.where(F.lit(full_shard).startswith(F.col("shard")))
+        if dataset in self._json_schemas:
+            longest_shard = "h" + hashlib.sha256(run_id.encode()).hexdigest()
+            rows = rows.where(F.lit(longest_shard).startswith(F.col("shard")))
         return rows.where(this_run).drop("batch", "shard")
 
-    def compact(self) -> None:
-        """Rewrite the live rows of all datasets as one batch, leaving superseded ones behind."""
-        with self.change("compact") as change:
-            if len(change.base.batches.get(RUNS, ())) > 1:
-                names = change.base.batches.keys() - {_SUPERSEDED}
-                live = {name: self._arranged(name, change.read(name)) for name in names}
-                change.start_from(Version(notes=change.base.notes))
-                change.append(live)
-                change.publish()
-
     def layout(self, dataset: str) -> Layout:
         return _SHARDED_JSON if dataset in self._json_schemas else super().layout(dataset)
 
-    def _arranged(self, dataset: str, rows: DataFrame) -> DataFrame:
-        """JSON rows in their declared types, with a shard name as long as their size calls for."""
+    def arrange(self, dataset: str, rows: DataFrame) -> DataFrame:
+        """JSON rows get their declared types, and a shard name as long as their size calls for."""
         if dataset not in self._json_schemas:
             return rows
         size = estimated_bytes(rows)
@@ -100,8 +90,8 @@ class RunStore(Store):
         return sharded.hint("rebalance", "shard") if digits else sharded
 
     def _live(self, dataset: str, version: Version) -> DataFrame:
-        rows = self._scan(dataset, version)
-        if _SUPERSEDED not in version.batches:
+        rows = self._scan(dataset, version).drop("shard")
+        if dataset == _SUPERSEDED or _SUPERSEDED not in version.batches:
             return rows
         stale = self._scan(_SUPERSEDED, version).selectExpr("run_id", "stale_batch AS batch")
         return rows.join(stale, ["run_id", "batch"], "left_anti").select(*rows.columns)

@@ -13,6 +13,7 @@ table, and every earlier version stays readable.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
@@ -20,12 +21,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayledger.operators.joins import absent_from
 from wayledger.session import run_together
 from wayledger.storage import files
 
 ROWS = "rows"
+SMALL_BATCH_BYTES = 1 << 30
 
 
 class NotPublishedError(RuntimeError):
@@ -43,11 +46,8 @@ class Layout:
     format: str = "parquet"
     partition_by: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
-    sort_by: str | None = None
 
     def save(self, rows: DataFrame, path: str) -> None:
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
         rows.write.save(path, self.format, partitionBy=self.partition_by, **self.options)
 
 
@@ -95,7 +95,7 @@ class Store:
 
     def read(self, dataset: str = ROWS, version: Version | None = None) -> DataFrame:
         """A dataset as of one version, by default the current. Later changes don't affect it."""
-        return self._scan(dataset, version or self.current()).drop("batch")
+        return self._live(dataset, version or self.current()).drop("batch")
 
     def change(self, operation: str) -> Change:
         return Change(self, operation)
@@ -115,13 +115,27 @@ class Store:
             if not change.base.number or not change.written().isEmpty():
                 change.publish()
 
-    def compact(self) -> None:
-        """Rewrite each dataset as one batch of full-sized files. Readers see the same rows."""
+    def compact(self, small_bytes: int = SMALL_BATCH_BYTES) -> None:
+        """Rewrite all small batches as one. Readers see the same rows; large batches stay put."""
         with self.change("compact") as change:
-            split = [name for name, held in change.base.batches.items() if len(held) > 1]
-            if split:
-                change.replace({name: change.read(name) for name in split})
-                change.publish()
+            base, sizes = change.base, Counter()
+            for dataset, held in base.batches.items():
+                for batch, path in zip(held, self.paths(dataset, base)):
+                    sizes[_number_of(batch)] += files.size(self.spark, path)
+            small = [number for number, size in sizes.items() if size < small_bytes]
+            if len(small) < 2:
+                return
+            large = {
+                dataset: [batch for batch in held if _number_of(batch) not in small]
+                for dataset, held in base.batches.items()
+            }
+            change.start_from(replace(base, batches=large))
+            touched = [name for name, held in base.batches.items() if held != large[name]]
+            is_small = F.col("batch").isin(small)
+            change.append(
+                {name: self._live(name, base).where(is_small).drop("batch") for name in touched}
+            )
+            change.publish()
 
     def unused_folders(self) -> list[str]:
         """Batch folders outside the current version: history, and leftovers of killed jobs."""
@@ -137,14 +151,28 @@ class Store:
     def layout(self, dataset: str) -> Layout:
         return Layout()
 
+    def arrange(self, dataset: str, rows: DataFrame) -> DataFrame:
+        """The rows in the form and order in which they go into files."""
+        return rows
+
+    def _live(self, dataset: str, version: Version) -> DataFrame:
+        """The rows that readers see, each with the number of the ``batch`` that holds it."""
+        return self._scan(dataset, version)
+
     def _scan(self, dataset: str, version: Version) -> DataFrame:
         paths = self.paths(dataset, version)
-        return self.spark.read.load(
+        rows = self.spark.read.load(
             paths,
             format=self.layout(dataset).format,
             schema=f"{version.schemas[dataset]}, batch string",
             basePath=f"{self.root}/{dataset}",
         )
+        return rows.withColumn("batch", F.expr("int(substring_index(batch, '-', 1))"))
+
+
+def _number_of(batch: str) -> int:
+    """The version that wrote a batch folder."""
+    return int(batch.removeprefix("batch=").partition("-")[0])
 
 
 class Change:
@@ -177,7 +205,8 @@ class Change:
         """Write one more batch of each dataset. The writes run side by side."""
         store, writes = self._store, []
         batches, schemas = dict(self._draft.batches), dict(self._draft.schemas)
-        for name, rows in datasets.items():
+        for name, given in datasets.items():
+            rows = store.arrange(name, given)
             prefix = f"batch={self._draft.number:06d}"
             folder = files.NewFolder(store.spark, f"{store.root}/{name}", prefix)
             self._unpublished.append(folder)

@@ -2,10 +2,11 @@
 
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wayledger.storage import files
-from wayledger.storage.store import ROWS, Layout, NotPublishedError, Store, Version
+from wayledger.storage.store import ROWS, NotPublishedError, Store, Version
 
 ORIGINS = "origins"
 
@@ -17,8 +18,8 @@ class WideTable(Store):
     files never change, so a backup is a dated copy of a version's file list, whatever its size.
     """
 
-    def layout(self, dataset: str) -> Layout:
-        return Layout(sort_by="booking_date") if dataset == ROWS else super().layout(dataset)
+    def arrange(self, dataset: str, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("booking_date") if dataset == ROWS else rows
 
     def require(self) -> Version:
         """The current version, for jobs that may add to the table but never create it."""

@@ -37,7 +37,7 @@ def queue_documents(
             lake.document_queue.insert_new(runs.drop("deliveries"), "run_id")
 
     matching = events.decode(deliveries, rule).where("shape = 'bus' AND starts_run")
-    return start(matching, lake.document_queue, "queue", enqueue, every)
+    return start(matching, "queue", [lake.document_queue, lake.untagged_events], enqueue, every)
 
 
 def ingest_documents(
@@ -56,10 +56,11 @@ def ingest_documents(
     def process(batch: DataFrame, _: int) -> None:
         ingest(lake, batch, documents(), rule, skip_settled=True)
 
-    return start(deliveries, lake.ledger, "ingest", process, every)
+    stages = [lake.quarantined_events, lake.responses, lake.sheets, lake.records, lake.bookings]
+    return start(deliveries, "ingest", [lake.ledger, *stages], process, every)
 
 
 def merge_records(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge records into the wide table as they land. The first to arrive for an id wins."""
     lake.bookings.require()
-    return start(records, lake.bookings, "merge", lambda batch, _: merge(lake, batch), every)
+    return start(records, "merge", [lake.bookings], lambda batch, _: merge(lake, batch), every)

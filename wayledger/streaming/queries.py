@@ -49,3 +49,10 @@ def stream_sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     monitors.watch_statements(lake, stream_table(spark, data_dir, "query_log")).awaitTermination()
     return monitors.verdict_windows(lake)
+
+
+def stream_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute windows in which failed runs or function errors raised an alarm."""
+    lake = Lake.scratch(spark)
+    monitors.raise_alarms(lake, stream_table(spark, data_dir, "metric_points")).awaitTermination()
+    return monitors.firing_alarms(lake)

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,38 +13,47 @@ from wayledger.storage.store import ROWS, ConcurrentWriteError, Store
 log = logging.getLogger(__name__)
 
 RETRY_PAUSES_SECONDS = (1, 4, 16, 64)
+BATCHES_PER_COMPACTION = 64
 MAX_PARTS = 32
 
 
 def start(
     stream: DataFrame,
-    target: Store,
     name: str,
+    stores: Sequence[Store],
     handle: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Feed micro-batches to ``handle``, which must be safe to repeat.
+    """Feed micro-batches to ``handle``, which writes to ``stores`` and must be safe to repeat.
 
     With ``every``, such as "1 minute", the query runs until stopped; without, it ends once it has
-    caught up. Its checkpoint lies inside the target, so the two are kept or moved together.
+    caught up. Its checkpoint lies inside the first store, so that the two are kept together. The
+    stores are compacted now and then, or small files would pile up.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with_retries(partial(handle, batch, batch_id))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for store in stores:
+                with_retries(store.compact)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, n: with_retries(lambda: handle(batch, n)))
+        stream.writeStream.foreachBatch(process)
         .outputMode("update")
-        .option("checkpointLocation", f"{target.root}/_checkpoints/{name}")
+        .option("checkpointLocation", f"{stores[0].root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
 
 
-def with_retries(action: Callable[[], object], pauses: tuple[float, ...] = RETRY_PAUSES_SECONDS) -> None:
+def with_retries(action: Callable[[], object]) -> None:
     """Repeat an action that lost a race with another writer.
 
     Spark itself retries lost tasks and executors, and bad data is quarantined rather than raised.
     Any other failure would only recur, so it stops the stream.
     """
-    for pause in pauses:
+    for pause in RETRY_PAUSES_SECONDS:
         try:
             action()
             return
@@ -58,18 +68,16 @@ def add_partial_totals(
     batch_id: int,
     datasets: Mapping[str, DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    max_parts: int = MAX_PARTS,
 ) -> None:
     """Append a micro-batch's partial aggregates, ``rows``, and any side outputs, once.
 
-    Partial aggregates can be combined in any order, so no row is ever too late and the stream
-    holds no state. The batch id is published with them, which makes a repeated batch a no-op.
-    When the parts pile up, ``combine`` folds them into one.
+    The batch id is published with them, which makes a repeated batch a no-op. When the parts pile
+    up, ``combine`` folds them into one; readers apply it too.
     """
     with store.change("micro-batch") as change:
         if batch_id <= change.base.notes.get("batch_id", -1):
             return
-        if len(change.base.batches.get(ROWS, ())) < max_parts:
+        if len(change.base.batches.get(ROWS, ())) < MAX_PARTS:
             change.append(datasets)
         else:
             change.replace({ROWS: combine(change.read().unionByName(datasets[ROWS]))})

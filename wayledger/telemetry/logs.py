@@ -71,7 +71,8 @@ def newest_errors(lines: DataFrame, count: int = 50) -> DataFrame:
     """The newest error-like lines across all components."""
     suspect = F.col("message").rlike(f"(?i){'|'.join(ERROR_STEMS)}")
     errors = lines.where(F.col("source").isin(*ERROR_SOURCES) & suspect)
-    return top(errors.select("log_id", "ts", "source", "message").distinct(), count, *_newest_first())
+    shown = errors.select("log_id", "ts", "source", "message").distinct()
+    return top(shown, count, *_newest_first())
 
 
 def activity_panels(lines: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def activity_panels(lines: DataFrame) -> DataFrame:
     sizes = [panel.lines for panel in PANELS.values()]
     own_size = F.map_from_arrays(F.lit(list(PANELS)), F.lit(sizes))[F.col("panel")]
     ranked = top_per_group(shown, ["panel"], max(sizes), *_newest_first())
-    return ranked.where(F.col("rank") <= own_size).select("panel", "rank", "log_id", "ts", "message")
+    fitting = ranked.where(F.col("rank") <= own_size)
+    return fitting.select("panel", "rank", "log_id", "ts", "message")
 
 
 def merge_counters(lines: DataFrame) -> DataFrame:
@@ -98,7 +100,9 @@ def merge_counters(lines: DataFrame) -> DataFrame:
     def earliest(name: str) -> Column:
         return F.min(F.when(F.isnotnull(name), F.struct("ts", "log_id", name)))[name]
 
-    patterns = {"run_id": RUN_ID} | {name: f"{lead}([0-9]+)" for name, lead in MERGE_COUNTERS.items()}
+    patterns = {"run_id": RUN_ID} | {
+        name: f"{lead}([0-9]+)" for name, lead in MERGE_COUNTERS.items()
+    }
     return (
         lines.where("source = 'merge' AND request_id IS NOT NULL")
         .withColumns({name: first_match("message", pattern) for name, pattern in patterns.items()})
@@ -140,12 +144,13 @@ def run_traces(lines: DataFrame) -> DataFrame:
 def scanned_bytes(lines: DataFrame) -> DataFrame:
     """The bytes that each query scanned, beside the last SQL that its invocation executed."""
     message, of_queries = F.col("message"), lines.where("source = 'query'")
+    digits = first_match(message, "bytes escaneados: ([0-9]*)")
     scans = of_queries.where(message.contains("bytes escaneados")).select(
         "request_id",
         "log_id",
         "ts",
         first_match(message, f"QueryExecutionId: ([^{SPACE}]*)").alias("execution_id"),
-        first_match(message, "bytes escaneados: ([0-9]*)").try_cast("bigint").alias("scanned_bytes"),
+        digits.try_cast("bigint").alias("scanned_bytes"),
     )
     last = F.max_by(message, F.struct("ts", "log_id"))
     statements = (
@@ -153,7 +158,9 @@ def scanned_bytes(lines: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(F.substr(last, F.lit(len(_EXECUTED) + 1)).alias("executed_sql"))
     )
-    joined = lookup(scans.distinct(), statements, "request_id", spread_by=["log_id"], key_source=scans)
+    joined = lookup(
+        scans.distinct(), statements, "request_id", spread_by=["log_id"], key_source=scans
+    )
     return joined.drop("request_id")
 
 
