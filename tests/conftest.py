@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import ODD_TABLES
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 from wayledger.plans.bootstrap import bootstrapped_scratch_lake
-from wayledger.session import build_session
+from wayledger.session import build_session, settings
 from wayledger.storage.lake import Lake
 
 

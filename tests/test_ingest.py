@@ -1,5 +1,6 @@
 """What the document stages publish, and what a second run of them changes."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -20,8 +21,9 @@ def run(lake, events=ARRIVAL_EVENTS, documents=OCR_DOCUMENTS):
 
 
 def json_lines(folder: str) -> list[dict]:
-    parts = Path(folder).rglob("part-*.json")
-    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    texts = [part.read_bytes() for part in Path(folder).rglob("part-*.json")]
+    texts += [gzip.decompress(part.read_bytes()) for part in Path(folder).rglob("part-*.json.gz")]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def test_ingest_accounts_for_everything_and_a_rerun_changes_nothing(odd_lake):

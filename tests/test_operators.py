@@ -1,18 +1,20 @@
 """The skew-proof operators give what Spark's plain ones give, without a hot task."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_rows, final_plan, settings, tuples
+from tests.support import AS_IF_LARGE, assert_rows, final_plan, tuples
 from wayledger.metrics.customers import destination_pairs
 from wayledger.operators.components import linked_components
 from wayledger.operators.dedup import kept
-from wayledger.operators.joins import absent_from, lookup
+from wayledger.operators.joins import absent_from, fetch, lookup
 from wayledger.operators.ordering import exact_percentile, top_per_group, with_running
 from wayledger.operators.sizing import fan_out, fits_broadcast
+from wayledger.session import settings
 from wayledger.storage.scratch import materialize
 
 
@@ -59,6 +61,17 @@ def test_a_small_batch_is_checked_without_shuffling_the_table(spark):
     assert "hashpartitioning" not in final_plan(new)
 
 
+@pytest.mark.parametrize("wanted", [[], [3, 10**6], [3, 999]])
+def test_fetch_reads_only_the_files_that_hold_the_keys(spark, wanted):
+    table = materialize(spark.range(1_000, numPartitions=10).withColumn("bulk", F.col("id") * 2))
+    present = [key for key in wanted if key < 1_000]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        fetched = fetch(table, spark.createDataFrame([(key,) for key in wanted], "id long"), "id")
+    for path in sorted(table.inputFiles())[1:-1]:
+        Path(path.removeprefix("file://")).unlink()
+    assert_rows(fetched, [(key, key * 2) for key in present])
+
+
 def test_a_large_input_is_not_fanned_out(spark):
     rows = spark.range(10**9)
     assert fan_out(rows, "id") is rows

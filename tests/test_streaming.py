@@ -4,8 +4,10 @@ import random
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import METRIC_POINTS, QUERY_LOG
@@ -186,17 +188,21 @@ def test_ingestion_resumes_and_catches_up_on_a_late_response(spark, odd_lake, in
     assert odd_lake.quarantined_events.read().count() == 1
 
 
-@pytest.mark.parametrize(("error", "attempts"), [(ConcurrentWriteError, 3), (ValueError, 1)])
-def test_only_lost_races_are_retried(monkeypatch, error, attempts):
+def test_only_transient_failures_are_retried(spark, monkeypatch):
     monkeypatch.setattr(runner, "RETRY_PAUSES_SECONDS", (0, 0))
-    tried = count()
+    java = spark._jvm.java
 
-    def fail() -> None:
-        raise error(next(tried))
+    def attempts(error: Exception) -> int:
+        action = Mock(side_effect=error)
+        with pytest.raises(type(error)):
+            runner.with_retries(action)
+        return action.call_count
 
-    with pytest.raises(error):
-        runner.with_retries(fail)
-    assert next(tried) == attempts
+    def failed_job(cause) -> Py4JJavaError:
+        return Py4JJavaError("job failed", java.lang.RuntimeException(cause))
+
+    assert attempts(ConcurrentWriteError()) == attempts(failed_job(java.net.SocketException())) == 3
+    assert attempts(ValueError()) == attempts(failed_job(java.io.FileNotFoundException())) == 1
 
 
 def test_streamed_merge_takes_each_new_id_from_one_of_its_records(spark, any_dir):

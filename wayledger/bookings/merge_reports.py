@@ -28,9 +28,9 @@ def run_report(bookings: DataFrame, records: DataFrame) -> DataFrame:
         F.sum("lines").alias("received"),
         F.count("*").alias("ids"),
     )
-    starts = records.groupBy("run_id").agg(F.min("landed_at").alias("started_at"))
+    starts = runs.select("run_id", "started_at")
     first_holders = (
-        lookup(records.select("run_id", "booking_id"), starts, "run_id", spread_by=["booking_id"])
+        lookup(held, starts, "run_id", spread_by=["booking_id"], key_source=records)
         .groupBy("booking_id")
         .agg(F.min(F.struct("started_at", "run_id"))["run_id"].alias("run_id"))
     )

@@ -50,44 +50,49 @@ def wide_rows(sources: Sources, joined: Collection[str] = JOINED_SOURCES) -> Dat
     Sources left out of ``joined`` aren't read and their columns are absent, except that
     ``customer_id`` is then the booking's own, known or not.
     """
-
-    def source(name: str) -> DataFrame:
-        return sources[name].selectExpr(*OPERATIONAL_SOURCES[name])
-
-    def attach(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-        key = dimension.columns[0]
-        return lookup(rows, dimension, key, spread_by=["booking_id"], key_source=bookings)
-
-    bookings = source("bookings")
-    rows = _with_sale(kept(bookings))
+    rows = _with_sale(kept(_declared(sources, "bookings")))
     if "payments" in joined:
         # This join comes first, while the bookings are still partitioned by their id.
-        paid = approved_per_booking(source("payments"))
+        paid = approved_per_booking(_declared(sources, "payments"))
         rows = _with_collection(rows.join(paid, "booking_id", "left"))
     if "flights" in joined:
-        rows = attach(rows, kept(source("flights"), "airline"))
+        rows = _attach(rows, kept(sources["flights"], "airline"), sources)
     if "hotels" in joined:
-        rows = attach(rows, kept(source("hotels"), "hotel_name"))
+        rows = _attach(rows, kept(sources["hotels"], "hotel_name"), sources)
     if "customers" in joined:
-        customers = kept(source("customers"), "customer_name", "country").selectExpr(
-            "customer_id", "customer_name", "country AS customer_country", "true AS is_known"
-        )
-        rows = attach(rows, customers)
-        rows = rows.withColumn("customer_id", F.when(F.col("is_known"), F.col("customer_id")))
+        rows = with_customers(rows, sources)
     available = rows.columns
     return rows.selectExpr(*[name for name in WIDE_COLUMNS if name in available])
 
 
-def of_known_customers(rows: DataFrame, sources: Sources) -> DataFrame:
-    """The booking rows whose customer exists. Reads only the ids of ``customers``."""
-    return lookup(
-        rows,
-        distinct_ids(sources["customers"], "customer_id"),
-        "customer_id",
-        spread_by=["booking_id"],
-        how="left_semi",
-        key_source=sources["bookings"],
-    )
+def known_customers(sources: Sources) -> DataFrame:
+    """The three customer columns of the wide table, one row per customer."""
+    customers = kept(sources["customers"], "customer_name", "country")
+    return customers.withColumnRenamed("country", "customer_country")
+
+
+def with_customers(bookings: DataFrame, sources: Sources) -> DataFrame:
+    """Give bookings their customer's columns. Without a match all are null, the id too."""
+    rows = _attach(bookings, known_customers(sources).withColumn("known", F.lit(True)), sources)
+    return rows.withColumn("customer_id", F.expr("if(known, customer_id, NULL)")).drop("known")
+
+
+def of_known_customers(bookings: DataFrame, sources: Sources) -> DataFrame:
+    """The bookings whose customer exists. Reads only the ids of ``customers``."""
+    ids = distinct_ids(sources["customers"], "customer_id")
+    return _attach(bookings, ids, sources, how="left_semi")
+
+
+def _declared(sources: Sources, name: str) -> DataFrame:
+    return sources[name].selectExpr(*OPERATIONAL_SOURCES[name])
+
+
+def _attach(
+    rows: DataFrame, dimension: DataFrame, sources: Sources, how: str = "left"
+) -> DataFrame:
+    """Join bookings to a source on its id. Hot ids are looked for in the raw bookings."""
+    key, raw = dimension.columns[0], sources["bookings"]
+    return lookup(rows, dimension, key, spread_by=["booking_id"], how=how, key_source=raw)
 
 
 def coherence_rules() -> dict[str, tuple[str, Column]]:

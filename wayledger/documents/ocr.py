@@ -1,8 +1,8 @@
 """Rebuilding tables from the flat block lists of OCR responses.
 
 A table names its cells by id, and a cell its words. Ids mean nothing outside their document, and
-a document is one row, so references are resolved inside the row through a hash index.
-The blocks, by far the bulkiest data of the lake, are never shuffled.
+a document is one row, so ids are resolved inside the row through a hash index. That takes no join
+or shuffle of the blocks, which are by far the bulkiest data of the lake.
 """
 
 from collections.abc import Callable

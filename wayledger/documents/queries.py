@@ -17,7 +17,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return headers.each_sheet_once(fan_out(read_table(spark, data_dir, "document_grids"), "run_id"))
+    return fan_out(headers.each_sheet_once(read_table(spark, data_dir, "document_grids")), "run_id")
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,14 +28,17 @@ def _segment(level: tuple[str, ...]) -> Column:
 
 def usual_totals(bookings: DataFrame) -> DataFrame:
     """The median positive total, ``usual``, overall and per ``segment`` with enough bookings."""
-    total = F.col("total_amount")
+    total, depth = F.col("total_amount"), F.col("depth")
     return (
         bookings.where((total > 0) & (total < float("inf")))
-        .select(total, F.explode(F.array(*map(_segment, _LEVELS))).alias("segment"))
-        .groupBy("segment")
-        .agg(F.percentile_approx(total, 0.5, 1_000).alias("usual"), F.count("*").alias("bookings"))
-        .where((F.col("bookings") >= MIN_BOOKINGS) | (F.col("segment") == _segment(())))
-        .drop("bookings")
+        .rollup(*_LEVELS[0])
+        .agg(
+            F.bit_count(F.grouping_id()).alias("depth"),
+            F.percentile_approx(total, 0.5, 1_000).alias("usual"),
+            F.count("*").alias("bookings"),
+        )
+        .where((F.col("bookings") >= MIN_BOOKINGS) | (depth == len(_LEVELS) - 1))
+        .select(F.array(*map(_segment, _LEVELS))[depth].alias("segment"), "usual")
     )
 
 

@@ -25,7 +25,7 @@ def by_country(rows: DataFrame) -> DataFrame:
 
 
 def per_customer(rows: DataFrame) -> DataFrame:
-    """Each customer's bookings, destinations, revenue and span of activity."""
+    """Each customer id's bookings, destinations, revenue and span of activity."""
     return measure(
         rows.where("customer_id IS NOT NULL"),
         "bookings",
@@ -34,38 +34,57 @@ def per_customer(rows: DataFrame) -> DataFrame:
         "confirmed_revenue",
         "first_date",
         "last_date",
-        by=["customer_id", "customer_name", "customer_country"],
+        by=["customer_id"],
     )
 
 
-def pending_of_cancellers(rows: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
-    """Pending bookings of customers who have cancelled one. ``key_source`` is as in ``lookup``."""
-    pending = lookup(
-        rows.where("status = 'pending'"),
-        distinct_ids(rows.where("is_cancelled"), "customer_id"),
+def _among(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    return rows if known is None else rows.join(known, "customer_id", "left_semi")
+
+
+def pending_of_cancellers(
+    rows: DataFrame, known: DataFrame | None = None, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Pending bookings of customers who have cancelled one, among the ``known`` ids if given.
+
+    ``key_source`` is as in ``lookup``.
+    """
+    cancellers = _among(distinct_ids(rows.where("is_cancelled"), "customer_id"), known)
+    pending = rows.where("status = 'pending'")
+    found = lookup(
+        pending,
+        cancellers,
         "customer_id",
         spread_by=["booking_id"],
         how="left_semi",
         key_source=key_source,
     )
-    return pending.select("booking_id", "customer_id", "destination_city", "total_amount")
+    return found.select("booking_id", "customer_id", "destination_city", "total_amount")
 
 
-def destination_pairs(rows: DataFrame, cities_per_tile: int = CITIES_PER_TILE) -> DataFrame:
+def destination_pairs(
+    rows: DataFrame, known: DataFrame | None = None, cities_per_tile: int = CITIES_PER_TILE
+) -> DataFrame:
     """For two destinations, the customers who booked both and their pairs of bookings.
 
     Bookings are never paired. They are counted per customer and city, and the counts multiplied,
     so a customer contributes at most one row to each row of the result. The cities of a customer
     who has very many are cut into tiles, and each pair of tiles is a join key of its own.
+    ``known`` restricts the count to those customer ids.
     """
     keys = ["customer_id", "destination_city"]
     in_order = Window.partitionBy("customer_id").orderBy("destination_city")
     all_cities = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    visits = measure(rows.dropna(subset=keys), "bookings", by=keys).withColumns(
-        {
-            "tile": F.floor((F.row_number().over(in_order) - 1) / cities_per_tile),
-            "last_tile": F.floor((F.count("*").over(all_cities) - 1) / cities_per_tile),
-        }
+    visits = (
+        _among(measure(rows.dropna(subset=keys), "bookings", by=keys), known)
+        .withColumns(
+            {
+                "tile": F.floor((F.row_number().over(in_order) - 1) / cities_per_tile),
+                "cities": F.count("*").over(all_cities),
+            }
+        )
+        .where("cities > 1")
+        .withColumn("last_tile", F.floor((F.col("cities") - 1) / cities_per_tile))
     )
 
     def side(own: str, other: str, partner_tiles: str) -> DataFrame:

@@ -9,11 +9,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.bookings.wide import of_known_customers, wide_rows
+from wayledger.bookings.wide import known_customers, of_known_customers, wide_rows, with_customers
 from wayledger.functions.dates import source_date
 from wayledger.metrics import collection, customers, sales
 from wayledger.metrics.definitions import measure, measure_each
-from wayledger.operators.dedup import kept
+from wayledger.operators.dedup import distinct_ids, kept
 from wayledger.sources.tables import Tables, read_table
 from wayledger.storage.lake import Lake
 
@@ -141,26 +141,28 @@ def coverage_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by distinct customers, beside their bookings."""
-    return customers.by_country(_rows(spark, data_dir, "customers"))
+    tables = Tables(spark, data_dir)
+    return customers.by_country(with_customers(kept(tables["bookings"], "customer_id"), tables))
 
 
 def bookings_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's bookings, revenue and span of activity."""
-    return customers.per_customer(_rows(spark, data_dir, "customers"))
+    activity = customers.per_customer(_rows(spark, data_dir))
+    return known_customers(Tables(spark, data_dir)).join(activity, "customer_id")
 
 
 def pending_of_cancelling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending bookings of known customers who also have a cancelled one."""
     tables = Tables(spark, data_dir)
-    pending = customers.pending_of_cancellers(wide_rows(tables, ()), tables["bookings"])
-    return of_known_customers(pending, tables).select(*pending.columns)
+    known = distinct_ids(tables["customers"], "customer_id")
+    return customers.pending_of_cancellers(wide_rows(tables, ()), known, tables["bookings"])
 
 
 def destination_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which destinations are booked by the same known customers."""
     tables = Tables(spark, data_dir)
     visits = kept(tables["bookings"], "customer_id", "destination_city")
-    return customers.destination_pairs(of_known_customers(visits, tables))
+    return customers.destination_pairs(visits, distinct_ids(tables["customers"], "customer_id"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,15 +89,18 @@ def find_destinations(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
         .withColumn("plain", without_accents(F.col("destination_city")))
         .select("*", F.inline(searches))
         .where(F.startswith("plain", "wanted"))
-        .withColumn("match_kind", F.expr("if(plain = wanted, 'equal', 'prefix')"))
+        .selectExpr(
+            "term",
+            "destination_city",
+            "if(plain = wanted, 'equal', 'prefix') AS match_kind",
+            "bookings",
+        )
     )
-    asked = rows.sparkSession.range(1).select(F.explode(searches["term"]).alias("term"))
-    return asked.join(found, "term", "left").selectExpr(
-        "term",
-        "destination_city",
-        "coalesce(match_kind, 'none') AS match_kind",
-        "coalesce(bookings, 0) AS bookings",
+    unmatched = F.array_except(F.lit(list(terms)), F.collect_set("term"))
+    absent = found.agg(unmatched.alias("terms")).selectExpr(
+        "explode(terms) AS term", "'none' AS match_kind", "0 AS bookings"
     )
+    return union_all([found, absent])
 
 
 def golden_answers(rows: DataFrame) -> DataFrame:

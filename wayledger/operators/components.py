@@ -35,7 +35,9 @@ def linked_components(
         .where("parent < last")
         .drop("last")
     )
-    spokes = lookup(members, hubs, "link", spread_by=["node"], how="inner")
+    spokes = lookup(
+        members.distinct(), hubs, "link", spread_by=["node"], how="inner", key_source=members
+    )
     edges = ScratchTable(_contract(spokes, edges_per_chunk))
     while not _only_stars(edges.rows):
         with edges, ScratchTable(_large_star(edges.rows)) as shortened:

@@ -3,16 +3,19 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.operators.sizing import fits_broadcast
+from wayledger.operators.sizing import fits_broadcast, fits_one_split
 
 HOT_KEY_SHARE = 0.002
 
 # Salts are hashed to partitions, so it takes many more salts than a few partitions to fill evenly.
 _MIN_SALTS = 256
 
+_MAX_LISTED_FILES = 5_000
+
 
 def lookup(
     facts: DataFrame,
@@ -60,6 +63,27 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(side, key, "left_semi")
 
 
+def fetch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``matching`` for a file-based table with bulky rows.
+
+    The key column of a large table is scanned alone first. If the rows lie in few files, as those
+    of a recent batch do, only these files are read in full.
+    """
+    if not fits_one_split(table) and (file := _file_of_row(table)) is not None:
+        holding = matching(table.select(key, file.alias("file")), batch, key).select("file")
+        paths = [path for (path,) in holding.distinct().take(_MAX_LISTED_FILES + 1)]
+        if len(paths) <= _MAX_LISTED_FILES:
+            table = table.where(file.isin(paths))
+    return matching(table, batch, key)
+
+
+def _file_of_row(table: DataFrame) -> Column | None:
+    try:
+        return table.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return None
+
+
 def held_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Keys of a table, unique by key, that include all those it shares with the batch.
 

@@ -75,7 +75,7 @@ def with_running(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_slice = F.row_number().over(within) == 1
-    one_per_task = sliced.repartitionById(len(sliced.inputFiles()), "_slice")
+    one_per_task = sliced.repartitionById(len(sliced.inputFiles()) or 1, "_slice")
     return one_per_task.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns,
         *[

@@ -13,12 +13,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_split(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.files.maxPartitionBytes``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def fan_out(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input of less than one file split over all cores, ahead of costly row work.
 
-    A larger input already scans in parallel and is left unshuffled.
+    The key must be unique. A larger input already runs in parallel and is left unshuffled.
     """
-    spark = rows.sparkSession
-    if rows.isStreaming or estimated_bytes(rows) > spark._jconf.filesMaxPartitionBytes():
+    if not fits_one_split(rows):
         return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

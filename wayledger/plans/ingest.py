@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayledger.documents import events, normalize, ocr
 from wayledger.documents.headers import header_checks
-from wayledger.operators.joins import absent_from, held_keys, lookup, matching, union_all
+from wayledger.operators.joins import absent_from, fetch, held_keys, lookup, union_all
 from wayledger.operators.sizing import fan_out
 from wayledger.plans.merge import MergeError, MergeReport, merge
 from wayledger.storage.lake import Lake
@@ -111,7 +111,7 @@ def ingest(
 
 
 def _process(lake: Lake, runs: DataFrame, documents: DataFrame) -> MergeReport | None:
-    extracted = extract(lake, matching(documents, runs, "run_id"))
+    extracted = extract(lake, fetch(documents, runs, "run_id"))
     arrivals = runs.selectExpr("run_id", "first_received_at AS landed_at")
     sheets = lake.sheets.read("sheets", extracted).join(arrivals, "run_id")
     normalized = normalize_sheets(lake, sheets)

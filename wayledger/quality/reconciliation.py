@@ -50,22 +50,19 @@ def identity_conflicts(customers: DataFrame, records: DataFrame) -> DataFrame:
     known = kept(customers, "customer_name", "country").toDF(
         "customer_id", "known_name", "known_country"
     )
-    stated = records.selectExpr(
-        "run_id",
-        "line_no",
-        "customer_id",
-        "customer_name AS document_name",
-        "customer_country AS document_country",
+    stated = each_record_once(records, "customer_id", "customer_name", "customer_country").toDF(
+        "run_id", "line_no", "customer_id", "document_name", "document_country"
     )
     name = ~F.equal_null("document_name", "known_name")
     country = ~F.equal_null("document_country", "known_country")
-    conflicts = (
-        lookup(stated, known, "customer_id", spread_by=["run_id", "line_no"], how="inner")
+    record = ["run_id", "line_no"]
+    compared = ("document_name", "known_name", "document_country", "known_country")
+    return (
+        lookup(stated, known, "customer_id", spread_by=record, how="inner", key_source=records)
         .where(name | country)
+        .select(*record, "customer_id", *compared)
         .withColumn("conflict", F.when(~name, "country").when(~country, "name").otherwise("both"))
     )
-    compared = ("document_name", "known_name", "document_country", "known_country")
-    return each_record_once(conflicts, "customer_id", *compared, "conflict")
 
 
 def provider_violations(base: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What is wrong with the five raw sources, none of which passed a database's constraints."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.domains import CLOSED_DOMAINS
@@ -104,15 +104,12 @@ def domain_frequencies(sources: Sources) -> DataFrame:
         F.when(F.col("field") == field, F.col("value").isin(*words))
         for field, words in CLOSED_DOMAINS.items()
     ]
-    whole = F.sum("frequency").over(Window.partitionBy("field"))
-    return (
-        union_all([values("bookings"), values("payments")])
-        .groupBy("field", "value")
-        .agg(F.count("*").alias("frequency"))
-        .withColumns(
-            {
-                "share_pct": percent(F.col("frequency"), whole),
-                "allowed": F.coalesce(*in_domain, F.lit(False)),
-            }
-        )
+    counts = union_all([values("bookings"), values("payments")]).groupBy("field", "value").count()
+    four_totals = counts.groupBy("field").agg(F.sum("count").alias("whole"))
+    return counts.join(F.broadcast(four_totals), "field").select(
+        "field",
+        "value",
+        F.col("count").alias("frequency"),
+        percent(F.col("count"), F.col("whole")).alias("share_pct"),
+        F.coalesce(*in_domain, F.lit(False)).alias("allowed"),
     )

@@ -1,6 +1,7 @@
 """Input tables kept as ``NAME.parquet``, a file or a folder, under one directory."""
 
 from collections.abc import Iterator, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,13 @@ type Sources = Mapping[str, DataFrame]
 
 
 class Tables(Mapping[str, DataFrame]):
-    """The tables of a directory by name, each opened only when asked for."""
+    """The tables of a directory by name, each opened once, when first asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self._spark = spark
-        self._data_dir = data_dir
+        self._open = cache(partial(read_table, spark, data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        return self._open(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)

@@ -10,6 +10,7 @@ from wayledger.storage.scratch import scratch_folder
 from wayledger.storage.store import Store
 from wayledger.storage.wide_table import WideTable
 
+_JSON_RESPONSES = {"responses": OCR_DOCUMENTS}
 _JSON_RECORDS = {"records": INCOMING_RECORDS}
 
 
@@ -23,7 +24,7 @@ class Lake:
         self.loaded_sources = Store(spark, f"{root}/loaded")
         self.bookings = WideTable(spark, f"{root}/curated/booking_analytics")
         self.document_queue = Store(spark, f"{root}/documents/queue")
-        self.responses = RunStore(spark, f"{root}/documents/ocr", {"responses": OCR_DOCUMENTS})
+        self.responses = RunStore(spark, f"{root}/documents/ocr", _JSON_RESPONSES, "gzip")
         self.sheets = RunStore(spark, f"{root}/documents/extracted")
         self.records = RunStore(spark, f"{root}/documents/normalized", _JSON_RECORDS)
         self.incoming = RunStore(spark, f"{root}/documents/incoming", _JSON_RECORDS)

@@ -21,7 +21,7 @@ _SUPERSEDED = "superseded"
 
 SHARD_BYTES = 1 << 30
 _MAX_SHARD_DIGITS = 3
-_SHARDED_JSON = Layout("json", "shard", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+_WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class RunStore(Store):
@@ -36,10 +36,14 @@ class RunStore(Store):
         spark: SparkSession,
         root: str,
         json_schemas: Mapping[str, Schema] | None = None,
+        json_compression: str = "none",
         shard_bytes: int = SHARD_BYTES,
     ) -> None:
         super().__init__(spark, root)
         self._json_schemas = json_schemas or {}
+        self._json_options = {
+            "compression": json_compression, "timestampFormat": _WITH_MICROSECONDS
+        }
         self._shard_bytes = shard_bytes
 
     def put(self, runs: DataFrame, **outputs: DataFrame) -> Version:
@@ -75,7 +79,9 @@ class RunStore(Store):
         return rows.where(this_run).drop("batch", "shard")
 
     def layout(self, dataset: str) -> Layout:
-        return _SHARDED_JSON if dataset in self._json_schemas else super().layout(dataset)
+        if dataset in self._json_schemas:
+            return Layout("json", "shard", self._json_options)
+        return super().layout(dataset)
 
     def arrange(self, dataset: str, rows: DataFrame) -> DataFrame:
         """JSON rows get their declared types, and a shard name as long as their size calls for."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayledger.functions.dates import WINDOW_SECONDS, window_start
+from wayledger.session import settings
 from wayledger.sqlguard import guard
 from wayledger.storage.lake import Lake
 from wayledger.storage.scratch import ScratchTable
 from wayledger.storage.store import ROWS
 from wayledger.streaming.runner import add_partial_totals, start
-from wayledger.telemetry.windows import SERIES, watched, windowed
+from wayledger.telemetry.windows import ALARMS, SERIES, watched, windowed
 
 LATE_AFTER_SECONDS = 600
 
@@ -80,7 +81,9 @@ def raise_alarms(
         with ScratchTable(batch) as changed:
             add_partial_totals(lake.alarms, batch_id, {ROWS: changed}, _latest_alarm_totals)
 
-    return start(totals, "alarms", [lake.alarms], add, every)
+    # The state is a row per alarm and open window; each partition of it costs a file per batch.
+    with settings(points.sparkSession, {"spark.sql.shuffle.partitions": str(len(ALARMS))}):
+        return start(totals, "alarms", [lake.alarms], add, every)
 
 
 def firing_alarms(lake: Lake) -> DataFrame:

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +17,12 @@ RETRY_PAUSES_SECONDS = (1, 4, 16, 64)
 BATCHES_PER_COMPACTION = 64
 MAX_PARTS = 32
 
+_NETWORK_FAILURES = (
+    "java.net.ConnectException",
+    "java.net.SocketException",
+    "java.net.SocketTimeoutException",
+)
+
 
 def start(
     stream: DataFrame,
@@ -48,7 +55,7 @@ def start(
 
 
 def with_retries(action: Callable[[], object]) -> None:
-    """Repeat an action that lost a race with another writer.
+    """Repeat an action that lost a race with another writer or its connection to the storage.
 
     Spark itself retries lost tasks and executors, and bad data is quarantined rather than raised.
     Any other failure would only recur, so it stops the stream.
@@ -57,12 +64,21 @@ def with_retries(action: Callable[[], object]) -> None:
         try:
             action()
             return
-        except ConcurrentWriteError as error:
-            log.warning("%s Trying again in %s seconds.", error, pause)
+        except (ConcurrentWriteError, Py4JJavaError) as error:
+            if isinstance(error, Py4JJavaError) and not _is_network_failure(error):
+                raise
+            log.warning("Trying again in %s seconds after: %s", pause, error)
             time.sleep(pause)
     action()
 
 
+def _is_network_failure(error: Py4JJavaError) -> bool:
+    cause = error.java_exception
+    while cause is not None and cause.getClass().getName() not in _NETWORK_FAILURES:
+        cause = cause.getCause()
+    return cause is not None
+
+
 def add_partial_totals(
     store: Store,
     batch_id: int,
