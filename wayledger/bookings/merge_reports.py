@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.bookings.payments import APPROVED
 from wayledger.bookings.records import each_record_once, new_records
 from wayledger.bookings.wide import coherence_rules
 from wayledger.functions.money import money_sum_or_zero
@@ -56,21 +57,15 @@ def run_report(bookings: DataFrame, records: DataFrame) -> DataFrame:
 def batch_totals(bookings: DataFrame, records: DataFrame) -> DataFrame:
     """Per run, the number and money of the records that the merge adds; zeros if it adds none."""
     fields = ("status", "total_amount", "payment_amount", "payment_status")
-    added = new_records(records, distinct_ids(bookings, "booking_id"), *fields).selectExpr(
-        "run_id",
-        "booking_id",
-        "total_amount",
-        "if(status = 'confirmed', total_amount, 0) AS revenue",
-        "if(payment_status = 'approved', payment_amount, 0) AS paid",
-    )
+    added = new_records(records, distinct_ids(bookings, "booking_id"), *fields)
     return (
         union_all([added, records.select("run_id")])
         .groupBy("run_id")
         .agg(
             F.count("booking_id").alias("added"),
             money_sum_or_zero("total_amount").alias("total_amount"),
-            money_sum_or_zero("revenue").alias("confirmed_revenue"),
-            money_sum_or_zero("paid").alias("approved_paid_amount"),
+            money_sum_or_zero("total_amount", "status = 'confirmed'").alias("confirmed_revenue"),
+            money_sum_or_zero("payment_amount", APPROVED).alias("approved_paid_amount"),
         )
         .withColumn("payment_gap", F.expr("round(total_amount - approved_paid_amount, 2)"))
     )
@@ -79,7 +74,7 @@ def batch_totals(bookings: DataFrame, records: DataFrame) -> DataFrame:
 def delta_by_destination(bookings: DataFrame, records: DataFrame) -> DataFrame:
     """Bookings per destination before and after the merge."""
     before = kept(bookings, "destination_city")
-    added = new_records(records, distinct_ids(bookings, "booking_id"), "destination_city")
+    added = new_records(records, before, "destination_city")
     return (
         before.selectExpr("destination_city", "false AS is_added")
         .unionByName(added.selectExpr("destination_city", "true AS is_added"))

@@ -7,19 +7,20 @@ from wayledger.domains import CLOSED_DOMAINS
 from wayledger.functions.money import money_sum_or_zero
 from wayledger.operators.dedup import kept
 
+APPROVED = "payment_status = 'approved'"
+
 
 def _settlement() -> list[Column]:
     """Payments have no date, so the "last" method is by convention the greatest."""
-    approved = F.col("payment_status") == "approved"
     return [
-        money_sum_or_zero(F.when(approved, F.col("amount"))).alias("approved_paid_amount"),
-        F.max(F.when(approved, F.col("payment_method"))).alias("last_payment_method"),
+        money_sum_or_zero("amount", where=APPROVED).alias("approved_paid_amount"),
+        F.expr(f"max(payment_method) FILTER (WHERE {APPROVED}) AS last_payment_method"),
     ]
 
 
 def approved_per_booking(payments: DataFrame) -> DataFrame:
     """Paid amount and method of each booking that has an approved payment."""
-    approved = kept(payments).where("booking_id IS NOT NULL AND payment_status = 'approved'")
+    approved = kept(payments).where(f"booking_id IS NOT NULL AND {APPROVED}")
     return approved.groupBy("booking_id").agg(*_settlement())
 
 

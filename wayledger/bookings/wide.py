@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.bookings.payments import approved_per_booking
+from wayledger.bookings.payments import APPROVED, approved_per_booking
 from wayledger.domains import PROVIDER_PRODUCTS
 from wayledger.functions.dates import source_date
 from wayledger.operators.dedup import distinct_ids, kept
@@ -101,13 +101,13 @@ def coherence_rules() -> dict[str, tuple[str, Column]]:
         provider: ("product_type", F.col("product_type").isin(*products))
         for provider, products in PROVIDER_PRODUCTS.items()
     }
-    return rules | {"payment_method": ("payment_status", F.col("payment_status") == "approved")}
+    return rules | {"payment_method": ("payment_status", F.expr(APPROVED))}
 
 
 def record_rows(records: DataFrame, *extra: str) -> DataFrame:
     """Turn document records, which state one payment each, into wide rows and ``extra`` columns."""
     coherent = {name: F.when(keep, F.col(name)) for name, (_, keep) in coherence_rules().items()}
-    paid = F.when(F.col("payment_status") == "approved", F.col("payment_amount"))
+    paid = F.expr(f"if({APPROVED}, payment_amount, 0)")
     rows = records.withColumns({**coherent, "approved_paid_amount": paid})
     rows = rows.withColumnRenamed("payment_method", "last_payment_method")
     return _with_collection(_with_sale(rows)).selectExpr(*WIDE_COLUMNS, *extra)
@@ -115,26 +115,21 @@ def record_rows(records: DataFrame, *extra: str) -> DataFrame:
 
 def _with_sale(rows: DataFrame) -> DataFrame:
     """Derive when the booking was made and whether it was sold."""
-    status = F.col("status")
-    confirmed = status.eqNullSafe("confirmed")
-    return rows.withColumn("booking_date", source_date(F.col("booking_date"))).withColumns(
-        {
-            "booking_year": F.year("booking_date"),
-            "booking_month": F.month("booking_date"),
-            "confirmed_revenue": F.when(confirmed, F.col("total_amount")).otherwise(0.0),
-            "is_confirmed": confirmed,
-            "is_cancelled": status.eqNullSafe("cancelled"),
-        }
+    return rows.withColumn("booking_date", source_date(F.col("booking_date"))).selectExpr(
+        "*",
+        "year(booking_date) AS booking_year",
+        "month(booking_date) AS booking_month",
+        "if(status = 'confirmed', total_amount, 0) AS confirmed_revenue",
+        "status <=> 'confirmed' AS is_confirmed",
+        "status <=> 'cancelled' AS is_cancelled",
     )
 
 
 def _with_collection(rows: DataFrame) -> DataFrame:
     """Derive how much of the booking was collected. Overpayment shows; nothing is capped."""
-    total, paid = F.col("total_amount"), F.coalesce("approved_paid_amount", F.lit(0.0))
-    return rows.withColumns(
-        {
-            "approved_paid_amount": paid,
-            "payment_gap": total - paid,
-            "payment_coverage_pct": F.when(total > 0, paid / total * 100).otherwise(0.0),
-        }
+    return rows.withColumn("approved_paid_amount", F.zeroifnull("approved_paid_amount")).selectExpr(
+        "*",
+        "total_amount - approved_paid_amount AS payment_gap",
+        "if(total_amount > 0, approved_paid_amount / total_amount * 100, 0)"
+        " AS payment_coverage_pct",
     )

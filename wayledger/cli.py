@@ -157,7 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--where", default="true", help="a SQL condition on the bookings")
     add(_ask, "lake", "sql")
     command = add(_query, "tables")
-    command.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    command.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n  {run.__doc__}" for name, run in named_queries().items())
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 

@@ -19,10 +19,8 @@ type BlockFinder = Callable[[Column], Column]
 
 def _children(block: Column) -> Column:
     """The ids of a block's CHILD relationships, in order; null if it has no relationships."""
-    links = F.filter(
-        block["relationships"], lambda r: (r["type"] == "CHILD") & r["ids"].isNotNull()
-    )
-    return F.flatten(links["ids"])
+    links = F.filter(block["relationships"], lambda link: link["type"] == "CHILD")
+    return F.flatten(F.array_compact(links["ids"]))
 
 
 def _with_finder(body: Callable[[BlockFinder], Column]) -> Column:
@@ -32,7 +30,7 @@ def _with_finder(body: Callable[[BlockFinder], Column]) -> Column:
 
 
 def _position(row: Column, column: Column) -> Column:
-    """A number that sorts grid positions row by row."""
+    """A grid position as one number."""
     return F.shiftleft(row.cast("bigint"), 32) + column
 
 

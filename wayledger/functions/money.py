@@ -16,20 +16,20 @@ def cents(amount: Column) -> Column:
     return F.round(amount * 100)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the sum rounded to cents, null without values.
+def money_sum(amount: str, where: str = "true") -> Column:
+    """Aggregate: the sum of a column over the rows that meet a SQL condition, rounded to cents.
 
     A plain sum of doubles drifts by whole cents over billions of rows, and differently on every
     run. Whole cents add up exactly in a double, in any order, so they are summed apart from
-    whatever fractions of a cent the amounts have.
+    whatever fractions of a cent the amounts have. Without values the sum is null.
     """
-    scaled = (F.col(amount) if isinstance(amount, str) else amount) * 100
-    whole = F.rint(scaled)
-    return F.round(F.sum(whole) + F.nanvl(F.sum(scaled - whole), F.lit(0.0))) / 100
+    scaled = f"if({where}, {amount} * 100, NULL)"
+    whole, fractions = f"sum(rint({scaled}))", f"sum({scaled} - rint({scaled}))"
+    return F.expr(f"round({whole} + nanvl({fractions}, 0D)) / 100")
 
 
-def money_sum_or_zero(amount: Column | str) -> Column:
-    return F.coalesce(money_sum(amount), F.lit(0.0))
+def money_sum_or_zero(amount: str, where: str = "true") -> Column:
+    return F.zeroifnull(money_sum(amount, where))
 
 
 def percent(part: Column, whole: Column) -> Column:

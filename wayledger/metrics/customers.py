@@ -7,6 +7,7 @@ from wayledger.metrics.definitions import measure
 from wayledger.operators.dedup import distinct_ids
 from wayledger.operators.joins import lookup
 from wayledger.operators.ordering import with_running
+from wayledger.operators.sizing import shuffle_partitions
 
 CITIES_PER_TILE = 500
 
@@ -96,9 +97,12 @@ def destination_pairs(
             f"explode({partner_tiles}) AS tile_{other}",
         )
 
+    # The join puts out more than it reads, so its partitions must not be merged by input size.
+    tiles = ["customer_id", "tile_a", "tile_b"]
     return (
         side("a", "b", "sequence(tile, last_tile)")
-        .join(side("b", "a", "sequence(0, tile)"), ["customer_id", "tile_a", "tile_b"])
+        .repartition(shuffle_partitions(rows), *tiles)
+        .join(side("b", "a", "sequence(0, tile)"), tiles)
         .where("city_a < city_b")
         .groupBy("city_a", "city_b")
         .agg(

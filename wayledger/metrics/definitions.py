@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from wayledger.functions.arrays import melt
 from wayledger.functions.money import money_sum, percent
 
-
-def _if_confirmed(name: str) -> Column:
-    return F.when(F.col("is_confirmed"), F.col(name))
-
-
 METRICS: dict[str, Callable[[], Column]] = {
     "bookings": lambda: F.count("*"),
     "cancelled": lambda: F.count_if("is_cancelled"),
@@ -27,9 +22,9 @@ METRICS: dict[str, Callable[[], Column]] = {
     # A ratio of sums and a mean of ratios answer different questions.
     "global_coverage_pct": lambda: percent(metric("collected"), metric("contracted")),
     "mean_coverage_pct": lambda: F.avg("payment_coverage_pct"),
-    "average_ticket": lambda: F.avg(_if_confirmed("total_amount")),
+    "average_ticket": lambda: F.expr("avg(total_amount) FILTER (WHERE is_confirmed)"),
     # What is unpaid on a cancelled or pending booking is not owed.
-    "receivable": lambda: money_sum(_if_confirmed("payment_gap")),
+    "receivable": lambda: money_sum("payment_gap", where="is_confirmed"),
     "first_date": lambda: F.min("booking_date"),
     "last_date": lambda: F.max("booking_date"),
 }

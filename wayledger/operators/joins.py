@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.operators.sizing import fits_broadcast, fits_one_split
+from wayledger.operators.sizing import fits_broadcast, fits_one_split, shuffle_partitions
 
 HOT_KEY_SHARE = 0.002
 
@@ -38,10 +38,9 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_key_hashes(facts if key_source is None else key_source, key)
     is_hot = f"xxhash64(`{key}`) IN ({', '.join(f'{h}L' for h in hot)})" if hot else "false"
-    salts = F.expr(f"if({is_hot}, {max(partitions, _MIN_SALTS)}, 1)")
+    salts = F.expr(f"if({is_hot}, {max(shuffle_partitions(facts), _MIN_SALTS)}, 1)")
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -1,6 +1,7 @@
 """Decisions that depend on how large a DataFrame is. None of them runs a job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,6 +19,10 @@ def fits_one_split(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input of less than one file split over all cores, ahead of costly row work.
 
@@ -25,4 +30,5 @@ def fan_out(rows: DataFrame, key: str) -> DataFrame:
     """
     if not fits_one_split(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    # By the bare key, Spark would take this for a repeat of an earlier shuffle and merge it away.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))

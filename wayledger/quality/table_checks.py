@@ -113,12 +113,11 @@ def group_totals(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     The table as a whole rides along as one more dimension, so a single pass gives all figures.
     """
     cuts = {name: F.col(name) for name in dimensions} | {"whole": F.lit("")}
-    valued, revenue = F.isnotnull("value"), F.col("revenue")
     figures = F.struct(
         F.count("value").alias("groups"),
-        money_sum(F.when(valued, revenue)).alias("grouped"),
-        F.sum(F.when(~valued, F.col("bookings"))).alias("hidden_bookings"),
-        money_sum(F.when(~valued, revenue)).alias("hidden"),
+        money_sum("revenue", where="value IS NOT NULL").alias("grouped"),
+        F.expr("sum(bookings) FILTER (WHERE value IS NULL) AS hidden_bookings"),
+        money_sum("revenue", where="value IS NULL").alias("hidden"),
     )
     by_dimension = (
         rows.select("confirmed_revenue", melt(cuts, "dimension", "value"))

@@ -191,9 +191,6 @@ class Change:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.discard()
-
-    def discard(self) -> None:
         while self._unpublished:
             self._unpublished.pop().remove()
 
