@@ -20,7 +20,8 @@ def test_commands_work_together(spark, odd_dir, tmp_path, capsys):
         run("stream", lake, odd_dir, job)
     assert "[[21]]" in run("ask", lake, "SELECT count(*) FROM booking_analytics")
     assert "Restored" in run("restore", lake)
-    assert "rows/batch=000001" in run("compact", lake)
+    unused = run("compact", lake)
+    assert "analytics/rows/batch=000003" in unused and "analytics/rows/batch=000001" not in unused
     by_city = run(
         "metrics", lake, "bookings", "--by", "destination_city", "--where", "is_confirmed"
     )

@@ -92,7 +92,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Join small batches, and list the folders that only earlier versions or backups may use."""
+    """Join small batches, and list the folders that neither readers nor backups need any more."""
     for store in Lake(spark, args.lake).stores():
         store.compact()
         for folder in store.unused_folders():

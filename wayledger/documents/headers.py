@@ -95,13 +95,17 @@ def header_columns(sheets: DataFrame) -> DataFrame:
     )
 
 
-def header_checks(sheets: DataFrame) -> DataFrame:
-    """Per sheet, the fields without a column, the headers without a field, and the verdict."""
-    unknown = F.expr("filter(header, (text, i) -> mapped[i] IS NULL AND folded[i] != '')")
-    return with_mapping(sheets).select(
-        "run_id",
+def header_findings() -> Column:
+    """A mapped sheet's fields without a column and headers without a field."""
+    unknown = "filter(header, (text, i) -> mapped[i] IS NULL AND folded[i] != '')"
+    return F.struct(
         _without_column(REQUIRED_FIELDS).alias("missing_required"),
         _without_column(OPTIONAL_FIELDS).alias("missing_optional"),
-        unknown.alias("unknown_headers"),
-        "usable",
+        F.expr(unknown).alias("unknown_headers"),
     )
+
+
+def header_checks(sheets: DataFrame) -> DataFrame:
+    """Per sheet, what its header lacks or has in excess, and whether the sheet is usable."""
+    checked = with_mapping(sheets).withColumn("findings", header_findings())
+    return checked.select("run_id", "findings.*", "usable")

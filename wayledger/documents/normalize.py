@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.documents.headers import FIELDS, REQUIRED_FIELDS, place_of, with_mapping
+from wayledger.documents.headers import (
+    FIELDS,
+    REQUIRED_FIELDS,
+    header_findings,
+    place_of,
+    with_mapping,
+)
 from wayledger.domains import CLOSED_DOMAINS, PROVIDER_PRODUCTS
 from wayledger.functions.arrays import melt, names_where
 from wayledger.functions.dates import sheet_date
@@ -41,16 +47,18 @@ def read_rows(sheets: DataFrame, *carried: str) -> DataFrame:
 
     The fate is accepted, blank, invalid_required (``unreadable`` names the fields) or
     negative_amount; rejected rows keep their ``raw_cells``. A sheet without a body leaves one row
-    whose ``row_no`` and fate are null, so that no run goes unreported. ``carried`` are sheet
-    columns to pass through.
+    whose ``row_no`` and fate are null, so that no run goes unreported. Each sheet's first row
+    also has the ``findings`` on its header. ``carried`` are sheet columns to pass through.
     """
     sheet = ["run_id", *carried, "usable"]
     cells = F.col("raw_cells")
     typed = (
         with_mapping(sheets)
-        .select(*sheet, "places", F.posexplode_outer("body").alias("index", "raw_cells"))
+        .withColumn("findings", header_findings())
+        .selectExpr(*sheet, "places", "findings", "posexplode_outer(body) AS (index, raw_cells)")
         .select(
             *sheet,
+            F.expr("if(index > 0, NULL, findings) AS findings"),
             (F.col("index") + 1).alias("row_no"),
             *[_typed(F.get(cells, place_of(field)), field).alias(field) for field in FIELDS],
             cells,
@@ -137,14 +145,24 @@ def run_summary(rows: DataFrame) -> DataFrame:
     return counted.select("run_id", outcome.alias("outcome"), *counted.columns[2:])
 
 
-def warnings(checks: DataFrame, rows: DataFrame) -> DataFrame:
+def _header_findings(rows: DataFrame) -> DataFrame:
+    return rows.where("findings IS NOT NULL").select("run_id", "findings.*")
+
+
+def unusable_sheets(rows: DataFrame) -> DataFrame:
+    """The runs that fail as a whole, with the required ``fields`` that have no column."""
+    failed = _header_findings(rows.where("NOT usable"))
+    return failed.selectExpr("run_id", "array_join(missing_required, ',') AS fields")
+
+
+def warnings(rows: DataFrame) -> DataFrame:
     """What deserves a look but discards nothing: a ``kind``, a ``subject`` and perhaps a row."""
     lists = {"unknown_header": F.col("unknown_headers"), "absent_header": F.col("missing_optional")}
     return union_all(
         [
-            checks.select("run_id", melt(lists, "kind", "subjects")).selectExpr(
-                "run_id", "kind", "explode(subjects) AS subject"
-            ),
+            _header_findings(rows)
+            .select("run_id", melt(lists, "kind", "subjects"))
+            .selectExpr("run_id", "kind", "explode(subjects) AS subject"),
             missing_providers(rows).selectExpr(
                 "run_id", "'missing_provider' AS kind", "missing_field AS subject", "row_no"
             ),

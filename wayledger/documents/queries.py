@@ -117,9 +117,7 @@ def normalization_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown and absent headers, missing providers and repeated ids, in one list per run."""
-    sheets = _sheets(spark, data_dir)
-    rows = materialize(normalize.accepted(normalize.read_rows(sheets)))
-    return normalize.warnings(headers.header_checks(sheets), rows)
+    return normalize.warnings(materialize(normalize.read_rows(_sheets(spark, data_dir))))
 
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +129,8 @@ def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole document path and return all that it set aside, for someone to follow up."""
-    tables, lake = Tables(spark, data_dir), bootstrapped_scratch_lake(spark, data_dir)
-    ingest.ingest(lake, tables["arrival_events"], tables["ocr_documents"])
+    """Run the document path up to the merge and return all that it set aside, with the reason."""
+    lake, documents = Lake.scratch(spark), read_table(spark, data_dir, "ocr_documents")
+    runs = materialize(ingest.admit(lake, _decoded(spark, data_dir), documents))
+    ingest.read_documents(lake, runs, documents)
     return ingest.quarantine(lake)

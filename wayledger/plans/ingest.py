@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.documents import events, normalize, ocr
-from wayledger.documents.headers import header_checks
 from wayledger.operators.joins import absent_from, fetch, held_keys, lookup, union_all
 from wayledger.operators.sizing import fan_out
 from wayledger.plans.merge import MergeError, MergeReport, merge
@@ -65,22 +64,26 @@ def normalize_sheets(lake: Lake, sheets: DataFrame) -> Version:
     """
     if "landed_at" not in sheets.columns:
         sheets = sheets.withColumn("landed_at", F.lit(datetime.now(UTC)))
-    checks = header_checks(sheets)
     with ScratchTable(normalize.read_rows(sheets, "landed_at")) as rows:
         return lake.records.put(
             normalize.run_summary(rows).drop("booking_ids"),
             records=normalize.accepted(rows).withColumnRenamed("row_no", "line_no"),
             rejects=normalize.rejects(rows),
-            warnings=normalize.warnings(checks, rows),
-            quarantine=checks.where("NOT usable").selectExpr(
-                "run_id",
-                "'normalize' AS stage",
-                "'missing_headers' AS reason",
-                "array_join(missing_required, ',') AS fields",
+            warnings=normalize.warnings(rows),
+            quarantine=normalize.unusable_sheets(rows).selectExpr(
+                "run_id", "'normalize' AS stage", "'missing_headers' AS reason", "fields"
             ),
         )
 
 
+def read_documents(lake: Lake, runs: DataFrame, documents: DataFrame) -> tuple[Version, Version]:
+    """Extract and normalize the documents of admitted runs. Returns both stages' batches."""
+    extracted = extract(lake, fetch(documents, runs, "run_id"))
+    arrivals = runs.selectExpr("run_id", "first_received_at AS landed_at")
+    sheets = lake.sheets.read("sheets", extracted).join(arrivals, "run_id")
+    return extracted, normalize_sheets(lake, sheets)
+
+
 def land_records(lake: Lake, records: DataFrame) -> Version:
     """Hand over records that were normalized elsewhere as JSON Lines, in ``lake.incoming``."""
     return lake.incoming.put(records.select("run_id").distinct(), records=records.distinct())
@@ -111,10 +114,7 @@ def ingest(
 
 
 def _process(lake: Lake, runs: DataFrame, documents: DataFrame) -> MergeReport | None:
-    extracted = extract(lake, fetch(documents, runs, "run_id"))
-    arrivals = runs.selectExpr("run_id", "first_received_at AS landed_at")
-    sheets = lake.sheets.read("sheets", extracted).join(arrivals, "run_id")
-    normalized = normalize_sheets(lake, sheets)
+    extracted, normalized = read_documents(lake, runs, documents)
     records = lake.records.read("records", normalized)
     report = None if records.isEmpty() else merge(lake, records)
 

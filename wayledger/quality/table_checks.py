@@ -11,7 +11,8 @@ from wayledger.domains import CLOSED_DOMAINS, PROVIDER_PRODUCTS
 from wayledger.functions.arrays import melt
 from wayledger.functions.money import money_sum, money_sum_or_zero, percent, sums_agree
 from wayledger.metrics.definitions import metric
-from wayledger.operators.joins import matching, union_all
+from wayledger.operators.dedup import distinct_ids
+from wayledger.operators.joins import union_all
 
 SUMMED_COLUMNS = ("total_amount", "confirmed_revenue", "approved_paid_amount", "payment_gap")
 
@@ -78,23 +79,22 @@ def merge_balance(
     before: DataFrame, added: DataFrame, after: DataFrame, records: DataFrame
 ) -> DataFrame:
     """Per measure, whether the table after a merge is the table before plus the added rows."""
+    incoming = distinct_ids(records, "booking_id").withColumn("is_incoming", F.lit(True))
 
     def measures(rows: DataFrame, stage: str) -> DataFrame:
-        # Ids are counted in a scan of their own, so that the sums needn't be shuffled by id.
-        ids = rows.groupBy("booking_id").count()
-        incoming = matching(ids, records, "booking_id").selectExpr("coalesce(sum(count), 0)")
         totals = rows.agg(
             F.count("*").alias("bookings"),
             *[money_sum_or_zero(name).alias(name) for name in SUMMED_COLUMNS],
             *[count.alias(status) for status, count in _status_counts().items()],
             F.count_if(F.isnull("last_payment_method")).alias("no_payment"),
-        ).withColumns(
-            {
-                "distinct_ids": ids.agg(F.count("booking_id")).scalar(),
-                "incoming_ids": incoming.scalar(),
-            }
         )
-        return totals.unpivot([], None, "measure", stage)
+        # Ids are counted in a scan of their own, so that the sums needn't be shuffled by id.
+        ids = rows.groupBy("booking_id").count().join(incoming, "booking_id", "left")
+        id_counts = ids.selectExpr(
+            "count(booking_id) AS distinct_ids",
+            "coalesce(sum(count) FILTER (WHERE is_incoming), 0) AS incoming_ids",
+        )
+        return union_all(part.unpivot([], None, "measure", stage) for part in (totals, id_counts))
 
     stages = {"before_value": before, "added_value": added, "after_value": after}
     actual, expected = F.col("after_value"), F.col("before_value") + F.col("added_value")

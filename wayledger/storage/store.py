@@ -137,15 +137,19 @@ class Store:
             )
             change.publish()
 
+    def kept_versions(self) -> list[Version]:
+        """The versions that have to stay readable."""
+        return [self.current()]
+
     def unused_folders(self) -> list[str]:
-        """Batch folders outside the current version: history, and leftovers of killed jobs."""
-        version = self.current()
+        """Batch folders of no kept version: history, leftovers of killed jobs, writes under way."""
+        kept = self.kept_versions()
         return [
             f"{self.root}/{dataset}/{batch}"
             for dataset in files.names(self.spark, self.root)
             if not dataset.startswith("_")
             for batch in files.names(self.spark, f"{self.root}/{dataset}")
-            if batch not in version.batches.get(dataset, ())
+            if not any(batch in version.batches.get(dataset, ()) for version in kept)
         ]
 
     def layout(self, dataset: str) -> Layout:

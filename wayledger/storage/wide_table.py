@@ -41,14 +41,19 @@ class WideTable(Store):
     def backups(self) -> list[str]:
         return files.names(self.spark, f"{self.root}/_backups")
 
+    def kept_versions(self) -> list[Version]:
+        return [self.current(), *map(self._backed_up, self.backups())]
+
     def restore(self, backup: str | None = None) -> bool:
         """Publish a backup again, by default the last merge's. False if there is none."""
         with self.change("restore") as change:
             backup = backup or change.base.notes.get("backup")
             if backup is None:
                 return False
-            saved = files.read_text(self.spark, f"{self.root}/_backups/{backup}")
-            change.start_from(Version.from_json(saved))
+            change.start_from(self._backed_up(backup))
             # Counting proves that the backup's files are still there before readers get them.
             change.publish(backup=backup, rows=change.read().count())
             return True
+
+    def _backed_up(self, backup: str) -> Version:
+        return Version.from_json(files.read_text(self.spark, f"{self.root}/_backups/{backup}"))
