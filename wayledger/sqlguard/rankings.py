@@ -21,7 +21,7 @@ _RANKING = re.compile(
     r"SELECT (?P<column>[a-z_]+), (?P<opening>CAST\()?"
     r"(?P<aggregate>(?:COUNT|SUM|AVG|MIN|MAX)\((?:\*|(?:DISTINCT )?\w+)\))"
     r"(?P<closing>(?(opening) AS \w+(?:\([\d, ]+\))?\))) AS (?P<alias>[a-z_]\w*)"
-    r" FROM booking_analytics(?: WHERE (?P<condition>(?:'[^']*+'|[^'\"()])+))?"
+    r" FROM booking_analytics(?: WHERE (?P<condition>(?:'[^']*+'|[^'`()])+))?"
     r" GROUP BY 1 ORDER BY 2 DESC(?: LIMIT (?P<limit>\d{1,3}) OFFSET (?P<offset>\d{1,3}))?",
     re.IGNORECASE | re.ASCII,
 )

@@ -1,6 +1,7 @@
 """Running accepted statements so that they can read the wide table and do nothing else."""
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -11,28 +12,33 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wayledger.functions.text import SPACE
-from wayledger.sqlguard import guard, lexical
+from wayledger.sqlguard.dialect import VIEW
 from wayledger.sqlguard.rankings import Question, rank_together
 from wayledger.storage.store import ROWS
 from wayledger.storage.wide_table import WideTable
 
-VIEW = "booking_analytics"
 TIMEOUT_SECONDS = 45
 
 _INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 _OWN_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.sql.runSQLOnFiles": "false",
     # Cores are kept busy by running statements side by side, not by cutting small files up.
     "spark.sql.files.minPartitionNum": "1",
 }
-_RECANCEL_SECONDS = 0.2
+
+# Besides queries, these are the plan nodes that text starting with SELECT or WITH can parse to.
+_SIDE_EFFECT = re.compile(
+    r"^[ :+'-]*(?:InsertInto|MergeInto|UpdateTable|DeleteFrom|ScriptTransformation)", re.MULTILINE
+)
+
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# What a value raises that Spark can hold but Python or JSON can't, such as the year 10000.
+_VALUE_ERRORS = (ValueError, OverflowError, TypeError)
+
+_RECANCEL_SECONDS = 0.2
 _JSON = json.JSONEncoder(
     ensure_ascii=False,
     default=lambda value: float(value) if isinstance(value, Decimal) else str(value),
@@ -49,32 +55,6 @@ class Reply(NamedTuple):
     rows: list[str] | None = None
 
 
-def in_spark_dialect(sql: Column) -> Column:
-    """Standard SQL without comments as Spark must be given it, in one spelling.
-
-    Backslashes in quotes mean nothing in the standard, so they are doubled.
-    """
-    table = lexical.keyword(*[name.replace(".", r"\.") for name in guard.ALLOWED_TABLES])
-
-    def adapted(span: Column) -> Column:
-        code = F.regexp_replace(F.regexp_replace(span, f"{SPACE}+", " "), table, VIEW)
-        quoted = F.replace(span, F.lit("\\"), F.lit("\\\\"))
-        return F.when(lexical.is_quoted(span), quoted).otherwise(code)
-
-    return F.trim(F.array_join(F.transform(lexical.spans(sql), adapted), ""))
-
-
-def escapes_the_guard(sql: Column) -> Column:
-    """True for text without comments that Spark would read differently, or that runs other code.
-
-    That is backquotes, comment marks which only formed when a comment was deleted, script
-    transforms, and the functions that call Java or compute a name.
-    """
-    foreign_syntax = rf"`|--|/\*|{lexical.keyword('using')}(?!{SPACE}*+\()"
-    foreign_call = rf'(?i)(?:reflect|java_method|identifier)"?{SPACE}*+\('
-    return lexical.without_quoted(sql).rlike(foreign_syntax) | sql.rlike(foreign_call)
-
-
 class ReadOnlySession:
     """A session of its own over the current version of the wide table. Safe to share by threads."""
 
@@ -88,11 +68,15 @@ class ReadOnlySession:
         self._rows = WideTable(spark, table.root).read(ROWS, table.require())
         self._rows.createTempView(VIEW)
         (self._relation,) = _stored_relations(self._rows)
+        self._parser = spark._jsparkSession.sessionState().sqlParser()
 
     def run(self, sql: str, max_rows: int) -> Reply:
         """Run a statement in Spark's dialect. Its failure, refusal or timeout is a reply too."""
         try:
             with self._deadline():
+                # Spark runs a write as soon as it is submitted, so its parse is looked at first.
+                if _SIDE_EFFECT.search(self._parser.parsePlan(sql).treeString()):
+                    return Reply("refused", "The statement would write or run a script.")
                 result = self._spark.sql(sql)
                 # The guard misses tables that follow a comma; the resolved plan misses none.
                 if not all(map(self._relation.sameResult, _stored_relations(result))):
@@ -100,7 +84,7 @@ class ReadOnlySession:
                 return _answer(result.dtypes, result.take(max_rows))
         except TimeoutError as error:
             return Reply("timed_out", str(error))
-        except _SPARK_ERRORS as error:
+        except (*_SPARK_ERRORS, *_VALUE_ERRORS) as error:
             return Reply("failed", _first_line(error))
 
     def run_shared(self, questions: Sequence[Question]) -> list[Reply] | None:
