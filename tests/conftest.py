@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import ODD_TABLES
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import settings_for, write_tables
 from wayledger.plans.bootstrap import bootstrapped_scratch_lake
 from wayledger.session import build_session, settings
 from wayledger.storage.lake import Lake
@@ -53,9 +53,8 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
 def any_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
-    """Each set of tables in turn. The odd ones run as if large, and far from UTC."""
-    unusual = AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with settings(spark, unusual if request.param == "odd_dir" else {}):
+    """Each set of tables in turn."""
+    with settings(spark, settings_for(request.param)):
         yield request.getfixturevalue(request.param)
 
 

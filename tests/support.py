@@ -22,6 +22,12 @@ AS_IF_LARGE = {
 }
 
 
+def settings_for(tables: str) -> Mapping[str, str]:
+    """The odd tables are run as if they were large, and far from UTC."""
+    unusual = AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+    return unusual if tables == "odd_dir" else {}
+
+
 def _arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl(TABLES[name])))
     return pa.Table.from_pylist(list(rows), schema)
