@@ -1,7 +1,11 @@
 """One day in the life of a lake, from the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from wayledger.catalog import named_queries
 from wayledger.cli import main
 
 
@@ -35,3 +39,8 @@ def test_an_unknown_metric_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["metrics", "lake", "profit"])
     assert "confirmed_revenue" in capsys.readouterr().err
+
+
+def test_the_documented_queries_are_those_that_exist():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", page)) == sorted(named_queries())

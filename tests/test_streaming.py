@@ -91,6 +91,18 @@ def test_metric_windows_count_every_point_once(lake, inbox, odd_dir, monkeypatch
     assert len(lake.metric_windows.current().batches[ROWS]) == 2
 
 
+def test_a_running_stream_picks_up_new_files(lake, inbox):
+    inbox.add("metric_points", point(0, "sql/ProcessedBytes", 1.0))
+    query = monitors.track_metrics(lake, inbox.stream("metric_points"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        inbox.add("metric_points", point(1, "sql/ProcessedBytes", 2.0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(monitors.metric_windows(lake).select("points", "total"), [(2, 3.0)])
+
+
 def test_sql_watch_counts_and_audits_every_statement_once(lake, inbox, odd_dir, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     inbox.add_shuffled("query_log", QUERY_LOG, files=3)

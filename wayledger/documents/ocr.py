@@ -158,7 +158,7 @@ def dangling_references(documents: DataFrame) -> DataFrame:
     """Child references that name no block of their document, and so lose text without a trace."""
 
     def dangling(find: BlockFinder, block: Column, place: Column) -> Column:
-        def reference(id_: Column, order: Column) -> Column:
+        def if_unknown(id_: Column, order: Column) -> Column:
             found = F.struct(
                 (place + 1).alias("block_no"),
                 (order + 1).alias("child_no"),
@@ -167,7 +167,7 @@ def dangling_references(documents: DataFrame) -> DataFrame:
             )
             return F.when(find(id_).isNull(), found)
 
-        return F.array_compact(F.transform(_children(block), reference))
+        return F.array_compact(F.transform(_children(block), if_unknown))
 
     per_block = _with_finder(lambda find: F.transform("blocks", lambda b, i: dangling(find, b, i)))
     return documents.select("run_id", F.inline(F.flatten(F.array_compact(per_block))))

@@ -38,10 +38,10 @@ def linked_components(
     spokes = lookup(
         members.distinct(), hubs, "link", spread_by=["node"], how="inner", key_source=members
     )
-    edges = ScratchTable(_contract(spokes, edges_per_chunk))
+    edges = ScratchTable(_collapse(spokes, edges_per_chunk))
     while not _only_stars(edges.rows):
         with edges, ScratchTable(_large_star(edges.rows)) as shortened:
-            edges = ScratchTable(_contract(_small_star(shortened), edges_per_chunk))
+            edges = ScratchTable(_collapse(_small_star(shortened), edges_per_chunk))
     return edges.rows.toDF(node, "root")
 
 
@@ -69,7 +69,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
-def _contract(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+def _collapse(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     """Collapse into stars whatever is connected within a bounded chunk of one task's edges.
 
     This changes no component, and every chain that it settles saves passes over the cluster.
