@@ -1,7 +1,7 @@
 """Answering many rankings from one scan of the wide table.
 
 Most ad-hoc statements rank one column's values by one aggregate, and differ from each other only
-in their WHERE clause. Those become filtered aggregates of a single query.
+in their WHERE clause. One query answers them all by also grouping on which condition a row meets.
 """
 
 import re
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from wayledger.operators.ordering import top_per_group
 
-# With up to three buffer columns each, this many stay within whole-stage code generation.
+# More would make one query too long for its time limit, and its generated code too large.
 CONDITIONS_PER_SCAN = 32
 
 # A condition has no parentheses outside its literals, so it holds no subquery or function.
 _RANKING = re.compile(
-    r"SELECT (?P<column>[a-z_]+), (?P<opening>CAST\()?"
-    r"(?P<aggregate>(?:COUNT|SUM|AVG|MIN|MAX)\((?:\*|(?:DISTINCT )?\w+)\))"
-    r"(?P<closing>(?(opening) AS \w+(?:\([\d, ]+\))?\))) AS (?P<alias>[a-z_]\w*)"
+    r"SELECT (?P<column>[a-z_]+), (?P<figure>(?P<cast>CAST\()?"
+    r"(?:COUNT|SUM|AVG|MIN|MAX)\((?:\*|(?:DISTINCT )?\w+)\)"
+    r"(?(cast) AS \w+(?:\([\d, ]+\))?\))) AS (?P<alias>[a-z_]\w*)"
     r" FROM booking_analytics(?: WHERE (?P<condition>(?:'[^']*+'|[^'`()])+))?"
     r" GROUP BY 1 ORDER BY 2 DESC(?: LIMIT (?P<limit>\d{1,3}) OFFSET (?P<offset>\d{1,3}))?",
     re.IGNORECASE | re.ASCII,
@@ -28,7 +28,7 @@ _RANKING = re.compile(
 
 
 class Ranking(NamedTuple):
-    """What rankings must have in common to share a scan. ``figure`` has a slot for the filter."""
+    """What rankings must have in common to share a scan."""
 
     column: str
     figure: str
@@ -48,9 +48,8 @@ def as_question(sql: str, max_rows: int) -> Question | None:
     found = _RANKING.fullmatch(sql)
     if not found:
         return None
-    figure = f"{found['opening'] or ''}{found['aggregate']} FILTER (WHERE {{}}){found['closing']}"
     first, count = int(found["offset"] or 0), min(max_rows, int(found["limit"] or max_rows))
-    ranking = Ranking(found["column"], figure, found["alias"])
+    ranking = Ranking(*found.group(*Ranking._fields))
     return Question(ranking, found["condition"] or "true", slice(first, first + count))
 
 
@@ -61,15 +60,13 @@ def rank_together(
 
     The columns are ``condition`` (its index), ``rank``, ``label`` and ``figure``.
     """
-    entries = ", ".join(
-        f"struct({ranking.figure.format(condition)} AS figure, bool_or({condition}) AS occurs)"
-        for condition in conditions
-    )
+    numbered = ", ".join(f"if({condition}, {n}, NULL)" for n, condition in enumerate(conditions))
+    # No recognized statement can name a column that needs backquotes.
     groups = (
-        rows.groupBy(F.col(ranking.column).alias("label"))
-        .agg(F.expr(f"array({entries}) AS entries"))
-        .selectExpr("label", "posexplode(entries) AS (condition, entry)")
-        .where("entry.occurs")
+        rows.selectExpr("*", f"explode(array({numbered})) AS `condition met`")
+        .where("`condition met` IS NOT NULL")
+        .groupBy(F.col("condition met").alias("condition"), F.col(ranking.column).alias("label"))
+        .agg(F.expr(ranking.figure).alias("figure"))
     )
-    best = top_per_group(groups, ["condition"], count, F.desc("entry.figure"), F.col("label"))
-    return best.selectExpr("condition", "rank", "label", "entry.figure")
+    best = top_per_group(groups, ["condition"], count, F.desc("figure"), F.col("label"))
+    return best.select("condition", "rank", "label", "figure")

@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from wayledger.operators.sizing import estimated_bytes, shuffle_partitions
 from wayledger.sqlguard.dialect import VIEW
 from wayledger.sqlguard.rankings import Question, rank_together
 from wayledger.storage.store import ROWS
@@ -21,7 +22,8 @@ from wayledger.storage.wide_table import WideTable
 
 TIMEOUT_SECONDS = 45
 
-_INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+_BYTES_PER_PARTITION = 4 << 20
+_TIME_ZONE = "spark.sql.session.timeZone"
 _OWN_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
@@ -61,11 +63,18 @@ class ReadOnlySession:
     def __init__(self, table: WideTable, timeout_seconds: float = TIMEOUT_SECONDS) -> None:
         self._timeout_seconds = timeout_seconds
         self._spark = spark = table.spark.newSession()
-        inherited = {name: table.spark.conf.get(name) for name in _INHERITED_SETTINGS}
+        version = table.require()
+        whole = table.read(ROWS, version)
+        # Thousands of statements on a small table shouldn't each pay for a large shuffle.
+        enough = estimated_bytes(whole) // _BYTES_PER_PARTITION + 1
+        inherited = {
+            "spark.sql.shuffle.partitions": min(shuffle_partitions(whole), enough),
+            _TIME_ZONE: table.spark.conf.get(_TIME_ZONE),
+        }
         for name, value in (inherited | _OWN_SETTINGS).items():
             spark.conf.set(name, value)
         spark.sql("CREATE TEMPORARY FUNCTION truncate(x DOUBLE) RETURNS DOUBLE RETURN x - x % 1")
-        self._rows = WideTable(spark, table.root).read(ROWS, table.require())
+        self._rows = WideTable(spark, table.root).read(ROWS, version)
         self._rows.createTempView(VIEW)
         (self._relation,) = _stored_relations(self._rows)
         self._parser = spark._jsparkSession.sessionState().sqlParser()
