@@ -9,7 +9,10 @@ from wayledger.storage.scratch import materialize
 
 
 def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-    """The first ``count`` rows, led by their ``rank``. Each task forwards only its own best."""
+    """The first ``count`` rows, led by their ``rank``.
+
+    Each task forwards only its own best, and the ranking sees only the ``count`` winners.
+    """
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
@@ -44,9 +47,8 @@ def with_running(
     """
     totals, previous = totals or {}, previous or {}
     # Range bounds differ between evaluations, so they are frozen before being used twice.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*by) if by else F.col("_slice") >= 0)
+    placed = {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumns(placed))
 
     across = Window.partitionBy("_group").orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)

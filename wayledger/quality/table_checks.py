@@ -170,9 +170,8 @@ def rule_breaches(rows: DataFrame) -> DataFrame:
         "paid_has_method": F.expr("approved_paid_amount != 0 AND last_payment_method IS NULL"),
     }
     counts = rows.agg(*[F.count_if(breach).alias(name) for name, breach in breaches.items()])
-    return counts.unpivot([], None, "rule", "breaches").withColumn(
-        "derived", F.col("rule").isin(*derived)
-    )
+    per_rule = counts.unpivot([], None, "rule", "breaches")
+    return per_rule.withColumn("derived", F.col("rule").isin(*derived))
 
 
 def coverage_outliers(rows: DataFrame) -> DataFrame:
