@@ -42,6 +42,7 @@ def test_ingest_accounts_for_everything_and_a_rerun_changes_nothing(odd_lake):
     outputs = [
         odd_lake.bookings.read,
         odd_lake.ledger.read,
+        lambda: odd_lake.responses.read("responses"),
         lambda: odd_lake.records.read("records"),
         lambda: ingest.quarantine(odd_lake),
     ]
@@ -51,6 +52,11 @@ def test_ingest_accounts_for_everything_and_a_rerun_changes_nothing(odd_lake):
         assert_rows(read(), expected)
     assert len(odd_lake.bookings.backups()) == 1
 
+    for store in odd_lake.stores():
+        store.compact()
+    for read, expected in zip(outputs, first):
+        assert_rows(read(), expected)
+
 
 def test_the_merge_is_skipped_without_records(odd_lake):
     assert run(odd_lake, [announcement(1, "refused")]) is None
@@ -71,6 +77,7 @@ def test_responses_are_kept_unchanged_and_once(spark, lake):
         ingest.land_responses(lake, batch)
     assert_rows(lake.responses.read("responses"), tuples(documents))
     assert len(json_lines(lake.responses.root)) == len(OCR_DOCUMENTS)
+    lake.responses.compact()
     tangled = documents.where("run_id = 'tangled'")
     assert_rows(lake.responses.read_run("responses", "tangled"), tuples(tangled))
 

@@ -25,11 +25,13 @@ from tests.support import (
     assert_as_stated,
     assert_rows,
     dicts,
+    frame,
     stated,
     stored_rows,
     write_file,
 )
-from wayledger.plans.merge import added_since
+from wayledger.plans.merge import added_since, merge
+from wayledger.session import run_together
 from wayledger.sources.tables import read_table, stream_table
 from wayledger.storage.store import ROWS, Change, ConcurrentWriteError, NotPublishedError
 from wayledger.streaming import documents, monitors, queries, runner
@@ -169,6 +171,20 @@ def test_a_published_booking_never_changes(odd_lake, inbox):
     )
 
 
+def test_racing_merges_add_each_booking_once(spark, odd_lake, monkeypatch):
+    monkeypatch.setattr(runner, "RETRY_PAUSES_SECONDS", (0, 0, 0))
+
+    def writer(run: str) -> Callable[[], None]:
+        batch = frame(spark, "incoming_records", [record(run, 1, "shared"), record(run, 2, run)])
+        return lambda: runner.with_retries(lambda: merge(odd_lake, batch))
+
+    before = odd_lake.bookings.current()
+    run_together(spark, [writer(run) for run in "abc"])
+    added = added_since(odd_lake, before).select("booking_id")
+    assert_rows(added, [("shared",), ("a",), ("b",), ("c",)])
+    assert odd_lake.bookings.unused_folders() == []
+
+
 def test_merging_needs_the_table(lake, inbox):
     inbox.add("incoming_records", record("a", 1, "N1"))
     with pytest.raises(NotPublishedError):
