@@ -38,11 +38,26 @@ def linked_components(
     spokes = lookup(
         members.distinct(), hubs, "link", spread_by=["node"], how="inner", key_source=members
     )
-    edges = ScratchTable(_collapse(spokes, edges_per_chunk))
+    return _contract(_proper(spokes), edges_per_chunk).toDF(node, "root")
+
+
+def connected_components(pairs: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """``linked_components`` for a stored table of id pairs: columns ``node`` and ``root``."""
+    chunks = pairs.count() // edges_per_chunk + 1
+    edges = pairs.toDF("node", "parent").coalesce(chunks)
+    return _contract(edges, edges_per_chunk).toDF("node", "root")
+
+
+def _contract(links: DataFrame, edges_per_chunk: int) -> DataFrame:
+    edges = ScratchTable(_collapse(links, edges_per_chunk))
     while not _only_stars(edges.rows):
         with edges, ScratchTable(_large_star(edges.rows)) as shortened:
-            edges = ScratchTable(_collapse(_small_star(shortened), edges_per_chunk))
-    return edges.rows.toDF(node, "root")
+            edges = ScratchTable(_collapse(_proper(_small_star(shortened)), edges_per_chunk))
+    return edges.rows
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.select("node", "parent").where("node != parent").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -102,5 +117,4 @@ def _collapse(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         if size:
             yield stars(chunk)
 
-    proper = edges.select("node", "parent").where("node != parent").distinct()
-    return proper.mapInArrow(by_chunk, "node string, parent string")
+    return edges.mapInArrow(by_chunk, edges.schema.toNullable())

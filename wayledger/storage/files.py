@@ -37,16 +37,30 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    create_bytes(spark, folder, name, text.encode())
+
+
+def create_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Make a new file appear whole, or raise ``FileExistsError`` if the name is taken.
 
     Between processes the check is as exclusive as the file system's rename: fully on HDFS, while
@@ -56,7 +70,7 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     _, target = _locate(spark, f"{folder}/{name}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     with _RENAMING:
