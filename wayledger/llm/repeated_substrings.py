@@ -40,7 +40,7 @@ from wayledger.llm.tasks import PACKET_SCHEMA, map_groups, map_texts, packets, s
 from wayledger.operators.joins import lookup
 from wayledger.operators.sizing import fan_out
 
-# ``count`` suffixes from ``start``. A run of none only tells that its anchor has other contexts.
+# ``count`` suffixes from ``start``. A run of none is a notice that its anchor needs sorting.
 _RUN = np.dtype(
     [
         ("anchor", "u8"),
@@ -106,47 +106,64 @@ def remove_repeats(
 def _runs(batch: pa.RecordBatch, length: int, parsing: Parsing) -> Iterator[np.ndarray]:
     """The runs of all suffixes with ``length`` bytes left, slab by slab however long a text is."""
     data, bounds = flat_bytes(batch["text"])
-    reaching = np.maximum(np.diff(bounds) - length + 1, 0)
-    slab_doc = np.repeat(np.arange(len(batch)), slabs := -(-reaching // _SLAB_BYTES))
-    slab_start = ranges(np.zeros(len(batch), np.int64), slabs) * _SLAB_BYTES
-    slab_size = np.minimum(reaching[slab_doc] - slab_start, _SLAB_BYTES)
-    for part in slices(slab_size + length, _SLAB_BYTES):
-        doc, start, size = slab_doc[part], slab_start[part], slab_size[part]
-        edges = bounds_of(size + length - 1)
-        stretch = np.concatenate(
-            [data[first : first + n] for first, n in zip(bounds[doc] + start, np.diff(edges))]
-        )
-        suffixes = ranges(edges[:-1], size)
-        anchors = _anchors(stretch, length, parsing)[suffixes]
-        opens = opens_run(anchors)
-        opens[bounds_of(size)[:-1]] = True
-        firsts = np.flatnonzero(opens)
-        pieces = -(-np.diff(firsts, append=len(opens)) // _LONGEST_RUN)
-        firsts = np.repeat(firsts, pieces) + ranges(np.zeros_like(firsts), pieces) * _LONGEST_RUN
-
-        runs = np.zeros(len(firsts), _RUN)
-        begins, counts = suffixes[firsts], np.diff(firsts, append=len(opens))
-        slab = np.searchsorted(edges, begins, side="right") - 1
-        content, ends = stretch.tobytes(), begins + counts + length - 1
-        runs["context"] = [
-            xxh3_64_intdigest(content[a:b]) for a, b in zip(begins.tolist(), ends.tolist())
-        ]
-        runs["anchor"], runs["count"] = anchors[firsts], counts
-        runs["start"] = start[slab] + begins - edges[slab]
+    slabs = _cut_up(np.maximum(np.diff(bounds) - length + 1, 0), _SLAB_BYTES)
+    for part in slices(slabs[-1] + length, _SLAB_BYTES):
+        doc, offset, suffixes = (column[part] for column in slabs)
+        sizes = suffixes + length - 1
+        stretch = np.concatenate([data[at : at + n] for at, n in zip(bounds[doc] + offset, sizes)])
+        runs, slab, periodic = _parse(stretch, bounds_of(sizes), length, parsing)
+        runs["start"] += offset[slab]
         for name in _DOCUMENT:
             runs[name] = batch[name].to_numpy()[doc[slab]]
-        yield runs
+        yield np.concatenate([runs, _notices(runs["anchor"][periodic])])
 
 
-def _anchors(data: np.ndarray, length: int, parsing: Parsing) -> np.ndarray:
-    """Per suffix, the hash of the next trigger within ``length`` bytes, else the least there."""
-    hashes = rolling_hashes(data[1:], parsing.window)
+def _cut_up(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items into parts of at most ``most``: each part's item, offset there, and size."""
+    parts = -(-sizes // most)
+    item, offset = owners(bounds_of(parts)), ranges(np.zeros_like(parts), parts) * most
+    return item, offset, np.minimum(sizes[item] - offset, most)
+
+
+def _parse(
+    data: np.ndarray, bounds: np.ndarray, length: int, parsing: Parsing
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of some texts, the text of each, and whether its anchor recurs within it.
+
+    Such a periodic run may repeat itself, so it has to be sorted even if no other is like it.
+    """
+    per_text = np.diff(bounds) - length + 1
+    suffixes, hashes = ranges(bounds[:-1], per_text), rolling_hashes(data[1:], parsing.window)
+    places = _anchor_places(hashes, length, parsing)[suffixes]
+    opens = opens_run(hashes.take(places))
+    opens[bounds_of(per_text)[:-1]] = True
+    changes = np.flatnonzero(opens)
+    whole, offset, counts = _cut_up(np.diff(changes, append=len(opens)), _LONGEST_RUN)
+    firsts = changes[whole] + offset
+
+    runs, begins, content = np.zeros(len(firsts), _RUN), suffixes[firsts], data.tobytes()
+    text = np.searchsorted(bounds, begins, side="right") - 1
+    contexts = zip(begins.tolist(), (begins + counts + length - 1).tolist())
+    runs["context"] = [xxh3_64_intdigest(content[begin:end]) for begin, end in contexts]
+    runs["anchor"], runs["count"] = hashes[places[firsts]], counts
+    runs["start"] = begins - bounds[text]
+    return runs, text, places[firsts] != places[firsts + counts - 1]
+
+
+def _anchor_places(hashes: np.ndarray, length: int, parsing: Parsing) -> np.ndarray:
+    """Per suffix, the next trigger within ``length`` bytes, else the window of least hash there."""
     best = (hashes * ~parsing.is_trigger(hashes)) >> 32 << 32 | np.arange(len(hashes), dtype="u8")
     reach, windows = 1, length - parsing.window
     while reach < windows:
         step = min(reach, windows - reach)
         best, reach = np.minimum(best[:-step], best[step:]), reach + step
-    return hashes.take(best.astype(np.uint32))
+    return best.astype(np.uint32)
+
+
+def _notices(anchors: np.ndarray) -> np.ndarray:
+    notices = np.zeros(len(anchors), _RUN)
+    notices["anchor"] = anchors
+    return notices
 
 
 def _settled(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -182,8 +199,7 @@ def _settle(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     to_sort = heads.compress(branching & (heads["count"] > 0))
     repeats["state"], to_sort["state"] = _REPEAT, _TO_SORT
     repeats["anchor"] = repeats["context"] = to_sort["context"] = 0
-    notices = np.zeros((branching & opens).sum(), _RUN)
-    notices["anchor"] = heads["anchor"][branching & opens]
+    notices = _notices(heads["anchor"][branching & opens])
     undecided = [runs.take(np.sort(order[lone])), heads.compress(~branching), notices]
     return np.concatenate([repeats, to_sort]), np.concatenate(undecided)
 
