@@ -79,8 +79,9 @@ def write_store(
     digest = sha256(dictionary).digest()
 
     def compress(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(
-            level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
+            level, shared, write_checksum=True, write_dict_id=False
         )
         tokens, bounds = encoding.encode(batch["text"])
         documents = np.split(tokens.astype(id_type), bounds[1:-1])
