@@ -11,18 +11,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.llm import probminhash
 from wayledger.llm.arrays import bounds_of, list_column, owners, ranges
+from wayledger.llm.boosting import Classifier, fit_classifier
 from wayledger.llm.frames import checkpointed, id_and_text, whole_text
 from wayledger.llm.tasks import map_texts, text_function
 from wayledger.llm.toxicity_features import (
+    FEATURES,
     SEED_INSULTS,
     STRENGTH_TIERS,
     WORD_END,
@@ -44,11 +42,8 @@ _Z = 2.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without examples of both classes there is no ``classifier``, and all get ``base_rate``."""
-
     lexicon: Lexicon
-    classifier: PipelineModel | None
-    base_rate: float
+    classifier: Classifier
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row as the struct ``row``, whatever its columns are named, and its ``score``.
@@ -56,31 +51,26 @@ class ToxicityModel:
         The score is the probability of being toxic, from the whole text and nothing else. A null
         text is scored as an empty one, and repeated rows are each returned.
         """
-        if self.classifier is None:
-            return docs.select(F.struct("*").alias("row"), F.lit(self.base_rate).alias("score"))
-        lexicon = self.lexicon
-        describe = text_function(
-            docs.sparkSession,
-            lambda texts: list_column(features_of(texts, lexicon)),
-            "array<double>",
-        )
-        features = array_to_vector(describe(whole_text())).alias("features")
-        described = fan_out(docs, "doc_id").select(F.struct("*").alias("row"), features)
-        return self.classifier.transform(described).select("row", "score")
+        judge = text_function(docs.sparkSession, self._probabilities, "double")
+        scores = judge(whole_text()).alias("score")
+        return fan_out(docs, "doc_id").select(F.struct("*").alias("row"), scores)
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""
         return self.score(docs).where(F.col("score") < threshold).select("row.*")
 
+    def _probabilities(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self.classifier.probabilities(features_of(texts, self.lexicon)))
+
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, trees: int = 20
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, trees: int = 40
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents whose ``toxic`` label is 0 or 1.
 
     They are picked by a hash of their id. Null labels are ignored, and an id that is labelled both
     ways is toxic. Of near copies only one is used, or their every word would look like an insult.
-    Four folds grow the trees, and the fifth calibrates their output.
+    With examples of one class only, all texts get that class; with none, they score 0.5.
     """
     examples = checkpointed(_in_folds(_without_copies(_sample(docs, labels, max_examples))))
     sizes = np.zeros((2, FOLDS))
@@ -88,24 +78,13 @@ def fit_toxicity(
         sizes[label, fold] = count
     terms, mentions = _count_mentions(examples)
     lexicon = _lexicon(terms, mentions.sum(axis=2), sizes.sum(axis=1))
-    base_rate = float((sizes[1].sum() + 0.5) / (sizes.sum() + 1))
-    if not sizes.any(axis=1).all():
-        return ToxicityModel(lexicon, None, base_rate)
-
     others = ~np.eye(FOLDS, dtype=bool)
     without_fold = [_lexicon(terms, mentions @ rest, sizes @ rest) for rest in others]
-    described = checkpointed(_describe(examples, without_fold))
-    table = described.coalesce(2).withColumn("features", array_to_vector(F.col("features")))
-    growing, calibrating = (
-        (table.where("fold > 0"), table.where("fold = 0")) if sizes.all() else (table, table)
-    )
-    boosting = GBTClassifier(
-        maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.2, seed=0, checkpointInterval=-1
-    ).fit(growing)
-    calibration = IsotonicRegression(
-        featuresCol="probability", featureIndex=1, predictionCol="score"
-    ).fit(boosting.transform(calibrating))
-    return ToxicityModel(lexicon, PipelineModel([boosting, calibration]), base_rate)
+
+    table = _describe(examples, without_fold).toArrow().sort_by("doc_id")
+    rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES))
+    classifier = fit_classifier(rows, table["label"].to_numpy(), table["fold"].to_numpy(), trees)
+    return ToxicityModel(lexicon, classifier)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -118,7 +97,8 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .limit(most)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return checkpointed(id_and_text(labelled, F.col("label")))
+    one_text_each = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return checkpointed(id_and_text(one_text_each, F.col("label")))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -132,8 +112,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     spread = fan_out(sample, "doc_id")
     keyed = map_texts(spread, buckets, "doc_id long, label int, buckets array<long>")
     copies = (
-        keyed.withColumn("bucket", F.explode("buckets"))
-        .select("doc_id", F.min("doc_id").over(Window.partitionBy("label", "bucket")).alias("least"))
+        keyed.select("doc_id", "label", F.explode("buckets").alias("bucket"))
+        .withColumn("least", F.min("doc_id").over(Window.partitionBy("label", "bucket")))
         .where("doc_id > least")
     )
     return sample.join(F.broadcast(copies.select("doc_id").distinct()), "doc_id", "left_anti")
@@ -142,7 +122,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _in_folds(sample: DataFrame) -> DataFrame:
     """Deal each class evenly over the folds. The window sees only the bounded sample's ids."""
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-    folds = sample.select("doc_id", "label").distinct().select("doc_id", (turn % FOLDS).alias("fold"))
+    folds = sample.select("doc_id", (turn % FOLDS).alias("fold"))
     return sample.join(F.broadcast(folds), "doc_id")
 
 
@@ -207,7 +187,7 @@ def _describe(examples: DataFrame, without_fold: list[Lexicon]) -> DataFrame:
         for fold in pc.unique(batch["fold"]).to_pylist():
             part = batch.filter(pc.equal(batch["fold"], fold))
             features = list_column(features_of(part["text"], without_fold[fold]))
-            yield part.select(["label", "fold"]).append_column("features", features)
+            yield part.drop_columns("text").append_column("features", features)
 
-    schema = "label int, fold int, features array<double>"
+    schema = "doc_id long, label int, fold int, features array<double>"
     return map_texts(fan_out(examples, "doc_id"), describe, schema)
