@@ -37,7 +37,8 @@ _SYLLABLES = "ka lo mi ren tu sa vel dor ni qua pé zu fen ol bri ña".split()
 
 def prose(seed: object, words: int) -> str:
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, seed: object, edits: int) -> str:

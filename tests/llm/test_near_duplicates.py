@@ -74,7 +74,8 @@ def test_large_mixed_groups_lose_no_link(spark, tile_shingles):
     texts += [f"{prose('passage', 90)} {prose(n, 40)}" for n in range(50)]
     texts += [prose("edge", words) for words in (84, 104, 130)]
     texts = dict(enumerate(random.Random(1).sample(texts, len(texts))))
-    result = duplicate_classes(frame(spark, texts.items()), Resemblance(tile_shingles=tile_shingles))
+    resemblance = Resemblance(tile_shingles=tile_shingles)
+    result = duplicate_classes(frame(spark, texts.items()), resemblance)
     assert_rows(result.drop("rows"), brute_force(texts).items())
 
 

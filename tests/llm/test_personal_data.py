@@ -82,8 +82,8 @@ def test_disguised_identifiers_are_traced_to_their_source_characters(spark):
     before = "😀 ﬁve​ two [dot] três: "
     texts = [f"{before}{disguise} (end)" for disguise in DISGUISED] + [*DISGUISED, *HARMLESS]
     found = {
-        row["doc_id"]: [(s["kind"], texts[row["doc_id"]][s["start"] : s["end"]]) for s in row["spans"]]
-        for row in dicts(find_personal_data(frame(spark, enumerate(texts))))
+        key: [(span.kind, texts[key][span.start : span.end]) for span in spans]
+        for key, spans in find_personal_data(frame(spark, enumerate(texts))).collect()
     }
     expected = [[(kind, disguise)] for disguise, kind in DISGUISED.items()] * 2
     assert found == dict(enumerate(expected + [[]] * len(HARMLESS)))

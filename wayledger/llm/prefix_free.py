@@ -1,8 +1,9 @@
-"""Suffix order by prefix-free parsing (Boucher et al., "Prefix-free parsing for building big BWTs").
+"""Suffix order by prefix-free parsing.
 
-A window whose rolling hash is small is a *trigger*. A *phrase* runs from one trigger through the
-next, so consecutive phrases overlap by a window. The distinct phrases are the *dictionary*, and the
-texts as sequences of phrases are the *parse*. On repetitive text both are far shorter than the text.
+After Boucher et al., "Prefix-free parsing for building big BWTs" (2019). A window whose rolling
+hash is small is a *trigger*. A *phrase* runs from one trigger through the next, so consecutive
+phrases overlap by a window. The distinct phrases are the *dictionary*, and the texts as sequences
+of phrases are the *parse*. On repetitive text both are far shorter than the text.
 """
 
 from dataclasses import dataclass

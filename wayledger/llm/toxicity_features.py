@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wayledger.llm.arrays import binary_column, bounds_of, flat_bytes, owners, sums
+from wayledger.llm.arrays import binary_column, flat_bytes, owners, sums
 from wayledger.llm.words import split_words
 
 # Common English insults. They start out in the lexicon, and labels can overrule them.
