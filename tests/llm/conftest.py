@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, write_corpus
 from tests.support import AS_IF_LARGE
-from wayledger.llm import recipe
+from wayledger.llm import frames, recipe
 from wayledger.llm.tokenizing import Encoding
 from wayledger.session import settings
 
@@ -30,9 +30,11 @@ def generated_corpus(data_root) -> str:
 
 
 @pytest.fixture(params=["generated_corpus", "odd_corpus", "empty_corpus"])
-def any_corpus(request, spark) -> Iterator[str]:
+def any_corpus(request, spark, monkeypatch) -> Iterator[str]:
     """Each corpus in turn; the odd one takes the paths of a large one."""
-    with settings(spark, AS_IF_LARGE if request.param == "odd_corpus" else {}):
+    if as_if_large := request.param == "odd_corpus":
+        monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    with settings(spark, AS_IF_LARGE if as_if_large else {}):
         yield request.getfixturevalue(request.param)
 
 

@@ -1,13 +1,17 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.operators.joins import lookup
 from wayledger.operators.sizing import fan_out
 from wayledger.session import settings
-from wayledger.storage.scratch import materialize
+from wayledger.storage.scratch import ScratchTable, materialize
 
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _CHECKPOINT_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -35,6 +39,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``checkpointed`` for bulky tables that are needed only until the block ends."""
+
+    def store(rows: DataFrame) -> DataFrame:
+        with settings(rows.sparkSession, _CHECKPOINT_SETTINGS):
+            return tables.enter_context(ScratchTable(rows))
+
+    with ExitStack() as tables:
+        yield store
+
+
 def numbered(rows: DataFrame, *derived: Column) -> DataFrame:
     """Freeze each row as the struct ``row`` under a unique ``row_id``, next to ``derived``.
 
@@ -45,8 +61,18 @@ def numbered(rows: DataFrame, *derived: Column) -> DataFrame:
     return checkpointed(rows.select(row_id, F.struct("*").alias("row"), *derived))
 
 
+def join_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows about documents to a stored table of a few fixed-width columns, unique by key.
+
+    Up to a counted bound that table is broadcast; beyond it, hot keys are dealt out by ``doc_id``.
+    """
+    if ids.count() <= MAX_BROADCAST_ROWS:
+        return docs.join(F.broadcast(ids), key, how)
+    return lookup(docs, ids, key, spread_by=["doc_id"], how=how)
+
+
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Semi or anti join on ``doc_id``. Up to a counted bound, no text is shuffled for it."""
     ids = ids.select("doc_id").toDF("listed_id")
-    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
     return docs.join(side, docs["doc_id"] == side["listed_id"], how)

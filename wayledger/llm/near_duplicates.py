@@ -16,15 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.llm import probminhash
 from wayledger.llm.arrays import list_column, owners
-from wayledger.llm.frames import checkpointed, filter_by_ids, id_and_text
+from wayledger.llm.frames import checkpointed, filter_by_ids, id_and_text, join_ids, working_tables
 from wayledger.llm.tasks import map_groups, map_texts
 from wayledger.operators.components import connected_components
-from wayledger.operators.joins import lookup
 
 _SIGNED_TOGETHER = 512
 _DOCUMENTS_PER_TILE = 400
@@ -54,33 +53,26 @@ def duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblance())
     texts resembles. Rows without an id take no part. Other columns are ignored.
     """
     texts = id_and_text(docs.where(F.isnotnull("doc_id")))
-    signed = checkpointed(_sign(texts, resemblance))
-    originals = checkpointed(_leaders(signed, "digest"))
-    copies = checkpointed(
-        lookup(signed.select("doc_id", "digest"), originals, "digest", spread_by=["doc_id"]).where(
-            "doc_id > leader"
-        )
-    )
-    keyed = signed.join(copies, ["doc_id", "digest"], "left_anti").select(
-        "doc_id", "load", F.explode("buckets").alias("bucket")
-    )
-    buckets = checkpointed(_leaders(keyed, "bucket"))
-    in_buckets = lookup(keyed, buckets, "bucket", spread_by=["doc_id"], how="inner")
-    members = checkpointed(in_buckets.select("leader", "doc_id", "load").distinct())
-
-    candidates = checkpointed(filter_by_ids(texts, members))
-    tiled = _with_tiles(members, resemblance)
-    within = _verify(_tiles_with_leader(tiled), candidates, resemblance)
-    roots = connected_components(checkpointed(within.union(copies.select("doc_id", "leader"))))
-
-    if not (large := tiled.where("tiles > 1").select(members.columns)).isEmpty():
-        across = _verify(
-            _tile_pairs(large, roots, candidates, resemblance), candidates, resemblance
-        )
-        roots = connected_components(checkpointed(across.union(roots)))
+    with working_tables() as stored:
+        signed = stored(_sign(texts, resemblance))
+        marked = stored(join_ids(signed, stored(_leaders(signed, "digest")), "digest"))
+        is_copy = F.expr("doc_id > leader").eqNullSafe(True)
+        keyed = marked.where(~is_copy).selectExpr("doc_id", "load", "explode(buckets) AS bucket")
+        in_buckets = join_ids(keyed, stored(_leaders(keyed, "bucket")), "bucket", "inner")
+        members = stored(in_buckets.select("leader", "doc_id", "load").distinct())
+
+        candidates, tiled = stored(filter_by_ids(texts, members)), _with_tiles(members, resemblance)
+        within = _verify(_tiles_with_leader(tiled), candidates, resemblance)
+        copies = marked.where(is_copy).select("doc_id", "leader")
+        roots = connected_components(stored(within.union(copies)))
+
+        if not (large := tiled.where("tiles > 1").drop("tiles")).isEmpty():
+            pairs = _tile_pairs(large, roots, candidates, resemblance)
+            across = _verify(pairs, candidates, resemblance)
+            roots = connected_components(stored(across.union(roots)))
 
-    documents = signed.groupBy("doc_id").agg(F.count("*").alias("rows"))
-    return _with_class(documents, roots).select("doc_id", "class_id", "rows")
+        documents = signed.groupBy("doc_id").agg(F.count("*").alias("rows"))
+        return checkpointed(_with_class(documents, roots).select("doc_id", "class_id", "rows"))
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -89,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     Rows without an id all stay.
     """
     classes = duplicate_classes(docs, resemblance)
-    surplus = checkpointed(classes.where("doc_id != class_id OR rows > 1"))
+    surplus = classes.where("doc_id != class_id OR rows > 1")
     kept = filter_by_ids(docs, surplus, "left_anti")
     if (repeated := surplus.where("doc_id = class_id")).isEmpty():
         return kept
@@ -131,7 +123,7 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _with_tiles(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     tiles = F.ceil(F.sum("load") / resemblance.tile_shingles).cast("int").alias("tiles")
     several = checkpointed(members.groupBy("leader").agg(tiles).where("tiles > 1"))
-    return lookup(members, several, "leader", spread_by=["doc_id"]).fillna({"tiles": 1})
+    return join_ids(members, several, "leader").fillna({"tiles": 1})
 
 
 def _tiles_with_leader(tiled: DataFrame) -> DataFrame:
@@ -166,7 +158,7 @@ def _tile_pairs(
         )
         .where("stray_tiles > 0")
     )
-    placed = lookup(labelled, checkpointed(layouts), "leader", spread_by=["doc_id"], how="inner")
+    placed = join_ids(labelled, checkpointed(layouts), "leader", "inner")
     return placed.selectExpr(
         "*",
         "if(class_id = main, stray_tiles + pmod(hash(doc_id), main_tiles),"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wayledger.llm import probminhash
 from wayledger.llm.arrays import bounds_of, list_column, owners, ranges
 from wayledger.llm.boosting import Classifier, fit_classifier
-from wayledger.llm.frames import checkpointed, id_and_text, whole_text
+from wayledger.llm.frames import whole_text, working_tables
 from wayledger.llm.tasks import map_texts, text_function
 from wayledger.llm.toxicity_features import (
     FEATURES,
@@ -72,7 +72,12 @@ def fit_toxicity(
     ways is toxic. Of near copies only one is used, or their every word would look like an insult.
     With examples of one class only, all texts get that class; with none, they score 0.5.
     """
-    examples = checkpointed(_in_folds(_without_copies(_sample(docs, labels, max_examples))))
+    with working_tables() as stored:
+        sample = stored(_sample(docs, labels, max_examples))
+        return _fit(stored(_in_folds(_without_copies(sample))), trees)
+
+
+def _fit(examples: DataFrame, trees: int) -> ToxicityModel:
     sizes = np.zeros((2, FOLDS))
     for label, fold, count in examples.groupBy("label", "fold").count().collect():
         sizes[label, fold] = count
@@ -98,7 +103,7 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_text_each = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return checkpointed(id_and_text(one_text_each, F.col("label")))
+    return one_text_each.select(F.col("doc_id").cast("long"), whole_text(), "label")
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
