@@ -2,14 +2,20 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan
+from wayledger.operators.joins import matching
+from wayledger.session import settings
+from wayledger.storage import files
 from wayledger.storage.run_store import RUNS, RunStore
 from wayledger.storage.scratch import ScratchTable, scratch_root
-from wayledger.storage.store import ROWS, ConcurrentWriteError, NotPublishedError, Store
+from wayledger.storage.store import ROWS, ConcurrentWriteError, NotPublishedError, Store, Version
+
+JSON_LINES = {"lines": {"run_id": "string", "n": "int"}}
 
 
 @pytest.fixture
@@ -19,8 +25,7 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def runs(spark, tmp_path) -> RunStore:
-    schemas = {"lines": {"run_id": "string", "n": "int"}}
-    return RunStore(spark, str(tmp_path / "runs"), schemas, shard_bytes=1)
+    return RunStore(spark, str(tmp_path / "runs"), JSON_LINES, runs_per_shard=0)
 
 
 def ids(rows) -> list[int]:
@@ -106,6 +111,28 @@ def test_one_run_is_found_by_its_folders(runs):
     assert_rows(runs.read_run("lines", "b"), [("b", 2)])
 
 
+def test_a_small_batch_of_unknown_size_gets_one_shard(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path), JSON_LINES)
+    put(store, **{f"run{number}": [number] for number in range(40)})
+    assert len(list(tmp_path.glob("lines/*/shard=*"))) == 1
+
+
+def test_the_newest_of_many_versions_is_found_with_few_probes(spark, store, monkeypatch):
+    for number in range(1, 301):
+        store.commit(Version(number))
+    probe = Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probe)
+    monkeypatch.setattr(files, "names", Mock(side_effect=AssertionError))
+    assert Store(spark, store.root).current().number == 300 and probe.call_count < 30
+
+
+def test_a_few_keys_are_pushed_into_the_scan_of_a_large_table(spark, store):
+    table = store.publish(spark.range(5_000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        found = matching(table, spark.range(4_998, 5_003), "id")
+        assert "PushedFilters: [In(id" in final_plan(found) and ids(found) == [4_998, 4_999]
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_and_clean_up(spark):
     with ScratchTable(spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent

@@ -24,6 +24,12 @@ def merge_incoming_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return added_since(lake, before)
 
 
+def publish_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What any engine finds at the table's path after a load, a stop, a reload and a merge."""
+    tables = Tables(spark, data_dir)
+    return drills.reload_drill(Lake.scratch(spark), tables, tables["incoming_records"])
+
+
 def merge_restart_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers see after an empty, a stopped, a restarted and a replayed merge."""
     lake = bootstrapped_scratch_lake(spark, data_dir)

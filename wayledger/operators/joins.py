@@ -15,6 +15,7 @@ HOT_KEY_SHARE = 0.002
 _MIN_SALTS = 256
 
 _MAX_LISTED_FILES = 5_000
+_MAX_LISTED_KEYS = 2_000
 
 
 def lookup(
@@ -55,11 +56,17 @@ def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a table, unique by key, whose key occurs in the batch.
 
-    The keys of a small batch are broadcast, so that the table is scanned but never shuffled.
+    The keys of a small batch are broadcast, so that the table is scanned but never shuffled. A
+    few keys are handed to the scan of a large table itself, which then skips what can't hold them.
     """
     keys = batch.select(key)
-    side = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return table.join(side, key, "left_semi")
+    if not fits_broadcast(keys):
+        return table.join(keys.distinct(), key, "left_semi")
+    if not fits_one_split(table):
+        listed = [value for (value,) in keys.distinct().take(_MAX_LISTED_KEYS + 1)]
+        if len(listed) <= _MAX_LISTED_KEYS:
+            return table.where(F.col(key).isin([value for value in listed if value is not None]))
+    return table.join(F.broadcast(keys), key, "left_semi")
 
 
 def fetch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

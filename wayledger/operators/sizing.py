@@ -32,3 +32,9 @@ def fan_out(rows: DataFrame, key: str) -> DataFrame:
         return rows
     # By the bare key, Spark would take this for a repeat of an earlier shuffle and merge it away.
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
+
+
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Sorted into disjoint ranges, so that a lookup of a few keys skips most files and pages."""
+    ranged = rows.coalesce(1) if fits_one_split(rows) else rows.repartitionByRange(key)
+    return ranged.sortWithinPartitions(key)

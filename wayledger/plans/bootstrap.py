@@ -2,14 +2,17 @@
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from wayledger.bookings.wide import wide_rows
+from wayledger.session import run_together
 from wayledger.sources.csv_folders import malformed_records, read_csv_folders
 from wayledger.sources.tables import Sources, Tables
 from wayledger.storage.lake import Lake
 from wayledger.storage.store import ROWS, Version
+from wayledger.storage.wide_table import ORIGINS
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +23,7 @@ class BootstrapReport:
     without_customer: int
 
 
-def load_csv_sources(lake: Lake, multiline: bool = True) -> Sources:
+def load_csv_sources(lake: Lake, multiline: bool | None = None) -> Sources:
     """Parse the lake's raw CSV folders once into Parquet, and log each malformed record.
 
     The loaded sources and the ``malformed`` log are datasets of ``lake.loaded_sources``.
@@ -40,10 +43,18 @@ def bootstrap(lake: Lake, sources: Sources | None = None) -> BootstrapReport:
     with lake.bookings.change("bootstrap") as change:
         change.start_from(Version())
         change.append({ROWS: rows})
-        counts = change.read().selectExpr("count(*)", "count_if(customer_id IS NULL)").first()
-        report = BootstrapReport(*counts)
-        change.publish(rows=report.rows, baseline=asdict(report))
-    log.info("Published %s: %s", lake.bookings.root, report)
+        written = change.read()
+        origins = written.selectExpr("booking_id", "string(NULL) AS run_id", "int(NULL) AS line_no")
+        counted = written.selectExpr("count(*)", "count_if(customer_id IS NULL)")
+        steps = [counted.first, partial(change.append, {ORIGINS: origins})]
+        report = BootstrapReport(*run_together(lake.spark, steps)[0])
+        change.publish(
+            rows=report.rows,
+            baseline=asdict(report),
+            unbroken_since=change.base.number + 1,
+            earlier_spans=[],
+        )
+    log.info("Published %s: %s", lake.bookings.location, report)
     return report
 
 

@@ -1,18 +1,47 @@
 """Rehearsals of failure and recovery, to be run on a lake that can be thrown away."""
 
+from collections.abc import Callable
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.functions.money import money_sum
 from wayledger.operators.joins import union_all
-from wayledger.plans.merge import merge, write_new_rows
+from wayledger.plans.bootstrap import bootstrap
+from wayledger.plans.merge import merge
+from wayledger.sources.tables import Sources
 from wayledger.storage.lake import Lake
-from wayledger.storage.store import ROWS
+from wayledger.storage.scratch import materialize
+from wayledger.storage.store import ROWS, Version
+from wayledger.storage.wide_table import WideTable, read_location
+
+
+class _Stopped(BaseException):
+    """Ends a job as an interrupt would: no ``except Exception`` on the way can hold it."""
+
+
+class _StoppingTable(WideTable):
+    def commit(self, version: Version) -> None:
+        raise _Stopped
+
+
+def stop_before_publishing[T](job: Callable[[Lake, T], object], lake: Lake, given: T) -> None:
+    """Run the real job, and interrupt it when it has written its data and is about to publish."""
+    doomed = Lake(lake.spark, lake.root)
+    doomed.bookings = _StoppingTable(lake.spark, lake.bookings.location)
+    with suppress(_Stopped):
+        job(doomed, given)
 
 
-def _merge_and_die(lake: Lake, records: DataFrame) -> None:
-    """Leave what a killed merge leaves: data written, nothing published, nothing cleaned up."""
-    write_new_rows(lake.bookings.change("merge"), records)
+def reload_drill(lake: Lake, sources: Sources, records: DataFrame) -> DataFrame:
+    """Load, stop a reload, run it again and merge. Returns what the table's path alone gives."""
+    bootstrap(lake, sources)
+    stop_before_publishing(bootstrap, lake, sources)
+    bootstrap(lake, sources)
+    merge(lake, records)
+    return read_location(lake.spark, lake.bookings.location)
 
 
 def restart_drill(lake: Lake, records: DataFrame) -> DataFrame:
@@ -23,7 +52,7 @@ def restart_drill(lake: Lake, records: DataFrame) -> DataFrame:
     table = lake.bookings
     attempts = [
         (merge, records.where(F.lit(False))),
-        (_merge_and_die, records),
+        (partial(stop_before_publishing, merge), records),
         (merge, records),
         (merge, records),
     ]
@@ -62,7 +91,7 @@ def restore_drill(lake: Lake, records: DataFrame) -> DataFrame:
 
     before = totals("before")
     report = merge(lake, records)
-    merged = totals("merged")
+    merged = materialize(totals("merged"))
     if report.added:
         lake.bookings.restore()
     return union_all([before, merged, totals("restored")])

@@ -1,10 +1,12 @@
 """Insert-only merge of document records into the published wide table.
 
-Existing bookings always win, so a merge can be repeated at will. It reads only the table's key
-column and writes only the new rows.
+Existing bookings always win, so a merge can be repeated at will. It looks its ids up in the
+table's key index, once, and writes only the new rows.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,13 +15,17 @@ from pyspark.sql import functions as F
 from wayledger.bookings.records import first_records
 from wayledger.bookings.wide import record_rows
 from wayledger.operators.joins import absent_from, held_keys
+from wayledger.operators.sizing import fits_one_split
 from wayledger.sources.json_records import read_json_records
 from wayledger.storage.lake import Lake
-from wayledger.storage.store import ROWS, Change, Version
+from wayledger.storage.scratch import ScratchTable
+from wayledger.storage.store import ROWS, Version
 from wayledger.storage.wide_table import ORIGINS
 
 log = logging.getLogger(__name__)
 
+_IS_NEW = "booking_id IS NOT NULL AND known IS NULL"
+
 
 class MergeError(RuntimeError):
     """A merge's result failed a check."""
@@ -36,50 +42,78 @@ class MergeReport:
     added: int
 
 
+@dataclass(frozen=True)
+class Merged:
+    """The table's ``version`` after a merge, and the batch's ids that are ``present`` in it."""
+
+    report: MergeReport
+    version: Version
+    present: DataFrame
+
+
 def merge_folder(lake: Lake, incoming_dir: str) -> MergeReport:
     """Merge the JSON Lines records found under a folder."""
     lake.bookings.require()
     return merge(lake, read_json_records(lake.spark, incoming_dir))
 
 
+def merge_landed(lake: Lake, run_id: str | None = None) -> MergeReport:
+    """Merge one run, or all runs, from the files that normalization last landed for it.
+
+    Of several records of an id, the first by ``run_id`` and ``line_no`` counts, so merging the runs
+    one by one in that order gives the same table.
+    """
+    lake.bookings.require()
+    landed = lake.records
+    records = landed.read("records") if run_id is None else landed.read_run("records", run_id)
+    return merge(lake, records.withColumn("landed_at", F.lit(None).cast("timestamp")))
+
+
 def merge(lake: Lake, records: DataFrame) -> MergeReport:
     """Add the earliest record of each unknown booking id, all or nothing.
 
     The previous version is kept as a backup. With nothing to add, nothing at all is written.
     """
+    with merged(lake, records) as outcome:
+        return outcome.report
+
+
+@contextmanager
+def merged(lake: Lake, records: DataFrame) -> Iterator[Merged]:
+    """``merge``, for a caller that goes on to work with the ids that are in the table."""
     table = lake.bookings
     table.require()
     with table.change("merge") as change:
-        report = write_new_rows(change, records)
-        if report.added:
-            before, after = change.base.notes["rows"], change.read().count()
-            if after != before + report.added:
-                raise MergeError(f"{before} rows and {report.added} added came to {after}.")
-            change.publish(rows=after, backup=table.back_up(change.base), merge=asdict(report))
-    log.info("Merged into %s: %s", table.root, report)
-    return report
-
-
-def write_new_rows(change: Change, records: DataFrame) -> MergeReport:
-    """The first half of a merge: count the batch and write its new rows, without publishing."""
-    known = held_keys(change.read(), records, "booking_id").withColumn("known", F.lit(True))
-    classified = first_records(records).join(known, "booking_id", "left").persist()
-    try:
-        is_new = "booking_id IS NOT NULL AND known IS NULL"
-        counts = classified.selectExpr(
-            "coalesce(sum(copies), 0) AS received",
-            "coalesce(sum(copies) FILTER (WHERE booking_id IS NULL), 0) AS without_id",
-            "coalesce(sum(copies - 1) FILTER (WHERE booking_id IS NOT NULL), 0) AS repeated",
-            "count(known) AS already_present",
-            f"count_if({is_new}) AS added",
-        ).first()
-        if counts.added:
-            new = classified.where(is_new).hint("rebalance")
-            origins = new.select("booking_id", "run_id", "line_no")
-            change.append({ROWS: record_rows(new), ORIGINS: origins})
-    finally:
-        classified.unpersist()
-    return MergeReport(**counts.asDict())
+        held = held_keys(change.read(ORIGINS), records, "booking_id")
+        marked = held.withColumn("known", F.lit(True))
+        with ScratchTable(first_records(records).join(marked, "booking_id", "left")) as classified:
+            report, version = _count(classified), change.base
+            present = classified.where("known").select("booking_id")
+            if report.added:
+                new = classified.where(_IS_NEW)
+                new = new.coalesce(1) if fits_one_split(new) else new
+                origins = new.select("booking_id", "run_id", "line_no")
+                change.append({ROWS: record_rows(new), ORIGINS: origins})
+                # Published files never change, so only the new ones need counting.
+                before, written = version.notes["rows"], change.written().count()
+                if written != report.added:
+                    raise MergeError(f"Of {report.added} new rows, {written} were written.")
+                backup = table.back_up(version)
+                version = change.publish(rows=before + written, backup=backup, merge=asdict(report))
+                present = present.union(table.read(ROWS, version.newest()).select("booking_id"))
+            log.info("Merged into %s: %s", table.location, report)
+            yield Merged(report, version, present)
+
+
+def _count(classified: DataFrame) -> MergeReport:
+    counts = classified.selectExpr(
+        "coalesce(sum(copies), 0) AS received",
+        "coalesce(sum(copies) FILTER (WHERE booking_id IS NULL), 0) AS without_id",
+        "coalesce(sum(copies - 1) FILTER (WHERE booking_id IS NOT NULL), 0) AS repeated",
+        "count(known) AS already_present",
+        f"count_if({_IS_NEW}) AS added",
+    )
+    return MergeReport(**counts.first().asDict())
 
 
 def added_since(lake: Lake, before: Version, with_origin: bool = False) -> DataFrame:
@@ -98,8 +132,4 @@ def added_since(lake: Lake, before: Version, with_origin: bool = False) -> DataF
         return absent_from(table.read(dataset, now), table.read(ROWS, before), "booking_id")
 
     rows = newer(ROWS)
-    if not with_origin:
-        return rows
-    if ORIGINS not in now.batches:
-        return rows.selectExpr("*", "string(NULL) AS run_id", "int(NULL) AS line_no")
-    return rows.join(newer(ORIGINS), "booking_id", "left")
+    return rows.join(newer(ORIGINS), "booking_id", "left") if with_origin else rows

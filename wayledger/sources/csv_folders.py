@@ -4,31 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import union_all
-from wayledger.sources.schemas import OPERATIONAL_SOURCES, ddl
+from wayledger.operators.sizing import fits_one_split
+from wayledger.sources.schemas import OPERATIONAL_SOURCES, Schema, ddl
 from wayledger.sources.tables import Sources
 
 RAW_TEXT = "raw_text"
 
 
-def read_csv_folders(spark: SparkSession, raw_dir: str, multiline: bool = True) -> Sources:
+def read_csv_folders(spark: SparkSession, raw_dir: str, multiline: bool | None = None) -> Sources:
     """Read ``raw_dir/<source>/`` for the five sources, losing no record.
 
     A field that doesn't fit its type is null, and its record's text is kept in the extra column
-    ``raw_text``. Quoted line breaks make a file unsplittable; for exports without them, pass
-    ``multiline=False`` and large files are read by many tasks.
+    ``raw_text``. Large files are read by many tasks unless they hold quoted line breaks, which a
+    scan finds out first. Pass ``multiline`` to spare that scan.
     """
-    return {
-        name: spark.read.csv(
-            f"{raw_dir}/{name}",
+
+    def read(folder: str, schema: Schema) -> DataFrame:
+        return spark.read.csv(
+            folder,
             schema=ddl({**schema, RAW_TEXT: "string"}),
             header=True,
             escape='"',
-            multiLine=multiline,
+            multiLine=not _is_worth_splitting(spark, folder) if multiline is None else multiline,
             mode="PERMISSIVE",
             columnNameOfCorruptRecord=RAW_TEXT,
         )
-        for name, schema in OPERATIONAL_SOURCES.items()
-    }
+
+    return {name: read(f"{raw_dir}/{name}", schema) for name, schema in OPERATIONAL_SOURCES.items()}
+
+
+def _is_worth_splitting(spark: SparkSession, folder: str) -> bool:
+    """Whether the files are larger than a split, and every line closes the quotes that it opens."""
+    lines = spark.read.text(folder)
+    unquoted = F.regexp_replace("value", r'(?<![^,])"(?:[^"]++|"")*+"', "")
+    return not fits_one_split(lines) and lines.where(unquoted.rlike('(?<![^,])"')).isEmpty()
 
 
 def malformed_records(loaded: Sources) -> DataFrame:

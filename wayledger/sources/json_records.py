@@ -1,25 +1,64 @@
 """Booking records handed over as JSON Lines."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.operators.ordering import with_running
 from wayledger.sources.schemas import INCOMING_RECORDS, ddl
+from wayledger.storage import files
+from wayledger.storage.run_store import RunStore
+from wayledger.storage.scratch import materialize
+from wayledger.storage.store import VERSIONS
 
 
 def read_json_records(spark: SparkSession, incoming_dir: str) -> DataFrame:
-    """Read every record under a folder. Files named ``_*`` or ``.*`` are not data.
+    """Read the records under a folder. Files named ``_*`` or ``.*`` are not data.
+
+    A folder into which this library lands runs is read as published: without records that a replay
+    has replaced, and without those of an unfinished landing.
 
-    Lines need only the 14 record fields. Without ``run_id`` and ``landed_at``, the name of the
-    file's folder and the file's modification time stand in. A line that doesn't fit the schema
-    fails the read, since merging the rest would silently lose a booking.
+    In any other folder, lines need only the 14 record fields. The name of a file's folder stands in
+    for ``run_id``, its modification time for ``landed_at``, and the order of files and lines for
+    ``line_no``. A line that doesn't fit the schema fails the read, since merging the rest would
+    silently lose a booking.
     """
+    root, inner = re.fullmatch(r"(.*?)(?:/records(/batch=.*)?)?/*", incoming_dir).groups()
+    if not _is_landing_area(spark, root):
+        return _plain_files(spark, incoming_dir)
+    if inner:
+        raise ValueError(f"{incoming_dir} may hold replaced or unfinished records. Name {root}.")
+    return RunStore(spark, root, {"records": INCOMING_RECORDS}).read("records")
+
+
+def _is_landing_area(spark: SparkSession, root: str) -> bool:
+    return files.exists(spark, f"{root}/{VERSIONS}") or any(
+        name.startswith("batch=") for name in files.names(spark, f"{root}/records")
+    )
+
+
+def _plain_files(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.json(
-        incoming_dir, schema=ddl(INCOMING_RECORDS), mode="FAILFAST", recursiveFileLookup=True
+        folder, schema=ddl(INCOMING_RECORDS), mode="FAILFAST", recursiveFileLookup=True
+    )
+    path = F.col("_metadata.file_path")
+    is_landed = path.rlike(r"/records/batch=[0-9]+-[0-9a-f]{32}/")
+    refusal = F.raise_error(F.concat(path, F.lit(" lies in a landing area. Name that folder.")))
+    located = materialize(
+        records.withColumns(
+            {
+                "run_id": F.coalesce("run_id", F.regexp_extract(path, r"([^/]+)/[^/]+\z", 1)),
+                "landed_at": F.coalesce("landed_at", "_metadata.file_modification_time"),
+                "file": F.when(is_landed, refusal).otherwise(path),
+                "split": F.col("_metadata.file_block_start"),
+                "place": F.monotonically_increasing_id(),
+            }
+        )
     )
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
-    return records.withColumns(
-        {
-            "run_id": F.coalesce("run_id", folder),
-            "landed_at": F.coalesce("landed_at", "_metadata.file_modification_time"),
-        }
+    unnumbered = located.where("line_no IS NULL").drop("line_no").withColumn("one", F.lit(1))
+    counted = with_running(
+        unnumbered, ["run_id"], ["file", "split", "place"], sums={"line_no": "one"}
     )
+    columns = [F.col(name).cast(kind) for name, kind in INCOMING_RECORDS.items()]
+    return located.where("line_no IS NOT NULL").select(columns).union(counted.select(columns))

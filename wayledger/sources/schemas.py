@@ -72,6 +72,17 @@ INCOMING_RECORDS: Schema = {
     **RECORD_FIELDS,
 }
 
+# Records read from sheets also name their row, counting the blank and rejected ones.
+SHEET_RECORDS: Schema = {**INCOMING_RECORDS, "row_no": "int"}
+
+LOGGED_STATEMENTS: Schema = {
+    "query_id": "bigint",
+    "ts": "timestamp",
+    "sql_text": "string",
+    "result_types": "array<string>",
+    "result_cells": "array<array<string>>",
+}
+
 OCR_DOCUMENTS: Schema = {
     "run_id": "string",
     "document_key": "string",
@@ -93,13 +104,8 @@ TABLES: dict[str, Schema] = {
         "body": "array<array<string>>",
     },
     "incoming_records": INCOMING_RECORDS,
-    "query_log": {
-        "query_id": "bigint",
-        "ts": "timestamp",
-        "sql_text": "string",
-        "result_types": "array<string>",
-        "result_cells": "array<array<string>>",
-    },
+    "query_log": LOGGED_STATEMENTS,
+    "saved_replies": LOGGED_STATEMENTS,
     "log_lines": {
         "log_id": "bigint",
         "ts": "timestamp",

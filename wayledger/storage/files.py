@@ -1,6 +1,5 @@
 """Small-file operations on any file system that Spark is configured for."""
 
-from collections.abc import Sequence
 from threading import Lock
 from uuid import uuid4
 
@@ -15,21 +14,25 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _listing(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
-    """The entries that aren't hidden. Hadoop returns the matches of a glob sorted by name."""
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The folder's entries that aren't hidden, in order. A missing folder has none."""
     system, pattern = _locate(spark, f"{folder}/[^.]*")
-    return system.globStatus(pattern)
+    return [entry.getPath().getName() for entry in system.globStatus(pattern)]
 
 
-def names(spark: SparkSession, folder: str) -> list[str]:
-    """The folder's entries in order. A missing folder has none."""
-    return [entry.getPath().getName() for entry in _listing(spark, folder)]
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The last of ``names``, without fetching the others from the JVM."""
-    entries = _listing(spark, folder)
-    return entries[-1].getPath().getName() if len(entries) else None
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder. It is no error if another process has just done the same."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    with _RENAMING:
+        system.mkdirs(target.getParent())
+        if not (system.exists(target) or system.rename(source, target) or system.exists(target)):
+            raise OSError(f"Could not move {path} to {new_path}.")
 
 
 def size(spark: SparkSession, folder: str) -> int:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from wayledger.sources.schemas import INCOMING_RECORDS, OCR_DOCUMENTS
+from wayledger.sources.schemas import INCOMING_RECORDS, OCR_DOCUMENTS, SHEET_RECORDS
 from wayledger.storage.run_store import RunStore
 from wayledger.storage.scratch import scratch_folder
-from wayledger.storage.store import Store
+from wayledger.storage.store import ROWS, Store
 from wayledger.storage.wide_table import WideTable
 
 _JSON_RESPONSES = {"responses": OCR_DOCUMENTS}
-_JSON_RECORDS = {"records": INCOMING_RECORDS}
+_BY_DELIVERY = {ROWS: "delivery_id"}
 
 
 class Lake:
@@ -23,14 +23,14 @@ class Lake:
         self.raw_dir = f"{root}/raw"
         self.loaded_sources = Store(spark, f"{root}/loaded")
         self.bookings = WideTable(spark, f"{root}/curated/booking_analytics")
-        self.document_queue = Store(spark, f"{root}/documents/queue")
+        self.document_queue = Store(spark, f"{root}/documents/queue", {ROWS: "run_id"})
         self.responses = RunStore(spark, f"{root}/documents/ocr", _JSON_RESPONSES, "gzip")
         self.sheets = RunStore(spark, f"{root}/documents/extracted")
-        self.records = RunStore(spark, f"{root}/documents/normalized", _JSON_RECORDS)
-        self.incoming = RunStore(spark, f"{root}/documents/incoming", _JSON_RECORDS)
+        self.records = RunStore(spark, f"{root}/documents/normalized", {"records": SHEET_RECORDS})
+        self.incoming = RunStore(spark, f"{root}/documents/incoming", {"records": INCOMING_RECORDS})
         self.ledger = RunStore(spark, f"{root}/documents/ledger")
-        self.quarantined_events = Store(spark, f"{root}/quarantine/events")
-        self.untagged_events = Store(spark, f"{root}/quarantine/untagged_events")
+        self.quarantined_events = Store(spark, f"{root}/quarantine/events", _BY_DELIVERY)
+        self.untagged_events = Store(spark, f"{root}/quarantine/untagged_events", _BY_DELIVERY)
         self.audited_sql = Store(spark, f"{root}/audit/statements")
         self.sql_watch = Store(spark, f"{root}/audit/watch")
         self.metric_windows = Store(spark, f"{root}/telemetry/metric_windows")

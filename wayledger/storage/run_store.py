@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import matching
-from wayledger.operators.sizing import estimated_bytes
+from wayledger.operators.sizing import fits_one_split
 from wayledger.sources.schemas import Schema
 from wayledger.storage.store import Layout, Store, Version
 
 RUNS = "runs"
 _SUPERSEDED = "superseded"
 
-SHARD_BYTES = 1 << 30
+RUNS_PER_SHARD = 20_000
 _MAX_SHARD_DIGITS = 3
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -37,14 +37,14 @@ class RunStore(Store):
         root: str,
         json_schemas: Mapping[str, Schema] | None = None,
         json_compression: str = "none",
-        shard_bytes: int = SHARD_BYTES,
+        runs_per_shard: int = RUNS_PER_SHARD,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, keys={RUNS: "run_id"})
         self._json_schemas = json_schemas or {}
         self._json_options = {
             "compression": json_compression, "timestampFormat": _WITH_MICROSECONDS
         }
-        self._shard_bytes = shard_bytes
+        self._runs_per_shard = runs_per_shard
 
     def put(self, runs: DataFrame, **outputs: DataFrame) -> Version:
         """Publish the outputs of ``runs`` in place of all they produced before.
@@ -60,9 +60,8 @@ class RunStore(Store):
                     replaced[_SUPERSEDED] = earlier.selectExpr("run_id", "batch AS stale_batch")
             change.append({**datasets, **replaced})
             version = change.publish()
-        return Version(
-            batches={name: version.batches[name][-1:] for name in datasets}, schemas=version.schemas
-        )
+        own = {name: version.batches[name][-1:] for name in datasets}
+        return Version(batches=own, schemas=version.schemas)
 
     def read(self, dataset: str = RUNS, version: Version | None = None) -> DataFrame:
         return super().read(dataset, version)
@@ -84,11 +83,12 @@ class RunStore(Store):
         return super().layout(dataset)
 
     def arrange(self, dataset: str, rows: DataFrame) -> DataFrame:
-        """JSON rows get their declared types, and a shard name as long as their size calls for."""
+        """JSON rows get their declared types, and a shard name as long as their runs call for."""
         if dataset not in self._json_schemas:
             return rows
-        size = estimated_bytes(rows)
-        digits = sum(size > self._shard_bytes * 16**level for level in range(_MAX_SHARD_DIGITS))
+        # Catalyst takes a few rows picked from a large table for large, so these are counted.
+        runs = 0 if fits_one_split(rows) else rows.agg(F.approx_count_distinct("run_id")).first()[0]
+        digits = sum(runs > self._runs_per_shard * 16**level for level in range(_MAX_SHARD_DIGITS))
         sharded = rows.selectExpr(
             *[f"CAST({name} AS {kind})" for name, kind in self._json_schemas[dataset].items()],
             f"concat('h', left(sha2(run_id, 256), {digits})) AS shard",

@@ -20,7 +20,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     folder = tempfile.mkdtemp(prefix="wayledger-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -7,14 +7,15 @@ A store is a folder of related datasets::
 
 A change writes new batch folders and then one version file. Until that file exists readers see
 nothing of it, so a job may stop anywhere. Appending costs the size of the batch, not of the
-table, and every earlier version stays readable.
+table, and every earlier version stays readable. Versions are numbered without gaps, so the newest
+is found without listing them; their small files must be kept.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -24,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.operators.joins import absent_from
+from wayledger.operators.sizing import in_key_order
 from wayledger.session import run_together
 from wayledger.storage import files
 
 ROWS = "rows"
+VERSIONS = "_versions"
 SMALL_BATCH_BYTES = 1 << 30
 
 
@@ -75,18 +78,46 @@ class Version:
 
 
 class Store:
-    """Datasets that are published together. A store with only one calls it ``rows``."""
+    """Datasets that are published together. A store with only one calls it ``rows``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``keys`` names the column that a dataset is looked up by. Compaction sorts its files by that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.root = root
+        self._keys = keys or {}
+        self._last_seen = Version()
 
     def current(self) -> Version:
         """The version that readers see; number 0 if nothing was ever published."""
-        name = files.last_name(self.spark, f"{self.root}/_versions")
-        if name is None:
-            return Version()
-        return Version.from_json(files.read_text(self.spark, f"{self.root}/_versions/{name}"))
+        version = self._last_seen
+        number, stride = version.number, 1
+        while stride:
+            if files.exists(self.spark, self._version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > version.number:
+            text = files.read_text(self.spark, self._version_file(number))
+            self._last_seen = version = Version.from_json(text)
+        return version
+
+    def commit(self, version: Version) -> None:
+        """Write the file that publishes a version; ``FileExistsError`` if its number is taken."""
+        folder, name = self._version_file(version.number).rsplit("/", 1)
+        files.create_text(self.spark, folder, name, version.to_json())
+
+    def has_committed(self, version: Version) -> bool:
+        path = self._version_file(version.number)
+        return files.exists(self.spark, path) and (
+            files.read_text(self.spark, path) == version.to_json()
+        )
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/{VERSIONS}/{number:012d}.json"
 
     def paths(self, dataset: str, version: Version) -> list[str]:
         if dataset not in version.batches:
@@ -115,8 +146,22 @@ class Store:
             if not change.base.number or not change.written().isEmpty():
                 change.publish()
 
-    def compact(self, small_bytes: int = SMALL_BATCH_BYTES) -> None:
-        """Rewrite all small batches as one. Readers see the same rows; large batches stay put."""
+    def compact(
+        self,
+        small_bytes: int = SMALL_BATCH_BYTES,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Rewrite all small batches as one. Readers see the same rows; large batches stay put.
+
+        If ``rows`` holds partial aggregates, ``fold`` combines them on the way.
+        """
+
+        def rewritten(dataset: str) -> DataFrame:
+            rows = self._live(dataset, base).where(F.col("batch").isin(small)).drop("batch")
+            if dataset in self._keys:
+                return in_key_order(rows, self._keys[dataset])
+            return fold(rows) if fold and dataset == ROWS else rows
+
         with self.change("compact") as change:
             base, sizes = change.base, Counter()
             for dataset, held in base.batches.items():
@@ -131,10 +176,7 @@ class Store:
             }
             change.start_from(replace(base, batches=large))
             touched = [name for name, held in base.batches.items() if held != large[name]]
-            is_small = F.col("batch").isin(small)
-            change.append(
-                {name: self._live(name, base).where(is_small).drop("batch") for name in touched}
-            )
+            change.append({name: rewritten(name) for name in touched})
             change.publish()
 
     def kept_versions(self) -> list[Version]:
@@ -238,13 +280,15 @@ class Change:
             published_at=datetime.now(UTC).isoformat(),
             notes={**self._draft.notes, **notes},
         )
-        # After any failure but a lost race the version file may exist, so the data has to stay.
         folders, self._unpublished = self._unpublished, []
         store = self._store
-        name = f"{version.number:012d}.json"
         try:
-            files.create_text(store.spark, f"{store.root}/_versions", name, version.to_json())
-        except FileExistsError as error:
-            self._unpublished = folders
-            raise ConcurrentWriteError(f"{store.root} was changed by another writer.") from error
+            store.commit(version)
+        except BaseException as error:
+            # The data may go only once it is certain that no version file names it.
+            if not store.has_committed(version):
+                self._unpublished = folders
+            if isinstance(error, FileExistsError):
+                raise ConcurrentWriteError(f"Another writer has changed {store.root}.") from error
+            raise
         return version

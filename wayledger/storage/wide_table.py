@@ -1,37 +1,84 @@
-"""The published ``booking_analytics`` table and its backups."""
+"""The published ``booking_analytics`` table and its backups.
 
+The table's ``location`` holds its current Parquet files and nothing else, so that any engine can
+read it by the path alone. All bookkeeping lies in a hidden folder beside it::
+
+    curated/booking_analytics/<version>-<random>/part-*     the batches of the current version
+    curated/_booking_analytics/rows/                        batches being written, and earlier ones
+    curated/_booking_analytics/origins/, _versions/, _backups/
+
+A batch enters or leaves the location whole, by one rename, after its version is published.
+"""
+
+import re
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayledger.operators.sizing import in_key_order
 from wayledger.storage import files
-from wayledger.storage.store import ROWS, NotPublishedError, Store, Version
+from wayledger.storage.store import ROWS, Change, NotPublishedError, Store, Version
 
 ORIGINS = "origins"
 
 
 class WideTable(Store):
-    """Datasets ``rows``, the bookings, and ``origins``, the record behind each merged one.
+    """Datasets ``rows``, the bookings, and ``origins``, the record behind each, if any.
 
-    Files are sorted by date, so that filters on date or year skip most of their pages. Published
-    files never change, so a backup is a dated copy of a version's file list, whatever its size.
+    Rows are sorted by date, so that filters on date or year skip most of their pages. Origins are
+    sorted by id and serve as the table's key index. Published files never change, so a backup is
+    a dated copy of a version's file list, whatever its size.
     """
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        parent, name = location.rsplit("/", 1)
+        super().__init__(spark, f"{parent}/_{name}")
+        self.location = location
+
     def arrange(self, dataset: str, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("booking_date") if dataset == ROWS else rows
+        if dataset == ROWS:
+            return rows.sortWithinPartitions("booking_date")
+        return in_key_order(rows, "booking_id")
+
+    def change(self, operation: str) -> Change:
+        """Begin a change, first finishing the moves of a job that died just after publishing."""
+        change = super().change(operation)
+        self._update_location()
+        return change
+
+    def commit(self, version: Version) -> None:
+        super().commit(version)
+        self._update_location()
+
+    def paths(self, dataset: str, version: Version) -> list[str]:
+        hidden = super().paths(dataset, version)
+        shown = self._shown() if dataset == ROWS else set()
+        return [
+            self._shown_path(batch) if batch in shown else path
+            for batch, path in zip(version.batches[dataset], hidden)
+        ]
 
     def require(self) -> Version:
         """The current version, for jobs that may add to the table but never create it."""
         version = self.current()
         if not version.number:
-            raise NotPublishedError(f"{self.root} doesn't exist yet. Run the bootstrap first.")
+            raise NotPublishedError(f"{self.location} doesn't exist yet. Run the bootstrap first.")
         return version
 
     def stored_schema(self, version: Version) -> StructType:
         """The schema that the table's files really have, as opposed to the one on record."""
         return self.spark.read.parquet(*self.paths(ROWS, version), mergeSchema=True).schema
 
+    def still_holds(self, version_number: Column) -> Column:
+        """Whether the table has all rows of that version, which no reload or restore has undone."""
+        notes = self.require().notes
+        holds = version_number >= notes["unbroken_since"]
+        for first, last in notes["earlier_spans"]:
+            holds |= version_number.between(first, last)
+        return holds
+
     def back_up(self, version: Version) -> str:
         """Keep a backup of the version and return its name, which starts with the UTC time."""
         name = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-v{version.number}.json"
@@ -50,10 +97,51 @@ class WideTable(Store):
             backup = backup or change.base.notes.get("backup")
             if backup is None:
                 return False
-            change.start_from(self._backed_up(backup))
-            # Counting proves that the backup's files are still there before readers get them.
-            change.publish(backup=backup, rows=change.read().count())
+            earlier = self._backed_up(backup)
+            change.start_from(earlier)
+            last_span = [earlier.notes["unbroken_since"], earlier.number]
+            change.publish(
+                backup=backup,
+                # Counting proves that the backup's files are still there before readers get them.
+                rows=change.read().count(),
+                unbroken_since=change.base.number + 1,
+                earlier_spans=[*earlier.notes["earlier_spans"], last_span],
+            )
             return True
 
     def _backed_up(self, backup: str) -> Version:
         return Version.from_json(files.read_text(self.spark, f"{self.root}/_backups/{backup}"))
+
+    def _scan(self, dataset: str, version: Version) -> DataFrame:
+        rows = self.spark.read.schema(version.schemas[dataset]).parquet(
+            *self.paths(dataset, version)
+        )
+        number = F.regexp_extract("_metadata.file_path", r"([0-9]+)-[0-9a-f]+/[^/]+\z", 1)
+        return rows.withColumn("batch", number.cast("int"))
+
+    def _shown(self) -> set[str]:
+        names = files.names(self.spark, self.location)
+        return {f"batch={name}" for name in names if re.fullmatch(r"[0-9]+-[0-9a-f]{32}", name)}
+
+    def _shown_path(self, batch: str) -> str:
+        """Without the prefix, which other engines would take for a partition column."""
+        return f"{self.location}/{batch.removeprefix('batch=')}"
+
+    def _update_location(self) -> None:
+        """Move out what the current version lacks, newest first, then move in what it holds.
+
+        In that order the location never shows a booking twice. It is listed before the version is
+        read, so that a batch of a newer version is never taken for a stale one.
+        """
+        while (shown := self._shown()) != (held := set(self.current().batches.get(ROWS, ()))):
+            for batch in sorted(shown - held, reverse=True):
+                files.move(self.spark, self._shown_path(batch), f"{self.root}/{ROWS}/{batch}")
+            for batch in sorted(held - shown):
+                files.move(self.spark, f"{self.root}/{ROWS}/{batch}", self._shown_path(batch))
+            if self._shown() == shown:
+                raise OSError(f"{self.location} holds folders that also lie in {self.root}.")
+
+
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """The table as an outside reader gets it: all Parquet data below the folder."""
+    return spark.read.parquet(location, recursiveFileLookup=True)
