@@ -268,6 +268,9 @@ _PAYLOADS = [
     bus_payload(_PDF, "cut-off")[:-1],
     bus_payload(_PDF, "trailing") + " junk",
     bus_payload(_PDF, "twice") + ", {}",
+    '{"bucket": "b", "key": "k.pdf", "etag": "bracket"}] junk',
+    '{"bucket": "b", "key": "k.pdf", "etag": "sentinel"}, 0] junk',
+    '{"bucket": "b", "key": "first.pdf", "x": 1, "x": 2, "key": "last.txt", "etag": "repeated"}',
     json.dumps({"bucket": "b", "key": "scan.TIFF", "etag": "manual", "detail": "text"}),
     json.dumps({"bucket": "b", "key": "scan.pdf.docx", "etag": "word-file"}),
     json.dumps({"bucket": "", "key": ""}),

@@ -9,10 +9,35 @@ from urllib.parse import unquote_plus
 
 import regex
 
-from wayledger.documents.headers import FIELDS, HEADER_ALIASES, REQUIRED_FIELDS
-from wayledger.domains import CLOSED_DOMAINS
-
-FIELD_OF = {name: field for field in FIELDS for name in (field, *HEADER_ALIASES[field])}
+# Each record field, in order, followed by the other header names that stand for it.
+_NAMES = """
+    booking_id id_reserva reserva
+    booking_date fecha fecha_reserva
+    customer_id id_cliente
+    customer_name cliente nombre_cliente
+    customer_country pais pais_cliente
+    destination_city destino ciudad_destino
+    product_type tipo_producto
+    status estado
+    airline aerolinea linea_aerea
+    hotel_name hotel nombre_hotel
+    total_amount monto_total importe amount
+    payment_amount monto_pagado paid_amount
+    payment_status estado_pago
+    payment_method metodo_pago
+"""
+FIELD_OF = {name: line.split()[0] for line in _NAMES.splitlines() for name in line.split()}
+FIELDS = list(dict.fromkeys(FIELD_OF.values()))
+REQUIRED_FIELDS = (
+    "booking_id booking_date product_type status total_amount payment_amount payment_status"
+).split()
+OPTIONAL_FIELDS = [field for field in FIELDS if field not in REQUIRED_FIELDS]
+CLOSED_DOMAINS = {
+    "status": ("confirmed", "cancelled", "pending"),
+    "product_type": ("flight", "hotel", "package"),
+    "payment_status": ("approved", "rejected", "pending", "refunded"),
+    "payment_method": ("credit_card", "debit_card", "wallet", "bank_transfer", "cash"),
+}
 
 
 def words(text: str | None) -> list[str]:

@@ -94,6 +94,14 @@ def scanned_sheet(run_id: str, *rows: Sequence[str | None]) -> dict:
     return document(run_id, table_blocks([FIELDS, *rows]))
 
 
+def with_stray_cell(scanned: dict, row: int, column: int) -> dict:
+    """The document with one more cell in its table, as if OCR had misread a position."""
+    table, *others = scanned["blocks"]
+    grown = block(table["id"], "TABLE", *table["relationships"][0]["ids"], "stray")
+    cell = block("stray", "CELL", "speck", row_index=row, column_index=column)
+    return scanned | {"blocks": [grown, *others, cell, block("speck", "WORD", text="x")]}
+
+
 def bus_payload(key: object, etag: object, bucket: str = "travel-lake", **envelope: object) -> str:
     detail = {"bucket": {"name": bucket}, "object": {"key": key, "etag": etag}}
     usual = {"source": "aws.s3", "detail-type": "Object Created", "detail": detail}

@@ -3,10 +3,9 @@
 from collections import Counter, defaultdict
 
 from tests import plain_documents as plain
+from tests.plain_documents import CLOSED_DOMAINS, FIELDS, OPTIONAL_FIELDS, REQUIRED_FIELDS
 from tests.support import assert_rows, stated, stored_rows, tuples, write_tables
 from wayledger.documents import queries
-from wayledger.documents.headers import OPTIONAL_FIELDS, REQUIRED_FIELDS
-from wayledger.domains import CLOSED_DOMAINS
 from wayledger.streaming import queries as streams
 
 
@@ -180,18 +179,56 @@ def test_normalization_run_summary(spark, any_dir):
     assert_rows(queries.normalization_run_summary(spark, any_dir), expected)
 
 
+def merged(folder: str, records: list[dict], scratch) -> list[tuple[dict, dict]]:
+    """Each wide row that the records add to the folder's bookings, with the record behind it."""
+    inputs = {"bookings": stored_rows(folder, "bookings"), "incoming_records": records}
+    tables = write_tables(scratch, inputs)
+    taken = {row["booking_id"]: row for row in stated(tables, "added_records").to_pylist()}
+    added = stated(tables, "merge_incoming_records").to_pylist()
+    return [(row, taken[row["booking_id"]]) for row in added]
+
+
 def test_ingest_documents(spark, any_dir, tmp_path):
     _, records = plain.ingested(*deliveries_and_documents(any_dir))
-    inputs = {"bookings": stored_rows(any_dir, "bookings"), "incoming_records": records}
-    folder = write_tables(tmp_path, inputs)
-    run_of = {
-        row["booking_id"]: row["run_id"] for row in stated(folder, "added_records").to_pylist()
-    }
-    added = stated(folder, "merge_incoming_records").to_pylist()
-    expected = [(*row.values(), run_of[row["booking_id"]]) for row in added]
+    added = merged(any_dir, records, tmp_path)
+    expected = [(*row.values(), record["run_id"]) for row, record in added]
     assert_rows(queries.ingest_documents(spark, any_dir), expected)
 
 
+def test_merge_landed_runs(spark, any_dir, tmp_path):
+    records = [
+        record | {"run_id": run, "line_no": line_no, "booking_date": str(record["booking_date"])}
+        for run, sheet in sheets(any_dir)
+        for line_no, record in enumerate(sheet.accepted.values(), start=1)
+    ]
+    added = merged(any_dir, records, tmp_path)
+    expected = [(*row.values(), record["run_id"], record["line_no"]) for row, record in added]
+    assert_rows(queries.merge_landed_runs(spark, any_dir), expected)
+
+
+def test_trace_booking_lineage(spark, any_dir, tmp_path):
+    def as_text(value: object) -> str | None:
+        return f"{abs(value):.2f}" if isinstance(value, float) else value and str(value)
+
+    deliveries, documents = deliveries_and_documents(any_dir)
+    runs = plain.admitted(deliveries, documents)
+    _, records = plain.ingested(deliveries, documents)
+    grids = {each["run_id"]: plain.chosen_table(each["blocks"])[1] for each in documents}
+    renamed = {"payment_amount": "approved_paid_amount", "payment_method": "last_payment_method"}
+    expected = []
+    for row, record in merged(any_dir, records, tmp_path):
+        run, row_no = record["run_id"], record["line_no"]
+        header, cells = grids[run][0], grids[run][row_no]
+        places = plain.Sheet(header, []).place
+        for field in FIELDS:
+            at = places.get(field)
+            scanned = (None,) * 3 if at is None else (at + 1, header[at], cells[at])
+            values = map(as_text, [record[field], row.get(renamed.get(field, field))])
+            origin = (*runs[run][0][1:], run, row_no)
+            expected.append((row["booking_id"], field, *origin, *scanned, *values))
+    assert_rows(queries.trace_booking_lineage(spark, any_dir), expected)
+
+
 def test_stream_ingest_documents(spark, any_dir):
     ledger, _ = plain.ingested(*deliveries_and_documents(any_dir))
     assert_rows(streams.stream_ingest_documents(spark, any_dir), ledger)

@@ -5,19 +5,30 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import ARRIVAL_EVENTS, OCR_DOCUMENTS
-from tests.samples import announcement, record, scanned_sheet, sheet_row
+from tests.samples import (
+    announcement,
+    document,
+    record,
+    scanned_sheet,
+    sheet_row,
+    table_blocks,
+    with_stray_cell,
+)
 from tests.support import assert_rows, frame, tuples
+from wayledger.documents import ocr
 from wayledger.documents.headers import FIELDS
 from wayledger.plans import ingest
-from wayledger.plans.merge import MergeError, MergeReport
+from wayledger.plans import merge as merging
+from wayledger.plans.merge import MergeError, MergeReport, added_since, merge_folder, merge_landed
 from wayledger.storage.run_store import RUNS
 
 
-def run(lake, events=ARRIVAL_EVENTS, documents=OCR_DOCUMENTS):
+def run(lake, events=ARRIVAL_EVENTS, documents=OCR_DOCUMENTS, **options):
     deliveries = frame(lake.spark, "arrival_events", events)
-    return ingest.ingest(lake, deliveries, frame(lake.spark, "ocr_documents", documents))
+    return ingest.ingest(lake, deliveries, frame(lake.spark, "ocr_documents", documents), **options)
 
 
 def json_lines(folder: str) -> list[dict]:
@@ -31,8 +42,8 @@ def test_ingest_accounts_for_everything_and_a_rerun_changes_nothing(odd_lake):
     assert_rows(
         ingest.quarantine(odd_lake).groupBy("stage", "reason").count(),
         [
-            ("decode", "invalid_payload", 10),
-            ("admit", "unsupported_extension", 2),
+            ("decode", "invalid_payload", 12),
+            ("admit", "unsupported_extension", 3),
             ("admit", "no_run_identity", 1),
             ("extract", "no_table", 2),
             ("normalize", "missing_headers", 2),
@@ -65,7 +76,10 @@ def test_the_merge_is_skipped_without_records(odd_lake):
 
 
 def test_a_run_is_not_settled_until_its_bookings_are_visible(odd_lake, monkeypatch):
-    monkeypatch.setattr(ingest, "merge", lambda lake, records: None)
+    derive = merging.record_rows
+    monkeypatch.setattr(
+        merging, "record_rows", lambda new: derive(new).withColumn("booking_id", F.lit("garbled"))
+    )
     with pytest.raises(MergeError, match="good"):
         run(odd_lake, [announcement(1, "good")])
     assert odd_lake.ledger.current().number == 0
@@ -85,7 +99,79 @@ def test_responses_are_kept_unchanged_and_once(spark, lake):
 def test_a_long_sheet_is_extracted_whole(spark, lake):
     rows = [sheet_row(f"L{number}") for number in range(3_000)]
     ingest.extract(lake, frame(spark, "ocr_documents", [scanned_sheet("long", *rows)]))
-    assert_rows(lake.sheets.read("sheets"), [("long", FIELDS, rows)])
+    lines = [("long", number, cells) for number, cells in enumerate([FIELDS, *rows])]
+    assert_rows(ocr.sheet_lines(lake.sheets.read()), lines)
+
+
+def test_a_huge_index_in_one_document_harms_no_other(odd_lake):
+    documents = [
+        scanned_sheet("plain", sheet_row("G1")),
+        with_stray_cell(scanned_sheet("tall", sheet_row("G2")), 2**31 - 1, 1),
+        with_stray_cell(scanned_sheet("vast", sheet_row("G3")), 2**31 - 1, 2**31 - 1),
+    ]
+    events = [announcement(n, each["run_id"]) for n, each in enumerate(documents)]
+    assert run(odd_lake, events, documents).added == 3
+    assert_rows(
+        ingest.ledger(odd_lake).select("run_id", "outcome", "accepted", "rejected"),
+        [("plain", "merged", 1, 0), ("tall", "merged", 1, 1), ("vast", "merged", 1, 1)],
+    )
+
+
+def test_blank_rows_and_cells_are_made_one_at_a_time(spark):
+    gappy = with_stray_cell(document("gappy", table_blocks([["a", None, "b"]])), 70_000, 4)
+    documents = frame(spark, "ocr_documents", [gappy])
+    lines = ocr.sheet_lines(ocr.sheets(documents))
+    assert_rows(
+        lines.groupBy("cells").agg(F.count_distinct("row_no"), F.max("row_no")),
+        [(["a", "", "b", ""], 1, 0), ([""] * 4, 69_998, 69_998), (["", "", "", "x"], 1, 69_999)],
+    )
+    assert ocr.table_cells(documents).distinct().count() == 4 * 70_000
+
+
+def test_a_restored_run_is_rolled_back_and_can_be_ingested_again(odd_lake):
+    def outcomes(*run_ids: str) -> list[tuple]:
+        run(odd_lake, [announcement(1, name) for name in run_ids], documents, skip_settled=True)
+        return sorted(tuples(ingest.ledger(odd_lake).select("run_id", "outcome", "visible")))
+
+    documents = [scanned_sheet(name, sheet_row(f"G{name}")) for name in "ab"]
+    outcomes("a")
+    outcomes("b")
+    odd_lake.bookings.restore()
+    assert outcomes("a") == [("a", "merged", 1), ("b", "rolled_back", None)]
+    assert outcomes("b") == [("a", "merged", 1), ("b", "merged", 1)]
+    assert odd_lake.bookings.read().where("booking_id = 'Gb'").count() == 1
+
+
+def test_only_the_published_records_of_a_corrected_run_are_merged(spark, odd_lake):
+    def records(*rows: dict):
+        return frame(spark, "incoming_records", rows)
+
+    store, before = odd_lake.incoming, odd_lake.bookings.current()
+    wrong = records(record("r", 1, "N1", total_amount=18.5), record("r", 2, "stray"))
+    ingest.land_records(odd_lake, wrong)
+    ingest.land_records(odd_lake, records(record("r", 1, "N1", total_amount=1850.0)))
+    store.change("killed").append({"records": records(record("q", 1, "unfinished"))})
+
+    with pytest.raises(Exception, match="landing area|MALFORMED_RECORD"):
+        merge_folder(odd_lake, f"{odd_lake.root}/documents")
+    assert merge_folder(odd_lake, f"{store.root}/records/") == MergeReport(1, 0, 0, 0, 1)
+    assert merge_folder(odd_lake, store.root) == MergeReport(1, 0, 0, 1, 0)
+    added = added_since(odd_lake, before)
+    assert_rows(added.select("booking_id", "total_amount"), [("N1", 1850.0)])
+
+
+def test_landed_runs_are_merged_one_by_one(spark, odd_lake):
+    def land(run_id: str, *rows: list) -> None:
+        grid = {"run_id": run_id, "header": FIELDS, "body": list(rows)}
+        ingest.normalize_sheets(odd_lake, frame(spark, "document_grids", [grid]))
+
+    before = odd_lake.bookings.current()
+    land("b", sheet_row("N1"), sheet_row("N2"))
+    land("a", sheet_row("withdrawn"))
+    land("a", sheet_row(""), sheet_row("N1"))
+    assert [merge_landed(odd_lake, name).added for name in ("a", "a", "?", None)] == [1, 0, 0, 1]
+    added = added_since(odd_lake, before, with_origin=True)
+    assert_rows(added.select("booking_id", "run_id", "line_no"), [("N1", "a", 1), ("N2", "b", 2)])
 
 
 def test_normalizing_a_run_again_replaces_its_records_rejects_and_warnings(spark, lake):

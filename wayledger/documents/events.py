@@ -31,10 +31,28 @@ class ArrivalRule:
 
 DEFAULT_RULE = ArrivalRule()
 
+# The parts of both payload shapes. Of a repeated key, the last value counts.
+_PAYLOAD = """
+    source variant, `detail-type` variant, bucket variant, key variant, etag variant,
+    detail struct<bucket: struct<name: variant>, object: struct<key: variant, etag: variant>>
+"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_one_value(payload: Column) -> Column:
+    """Whether the payload is valid JSON from end to end.
+
+    The parser ignores whatever follows the first value. So the payload is read as the start of an
+    array that must go on to the payload's own hash, which no payload can supply itself.
+    """
+    mark = F.sha2(payload, 256)
+    framed = F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]'))
+    return F.get(F.from_json(framed, "array<string>", _STRICT_JSON), 1) == mark
+
 
 def _string_at(path: str) -> Column:
     """The payload's value at a path, if it is a JSON string."""
-    value = F.try_variant_get("json", f"$[0]{path}", "variant")
+    value = F.col(f"json{path}")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
@@ -45,13 +63,11 @@ def _form_decode(key: Column) -> Column:
 
 def decode(events: DataFrame, rule: ArrivalRule = DEFAULT_RULE) -> DataFrame:
     """Add ``shape``, ``bucket``, ``document_key``, ``etag``, ``starts_run`` and ``supported``."""
-    # The parser stops after the first value; inside brackets, trailing junk is an error too.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    parts = events.withColumn("json", once(bracketed)).select(
+    parsed = F.when(_is_one_value(F.col("payload")), F.from_json("payload", _PAYLOAD, _STRICT_JSON))
+    parts = events.withColumn("json", once(parsed)).select(
         *events.columns,
-        F.try_variant_get("json", "$[1]", "variant").isNull().alias("single"),
         _string_at(".source").alias("source"),
-        _string_at("['detail-type']").alias("detail_type"),
+        _string_at(".`detail-type`").alias("detail_type"),
         F.struct(
             _string_at(".detail.bucket.name").alias("bucket"),
             _string_at(".detail.object.key").alias("key"),
@@ -63,8 +79,8 @@ def decode(events: DataFrame, rule: ArrivalRule = DEFAULT_RULE) -> DataFrame:
             _string_at(".etag").alias("etag"),
         ).alias("manual"),
     )
-    is_bus = F.expr("single AND bus.bucket IS NOT NULL AND bus.key IS NOT NULL")
-    is_manual = F.expr("single AND manual.bucket IS NOT NULL AND manual.key IS NOT NULL")
+    is_bus = F.expr("bus.bucket IS NOT NULL AND bus.key IS NOT NULL")
+    is_manual = F.expr("manual.bucket IS NOT NULL AND manual.key IS NOT NULL")
     file = F.when(is_bus, F.col("bus")).when(is_manual, F.col("manual"))
     matches_rule = (
         F.col("source").eqNullSafe(rule.source)

@@ -5,7 +5,7 @@ Nothing is derived here. Revenue, coverage and the provider rules belong to the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayledger.documents.headers import (
@@ -15,8 +15,9 @@ from wayledger.documents.headers import (
     place_of,
     with_mapping,
 )
+from wayledger.documents.ocr import cells_under_header
 from wayledger.domains import CLOSED_DOMAINS, PROVIDER_PRODUCTS
-from wayledger.functions.arrays import melt, names_where
+from wayledger.functions.arrays import melt, names_where, once
 from wayledger.functions.dates import sheet_date
 from wayledger.functions.money import sheet_amount
 from wayledger.functions.text import fold, is_blank, tidy
@@ -42,9 +43,20 @@ def _typed(text: Column, field: str) -> Column:
     return tidy(text)
 
 
+def _body_rows(mapped: DataFrame, *kept: str) -> DataFrame:
+    """The kept columns with each body row's ``index``, ``row_no`` and ``raw_cells``."""
+    if "body" in mapped.columns:
+        rows = mapped.selectExpr(*kept, "posexplode_outer(body) AS (index, raw_cells)")
+        return rows.withColumn("row_no", F.col("index") + 1)
+    rows = mapped.selectExpr(*kept, "header_columns", "posexplode_outer(lines) AS (index, line)")
+    cells = once(cells_under_header(F.col("line"))).alias("raw_cells")
+    return rows.select(*kept, "index", "line.row_no", cells)
+
+
 def read_rows(sheets: DataFrame, *carried: str) -> DataFrame:
     """One row per body row, with its 14 typed fields and its ``fate``.
 
+    Sheets have a ``header`` and either a dense ``body`` or, from ``ocr.with_header``, sparse lines.
     The fate is accepted, blank, invalid_required (``unreadable`` names the fields) or
     negative_amount; rejected rows keep their ``raw_cells``. A sheet without a body leaves one row
     whose ``row_no`` and fate are null, so that no run goes unreported. Each sheet's first row
@@ -52,17 +64,13 @@ def read_rows(sheets: DataFrame, *carried: str) -> DataFrame:
     """
     sheet = ["run_id", *carried, "usable"]
     cells = F.col("raw_cells")
-    typed = (
-        with_mapping(sheets)
-        .withColumn("findings", header_findings())
-        .selectExpr(*sheet, "places", "findings", "posexplode_outer(body) AS (index, raw_cells)")
-        .select(
-            *sheet,
-            F.expr("if(index > 0, NULL, findings) AS findings"),
-            (F.col("index") + 1).alias("row_no"),
-            *[_typed(F.get(cells, place_of(field)), field).alias(field) for field in FIELDS],
-            cells,
-        )
+    mapped = with_mapping(sheets).withColumn("findings", header_findings())
+    typed = _body_rows(mapped, *sheet, "places", "findings").select(
+        *sheet,
+        F.expr("if(index > 0, NULL, findings) AS findings"),
+        "row_no",
+        *[_typed(F.get(cells, place_of(field)), field).alias(field) for field in FIELDS],
+        cells,
     )
     fate = (
         F.when(F.isnull("row_no"), None)
@@ -86,6 +94,12 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where("fate = 'accepted'")
 
 
+def numbered_records(rows: DataFrame) -> DataFrame:
+    """The accepted rows with their ``line_no``, which counts a sheet's records from 1."""
+    in_sheet = Window.partitionBy("run_id").orderBy("row_no")
+    return accepted(rows).withColumn("line_no", F.row_number().over(in_sheet))
+
+
 def rejects(rows: DataFrame) -> DataFrame:
     """Discarded rows with reason and raw cells. Sheets that fail as a whole aren't itemized."""
     return rows.where(F.col("usable") & _is_rejected()).selectExpr(
@@ -130,9 +144,10 @@ def run_summary(rows: DataFrame) -> DataFrame:
     """
     is_accepted = F.col("fate") == "accepted"
     in_order = F.sort_array(F.collect_list(F.when(is_accepted, F.struct("row_no", "booking_id"))))
+    body_rows = F.zeroifnull(F.max("row_no")).cast("bigint")
     counted = rows.groupBy("run_id", "usable").agg(
-        F.count("row_no").alias("body_rows"),
-        F.count_if(F.col("fate") == "blank").alias("blank"),
+        body_rows.alias("body_rows"),
+        (body_rows - F.count_if(F.col("fate") != "blank")).alias("blank"),
         F.count_if(is_accepted).alias("accepted"),
         F.count_if(_is_rejected()).alias("rejected"),
         in_order["booking_id"].alias("booking_ids"),

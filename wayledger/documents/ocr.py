@@ -3,19 +3,28 @@
 A table names its cells by id, and a cell its words. Ids mean nothing outside their document, and
 a document is one row, so ids are resolved inside the row through a hash index. That takes no join
 or shuffle of the blocks, which are by far the bulkiest data of the lake.
+
+Tables are kept sparse, as the ``lines`` that have a cell, so a misread index costs nothing. Blank
+rows and cells are made only by the functions that return them, one output row at a time.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.functions.array_index import ArrayIndex, with_index
+from wayledger.functions.array_index import with_index
 from wayledger.functions.arrays import bind, once
 from wayledger.functions.text import strip
 
 type BlockFinder = Callable[[Column], Column]
 
+# A row of Spark holds under 2 GiB, and each element of an array takes a little over 8 bytes.
+_LONGEST_ARRAY = 2**31 // 9
+_NUMBERS_AT_ONCE = 1 << 16
+
 
 def _children(block: Column) -> Column:
     """The ids of a block's CHILD relationships, in order; null if it has no relationships."""
@@ -29,11 +38,6 @@ def _with_finder(body: Callable[[BlockFinder], Column]) -> Column:
     return with_index(blocks["id"], lambda ids: body(lambda id_: F.get(blocks, ids.last(id_))))
 
 
-def _position(row: Column, column: Column) -> Column:
-    """A grid position as one number."""
-    return F.shiftleft(row.cast("bigint"), 32) + column
-
-
 def _tables(find: BlockFinder) -> Column:
     """Each table that has a placed cell: its number, its extent and those cells in child order."""
 
@@ -66,7 +70,7 @@ def _largest(tables: Column) -> Column:
 
 
 def _text(find: BlockFinder, cell: Column) -> Column:
-    """A cell's words and ticked boxes; empty text if the cell is null."""
+    """A cell's words and ticked boxes."""
 
     def shown(part: Column) -> Column:
         kind = part["block_type"]
@@ -76,57 +80,151 @@ def _text(find: BlockFinder, cell: Column) -> Column:
     return strip(F.concat_ws(" ", F.transform(F.transform(_children(cell), find), shown)))
 
 
-def _dense(find: BlockFinder, table: Column, with_candidates: bool = False) -> Column:
-    """The table's texts as an array of rows without gaps, so that no missing cell shifts others.
+def _runs(items: Column, *fields: str, each: Callable[[Column], Column]) -> Column:
+    """Apply ``each`` to every stretch of consecutive items that agree in the fields."""
+
+    def split(items: Column) -> Column:
+        def if_last(item: Column, at: Column) -> Column:
+            same = [item[field].eqNullSafe(F.get(items, at + 1)[field]) for field in fields]
+            return F.when(~reduce(and_, same), at + 1)
+
+        def stretch(ends: Column, number: Column) -> Column:
+            start = F.zeroifnull(F.get(ends, number - 1))
+            return F.slice(items, start + 1, ends[number] - start)
+
+        return bind(
+            F.array_compact(F.transform(items, if_last)),
+            lambda ends: F.transform(ends, lambda _, number: stretch(ends, number)),
+        )
+
+    return F.transform(bind(items, split), each)
 
-    Of several cells at one position the last counts; ``with_candidates`` adds their number.
+
+def _lines(find: BlockFinder, table: Column) -> Column:
+    """The table's occupied rows in order: ``row_no`` from 0, ``columns`` from 1, their ``texts``.
+
+    Of several cells at one position the last counts; ``candidates`` gives their number.
     """
-    cells = table["cells"]
-    rows, columns = (F.sequence(F.lit(1), table[extent]) for extent in ("height", "width"))
 
-    def grid(taken: ArrayIndex) -> Column:
-        def at(position: Column) -> Column:
-            text = _text(find, F.get(cells, taken.last(position)))
-            if with_candidates:
-                return F.struct(text.alias("text"), taken.count(position).alias("candidates"))
-            return text
+    def placed(cell: Column, order: Column) -> Column:
+        indexes = (cell[name].alias(name) for name in ("row_index", "column_index"))
+        return F.struct(*indexes, order.alias("order"), _text(find, cell).alias("text"))
 
-        return F.transform(rows, lambda r: F.transform(columns, lambda c: at(_position(r, c))))
+    def position(rivals: Column) -> Column:
+        return F.element_at(rivals, -1).withField("candidates", F.size(rivals))
 
-    positions = F.transform(cells, lambda cell: _position(cell["row_index"], cell["column_index"]))
-    return with_index(positions, grid)
+    def line(positions: Column) -> Column:
+        return F.struct(
+            (positions[0]["row_index"] - 1).alias("row_no"),
+            positions["column_index"].alias("columns"),
+            positions["text"].alias("texts"),
+            positions["candidates"].alias("candidates"),
+        )
+
+    cells = F.sort_array(F.transform(table["cells"], placed))
+    positions = _runs(cells, "row_index", "column_index", each=position)
+    return _runs(positions, "row_index", each=line)
 
 
 def sheets(documents: DataFrame) -> DataFrame:
-    """Each document's largest table as ``header`` and ``body``; both null if it has none."""
+    """Each document's largest table as ``width`` and ``lines``; both null if it has none."""
+
+    def sheet(find: BlockFinder) -> Column:
+        return bind(
+            _largest(_tables(find)),
+            lambda t: F.struct(t["width"].alias("width"), _lines(find, t).alias("lines")),
+        )
+
+    return documents.select("run_id", once(_with_finder(sheet)).alias("sheet")).select(
+        "run_id", "sheet.*"
+    )
 
-    def grid(find: BlockFinder) -> Column:
-        return bind(_largest(_tables(find)), lambda table: _dense(find, table))
 
-    return documents.select("run_id", once(_with_finder(grid)).alias("grid")).selectExpr(
-        "run_id", "grid[0] AS header", "slice(grid, 2, size(grid)) AS body"
+def with_header(extracted: DataFrame) -> DataFrame:
+    """Take the first row out of ``lines``, as ``header`` and its ``header_columns``."""
+    return extracted.withColumns(
+        {
+            "header": F.expr("if(lines[0].row_no = 0, lines[0].texts, array())"),
+            "header_columns": F.expr("if(lines[0].row_no = 0, lines[0].columns, array())"),
+            "lines": F.expr("filter(lines, line -> line.row_no > 0)"),
+        }
+    )
+
+
+def cells_under_header(line: Column) -> Column:
+    """A line's texts in the order of ``header_columns``, followed by those under no header."""
+    header, columns = F.col("header_columns"), line["columns"]
+
+    def text_in(column: Column) -> Column:
+        place = F.array_position(columns, column).cast("int") - 1
+        return F.coalesce(F.get(line["texts"], place), F.lit(""))
+
+    rearranged = F.transform(F.array_union(header, columns), text_in)
+    return F.when(columns == header, line["texts"]).otherwise(rearranged)
+
+
+def _counting(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """A row for each number from ``first`` through ``last``, without ever listing them all."""
+    chunk_end = f"least(_chunk + {_NUMBERS_AT_ONCE - 1}, {last})"
+    return (
+        rows.selectExpr("*", f"explode(sequence({first}, {last}, {_NUMBERS_AT_ONCE}L)) AS _chunk")
+        .selectExpr(*rows.columns, f"explode(sequence(_chunk, {chunk_end})) AS {name}")
+        .withColumn(name, F.col(name).cast("int"))
+    )
+
+
+def _every_line(tables: DataFrame, *keys: str) -> DataFrame:
+    """One row for each ``row_no`` of each table. A blank one has a single cell without text."""
+    following = "transform(lines, (line, at) -> struct(line, get(lines, at - 1).row_no AS above))"
+    occupied = tables.selectExpr(*keys, "width", f"inline({following})")
+    blanks = {"columns": "1", "texts": "''", "candidates": "0"}
+    return _counting(occupied, "row_no", "coalesce(above + 1, 0)", "line.row_no").selectExpr(
+        *keys,
+        "width",
+        "row_no",
+        *[f"if(row_no = line.row_no, line.{n}, array({b})) AS {n}" for n, b in blanks.items()],
     )
 
 
 def sheet_lines(extracted: DataFrame) -> DataFrame:
-    """Sheets as one row per line, the header being line 0."""
-    lines = F.posexplode(F.concat(F.array("header"), "body"))
-    return extracted.select("run_id", lines.alias("row_no", "cells"))
+    """Sheets as one row per line without gaps, the header being line 0.
+
+    ``cells`` is null in a sheet that is wider than any array can be.
+    """
+    gap = "array_repeat('', number - coalesce(get(columns, at - 1), 0) - 1)"
+    through_last = f"flatten(transform(columns, (number, at) -> array_append({gap}, texts[at])))"
+    cells = f"{through_last} || array_repeat('', width - element_at(columns, -1))"
+    return _every_line(extracted, "run_id").selectExpr(
+        "run_id", "row_no", f"if(width <= {_LONGEST_ARRAY}, {cells}, NULL) AS cells"
+    )
 
 
 def table_cells(documents: DataFrame) -> DataFrame:
     """Every position of every table, with its text and the number of cells that claim it."""
 
     def laid_out(find: BlockFinder, table: Column) -> Column:
-        grid = _dense(find, table, with_candidates=True)
-        return F.struct(table["table_no"].alias("table_no"), grid.alias("grid"))
+        shape = (table[name].alias(name) for name in ("table_no", "width"))
+        return F.struct(*shape, _lines(find, table).alias("lines"))
 
-    grids = _with_finder(lambda find: F.transform(_tables(find), lambda t: laid_out(find, t)))
-    return (
-        documents.select("run_id", F.inline(grids))
-        .selectExpr("run_id", "table_no", "posexplode(grid) AS (r, line)")
-        .selectExpr("run_id", "table_no", "r + 1 AS row_index", "posexplode(line) AS (c, cell)")
-        .selectExpr("run_id", "table_no", "row_index", "c + 1 AS column_index", "cell.*")
+    tables = _with_finder(lambda find: F.transform(_tables(find), lambda t: laid_out(find, t)))
+    # Each cell brings the blank positions before it, and the last also those after it.
+    stretches = _every_line(
+        documents.select("run_id", F.inline(tables)), "run_id", "table_no"
+    ).selectExpr(
+        "run_id",
+        "table_no",
+        "row_no + 1 AS row_index",
+        "inline(transform(columns, (number, at) -> struct(number, texts[at] AS text,"
+        " candidates[at] AS candidates, coalesce(get(columns, at - 1), 0) + 1 AS first,"
+        " if(at = size(columns) - 1, width, number) AS last)))",
+    )
+    return _counting(stretches, "column_index", "first", "last").selectExpr(
+        "run_id",
+        "table_no",
+        "row_index",
+        "column_index",
+        "if(column_index = number, text, '') AS text",
+        "if(column_index = number, candidates, 0) AS candidates",
     )
 
 

@@ -6,7 +6,7 @@ from wayledger.documents import events, headers, normalize, ocr
 from wayledger.operators.sizing import fan_out
 from wayledger.plans import ingest
 from wayledger.plans.bootstrap import bootstrapped_scratch_lake
-from wayledger.plans.merge import added_since
+from wayledger.plans.merge import added_since, merge_landed
 from wayledger.sources.tables import Tables, read_table
 from wayledger.storage.lake import Lake
 from wayledger.storage.scratch import materialize
@@ -20,21 +20,21 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out(headers.each_sheet_once(read_table(spark, data_dir, "document_grids")), "run_id")
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(events.decode(read_table(spark, data_dir, "arrival_events")))
+def _runs(lake: Lake, tables: Tables) -> DataFrame:
+    with ingest.admitted(lake, tables["arrival_events"], tables["ocr_documents"]) as runs:
+        return materialize(runs)
 
 
 def decode_arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's bucket, file and content tag. Invalid payloads are also quarantined."""
-    decoded = _decoded(spark, data_dir)
+    decoded = materialize(events.decode(read_table(spark, data_dir, "arrival_events")))
     Lake.scratch(spark).quarantined_events.insert_new(events.undecodable(decoded), "delivery_id")
     return decoded.drop("received_at", "payload")
 
 
 def admit_document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run per announced document content. Deliveries that can't start one are quarantined."""
-    documents = read_table(spark, data_dir, "ocr_documents")
-    return ingest.admit(Lake.scratch(spark), _decoded(spark, data_dir), documents)
+    return _runs(Lake.scratch(spark), Tables(spark, data_dir))
 
 
 def land_ocr_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def extract_document_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extraction stage and return the lines of the sheets that it published."""
     lake = Lake.scratch(spark)
     ingest.extract(lake, read_table(spark, data_dir, "ocr_documents"))
-    return ocr.sheet_lines(lake.sheets.read("sheets"))
+    return ocr.sheet_lines(lake.sheets.read())
 
 
 def document_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the normalization stage and return the records that it published."""
     lake = Lake.scratch(spark)
     ingest.normalize_sheets(lake, _sheets(spark, data_dir))
-    records = lake.records.read("records").withColumnRenamed("line_no", "row_no").drop("landed_at")
+    records = lake.records.read("records").select("run_id", "row_no", *headers.FIELDS)
     return records.withColumn("booking_date", records["booking_date"].cast("date"))
 
 
@@ -130,7 +130,22 @@ def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the document path up to the merge and return all that it set aside, with the reason."""
-    lake, documents = Lake.scratch(spark), read_table(spark, data_dir, "ocr_documents")
-    runs = materialize(ingest.admit(lake, _decoded(spark, data_dir), documents))
-    ingest.read_documents(lake, runs, documents)
+    lake, tables = Lake.scratch(spark), Tables(spark, data_dir)
+    ingest.read_documents(lake, _runs(lake, tables), tables["ocr_documents"])
     return ingest.quarantine(lake)
+
+
+def merge_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize all sheets, merge the files that this landed, and return the added bookings."""
+    lake = bootstrapped_scratch_lake(spark, data_dir)
+    before = lake.bookings.current()
+    ingest.normalize_sheets(lake, _sheets(spark, data_dir))
+    merge_landed(lake)
+    return added_since(lake, before, with_origin=True)
+
+
+def trace_booking_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the document path, then show each added value as scanned, normalized and published."""
+    tables, lake = Tables(spark, data_dir), bootstrapped_scratch_lake(spark, data_dir)
+    ingest.ingest(lake, tables["arrival_events"], tables["ocr_documents"])
+    return ingest.trace_bookings(lake)

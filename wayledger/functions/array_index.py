@@ -27,10 +27,6 @@ class ArrayIndex:
         bucket = self._bucket(key)
         return F.get(bucket["places"], F.array_position(bucket["keys"], key).cast("int") - 1)
 
-    def count(self, key: Column) -> Column:
-        keys = self._bucket(key)["keys"]
-        return F.size(keys) - F.size(F.array_remove(keys, key))
-
     def _bucket(self, key: Column) -> Column:
         return F.get(self._buckets, F.pmod(F.hash(key), F.size(self._buckets)))
 

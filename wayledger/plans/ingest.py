@@ -5,29 +5,43 @@ is data: it goes to a quarantine with its reason, isn't retried, and affects not
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.documents import events, normalize, ocr
-from wayledger.operators.joins import absent_from, fetch, held_keys, lookup, union_all
+from wayledger.documents import events, lineage, normalize, ocr
+from wayledger.operators.joins import absent_from, fetch, lookup, matching, union_all
 from wayledger.operators.sizing import fan_out
-from wayledger.plans.merge import MergeError, MergeReport, merge
+from wayledger.plans.merge import MergeError, MergeReport, merged
 from wayledger.storage.lake import Lake
 from wayledger.storage.run_store import RUNS
 from wayledger.storage.scratch import ScratchTable
-from wayledger.storage.store import Version
+from wayledger.storage.store import ROWS, Version
+from wayledger.storage.wide_table import ORIGINS
 
 log = logging.getLogger(__name__)
 
+_ARRIVAL = ("run_id", "document_key", "first_delivery_id", "first_received_at")
 
-def admit(lake: Lake, decoded: DataFrame, documents: DataFrame) -> DataFrame:
-    """Quarantine the decoded deliveries that can't become a run, and return the runs."""
-    identified = events.identify(decoded, documents)
-    refused = events.undecodable(decoded).unionByName(events.inadmissible(decoded, identified))
-    lake.quarantined_events.insert_new(refused, "delivery_id")
-    return events.admitted_runs(identified)
+
+@contextmanager
+def admitted(
+    lake: Lake,
+    deliveries: DataFrame,
+    documents: DataFrame,
+    rule: events.ArrivalRule = events.DEFAULT_RULE,
+) -> Iterator[DataFrame]:
+    """Quarantine the deliveries that can't become a run, and give the runs."""
+    with (
+        ScratchTable(events.decode(deliveries, rule)) as decoded,
+        ScratchTable(events.identify(decoded, documents)) as identified,
+    ):
+        refused = events.undecodable(decoded).unionByName(events.inadmissible(decoded, identified))
+        lake.quarantined_events.insert_new(refused, "delivery_id")
+        yield events.admitted_runs(identified)
 
 
 def land_responses(lake: Lake, documents: DataFrame) -> None:
@@ -41,33 +55,27 @@ def land_responses(lake: Lake, documents: DataFrame) -> None:
 
 
 def extract(lake: Lake, documents: DataFrame) -> Version:
-    """Land the responses, then publish their ``sheets`` and a ``quarantine`` of those without.
+    """Land the responses, then publish each run's sheet, or the ``reason`` why it has none.
 
     Returns the batch, for ``lake.sheets.read``.
     """
     land_responses(lake, documents)
-    with ScratchTable(ocr.sheets(fan_out(documents, "run_id"))) as extracted:
-        return lake.sheets.put(
-            extracted.selectExpr("run_id", "header IS NOT NULL AS has_table"),
-            sheets=extracted.where("header IS NOT NULL"),
-            quarantine=extracted.where("header IS NULL").selectExpr(
-                "run_id", "'extract' AS stage", "'no_table' AS reason", "string(NULL) AS fields"
-            ),
-        )
+    extracted = ocr.sheets(fan_out(documents, "run_id"))
+    return lake.sheets.put(extracted.withColumn("reason", F.when(F.isnull("lines"), "no_table")))
 
 
 def normalize_sheets(lake: Lake, sheets: DataFrame) -> Version:
     """Publish ``records``, ``rejects``, ``warnings``, a ``quarantine`` and counts per run.
 
     ``sheets`` has one row per run. Its ``landed_at``, by default now, orders the records in the
-    merge; their ``line_no`` is the sheet's row. Returns the batch, for ``lake.records.read``.
+    merge. Returns the batch, for ``lake.records.read``.
     """
     if "landed_at" not in sheets.columns:
         sheets = sheets.withColumn("landed_at", F.lit(datetime.now(UTC)))
     with ScratchTable(normalize.read_rows(sheets, "landed_at")) as rows:
         return lake.records.put(
             normalize.run_summary(rows).drop("booking_ids"),
-            records=normalize.accepted(rows).withColumnRenamed("row_no", "line_no"),
+            records=normalize.numbered_records(rows),
             rejects=normalize.rejects(rows),
             warnings=normalize.warnings(rows),
             quarantine=normalize.unusable_sheets(rows).selectExpr(
@@ -80,8 +88,8 @@ def read_documents(lake: Lake, runs: DataFrame, documents: DataFrame) -> tuple[V
     """Extract and normalize the documents of admitted runs. Returns both stages' batches."""
     extracted = extract(lake, fetch(documents, runs, "run_id"))
     arrivals = runs.selectExpr("run_id", "first_received_at AS landed_at")
-    sheets = lake.sheets.read("sheets", extracted).join(arrivals, "run_id")
-    return extracted, normalize_sheets(lake, sheets)
+    sheets = ocr.with_header(lake.sheets.read(RUNS, extracted).where("reason IS NULL"))
+    return extracted, normalize_sheets(lake, sheets.join(arrivals, "run_id"))
 
 
 def land_records(lake: Lake, records: DataFrame) -> Version:
@@ -98,48 +106,80 @@ def ingest(
 ) -> MergeReport | None:
     """Take arrival events all the way into the wide table, and write each run's outcome.
 
-    The ledger is written last, so after a stop the unfinished runs are simply done again.
-    ``skip_settled`` passes over runs that are in it already, except those that were still waiting
-    for their OCR response. Returns the merge's report, or None if no record was accepted.
+    The ledger is written last, so after a stop the unfinished runs are simply done again. Runs that
+    were waiting for their OCR response are taken up as soon as ``documents`` has it, with or
+    without a new event. ``skip_settled`` passes over announced runs that are in the ledger already,
+    unless they were rolled back. Returns the merge's report, or None if no record was accepted.
     """
     lake.bookings.require()
-    with ScratchTable(events.decode(deliveries, rule)) as decoded:
-        admitted = admit(lake, decoded, documents)
-        has_ledger = lake.ledger.current().number > 0
-        if skip_settled and has_ledger:
-            settled = lake.ledger.read().where("outcome != 'no_response'")
-            admitted = absent_from(admitted, settled, "run_id")
-        with ScratchTable(admitted) as runs:
+    has_ledger = lake.ledger.current().number > 0
+    with admitted(lake, deliveries, documents, rule) as announced:
+        due = announced.select(*_ARRIVAL)
+        if has_ledger:
+            earlier = ledger(lake)
+            waiting = earlier.where("outcome = 'no_response'").select(*_ARRIVAL)
+            passed = earlier.where("outcome != 'rolled_back'") if skip_settled else waiting
+            answered = matching(documents.select("run_id"), waiting, "run_id")
+            due = absent_from(due, passed, "run_id").unionByName(waiting.join(answered, "run_id"))
+        with ScratchTable(due) as runs:
             return None if has_ledger and runs.isEmpty() else _process(lake, runs, documents)
 
 
-def _process(lake: Lake, runs: DataFrame, documents: DataFrame) -> MergeReport | None:
-    extracted, normalized = read_documents(lake, runs, documents)
-    records = lake.records.read("records", normalized)
-    report = None if records.isEmpty() else merge(lake, records)
+def ledger(lake: Lake, run_id: str | None = None) -> DataFrame:
+    """The outcome of every ingested run, or of one, as it stands against the current table.
 
-    outcomes = _outcomes(
-        runs.join(lake.sheets.read(RUNS, extracted), "run_id", "left")
-        .join(lake.records.read(RUNS, normalized), "run_id", "left")
-        .join(_visibility(records, lake.bookings.read()), "run_id", "left")
+    A run whose merge a restore or a reload has undone is ``rolled_back``, with ``visible`` unknown.
+    """
+    entries = lake.ledger.read() if run_id is None else lake.ledger.read_run(RUNS, run_id)
+    undone = (F.col("outcome") == "merged") & ~lake.bookings.still_holds(F.col("table_version"))
+    return entries.withColumns(
+        {
+            "outcome": F.when(undone, "rolled_back").otherwise(F.col("outcome")),
+            "visible": F.when(~undone, F.col("visible")),
+        }
     )
-    with ScratchTable(outcomes) as ledger:
-        if failed := ledger.where("invisible > 0").first():
-            raise MergeError(f"Bookings of run {failed.run_id} are not in the table after merging.")
-        lake.ledger.put(ledger.drop("invisible"))
-    log.info("Ingested documents into %s: %s", lake.root, report or "no records")
-    return report
 
 
-def _visibility(records: DataFrame, table: DataFrame) -> DataFrame:
-    """Per run, how many of its distinct booking ids readers of the table can and can't see."""
-    present = held_keys(table, records, "booking_id").withColumn("found", F.lit(True))
+def _process(lake: Lake, runs: DataFrame, documents: DataFrame) -> MergeReport | None:
+    extracted, normalized = read_documents(lake, runs, documents)
+    records = lake.records.read("records", normalized)
+    progress = [
+        runs,
+        lake.sheets.read(RUNS, extracted).selectExpr("run_id", "reason IS NULL AS has_table"),
+        lake.records.read(RUNS, normalized),
+    ]
+    if records.isEmpty():
+        _settle(lake, [*progress, _visibility(records, records)], lake.bookings.current())
+        return None
+    with merged(lake, records) as outcome:
+        _settle(lake, [*progress, _visibility(records, outcome.present)], outcome.version)
+        return outcome.report
+
+
+def _visibility(records: DataFrame, present: DataFrame) -> DataFrame:
+    """Per run and distinct booking id, whether the id is ``visible`` in the table or not."""
+    found = present.select("booking_id", F.lit(1).alias("visible"))
     ids = records.select("run_id", "booking_id").distinct()
-    return (
-        lookup(ids, present, "booking_id", spread_by=["run_id"], key_source=records)
+    looked_up = lookup(ids, found, "booking_id", spread_by=["run_id"], key_source=records)
+    return looked_up.selectExpr("run_id", "visible", "if(visible IS NULL, 1, NULL) AS invisible")
+
+
+def _settle(lake: Lake, progress: list[DataFrame], table: Version) -> None:
+    """Write the ledger from what each stage knows of the runs, gathered in a single shuffle."""
+    facts = [*_ARRIVAL[1:], "has_table", "outcome", "accepted", "rejected"]
+    gathered = (
+        union_all(progress)
         .groupBy("run_id")
-        .agg(F.count("found").alias("visible"), F.count_if(F.isnull("found")).alias("invisible"))
+        .agg(
+            *[F.max(name).alias(name) for name in facts],
+            *[F.count(name).alias(name) for name in ("visible", "invisible")],
+        )
     )
+    with ScratchTable(_outcomes(gathered)) as entries:
+        if failed := entries.where("invisible > 0").first():
+            raise MergeError(f"Bookings of run {failed.run_id} are not in the table after merging.")
+        lake.ledger.put(entries.drop("invisible").withColumn("table_version", F.lit(table.number)))
+    log.info("Ingested documents into version %s of %s", table.number, lake.bookings.location)
 
 
 def _outcomes(progress: DataFrame) -> DataFrame:
@@ -152,12 +192,11 @@ def _outcomes(progress: DataFrame) -> DataFrame:
     )
     was_read = F.col("outcome").isin("ready", "no_records")
     return progress.select(
-        "run_id",
-        "document_key",
-        "first_received_at",
+        *_ARRIVAL,
         outcome.alias("outcome"),
         *[F.when(was_read, F.col(n)).otherwise(0).alias(n) for n in ("accepted", "rejected")],
-        *[F.coalesce(n, F.lit(0)).alias(n) for n in ("visible", "invisible")],
+        "visible",
+        "invisible",
     )
 
 
@@ -167,9 +206,22 @@ def quarantine(lake: Lake) -> DataFrame:
     found = union_all(
         [
             lake.quarantined_events.read(),
-            lake.sheets.read("quarantine"),
+            lake.sheets.read().where("reason IS NOT NULL").withColumn("stage", F.lit("extract")),
             lake.records.read("quarantine"),
             rows,
         ]
     )
     return found.select("stage", "reason", "delivery_id", "run_id", "row_no", "fields")
+
+
+def trace_bookings(lake: Lake, run_id: str | None = None) -> DataFrame:
+    """The lineage of every booking that ingestion added, or of those of one run. Only reads."""
+    table, version = lake.bookings, lake.bookings.require()
+    origins = table.read(ORIGINS, version).where("run_id IS NOT NULL")
+    kept = [(lake.records, "records"), (lake.responses, "responses"), (lake.ledger, RUNS)]
+    if run_id is None:
+        stages = [store.read(dataset) for store, dataset in kept]
+    else:
+        origins = origins.where(F.col("run_id") == run_id)
+        stages = [store.read_run(dataset, run_id) for store, dataset in kept]
+    return lineage.trace(table.read(ROWS, version).join(origins, "booking_id"), *stages)
