@@ -3,7 +3,7 @@
 import random
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from itertools import batched, count
 from unittest.mock import Mock
 
 import pytest
@@ -13,13 +13,13 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import METRIC_POINTS, QUERY_LOG
 from tests.samples import (
     announcement,
-    at,
     bus_payload,
     delivery,
     point,
     record,
     scanned_sheet,
     sheet_row,
+    with_stray_cell,
 )
 from tests.support import (
     assert_as_stated,
@@ -84,7 +84,7 @@ def run_with_a_stop(start: Callable, operation: str) -> None:
 
 
 def test_metric_windows_count_every_point_once(lake, inbox, odd_dir, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PARTS", 2)
+    monkeypatch.setattr(runner, "BATCHES_PER_FOLD", 3)
     inbox.add_shuffled("metric_points", METRIC_POINTS, files=4)
     run_with_a_stop(
         lambda: monitors.track_metrics(lake, inbox.stream("metric_points")), "micro-batch"
@@ -121,21 +121,15 @@ def test_sql_watch_counts_and_audits_every_statement_once(lake, inbox, odd_dir,
     assert len(lake.sql_watch.current().batches["rejected"]) == 1
 
 
-def test_alarms_follow_late_points_until_their_window_closes(lake, inbox):
-    def start():
-        return monitors.raise_alarms(lake, inbox.stream("metric_points"), patience="1 hour")
-
-    inbox.add(
-        "metric_points", point(0, "function/Errors/a", 1.0), point(900, "function/Errors", 0.0)
-    )
-    run_with_a_stop(start, "micro-batch")
-    inbox.add(
-        "metric_points", point(9, "function/Errors/b", 2.0), point(9_000, "function/Errors", 0.0)
-    )
-    start().awaitTermination()
-    inbox.add("metric_points", point(10, "function/Errors/a", 4.0))
-    start().awaitTermination()
-    assert_rows(monitors.firing_alarms(lake), [("function_errors", at(0), 3.0, 2)])
+def test_alarms_miss_no_window_when_the_newest_points_come_first(lake, inbox, data_dir):
+    points = sorted(stored_rows(data_dir, "metric_points"), key=lambda row: row["ts"], reverse=True)
+    for part in batched(points, len(points) // 3 + 1):
+        inbox.add("metric_points", *part)
+        run_with_a_stop(
+            lambda: monitors.raise_alarms(lake, inbox.stream("metric_points")), "micro-batch"
+        )
+    assert_as_stated(monitors.firing_alarms(lake), data_dir, "stream_alarms")
+    assert monitors.firing_alarms(lake).count() == len(stated(data_dir, "alarm_windows"))
 
 
 def test_the_queue_remembers_runs_across_a_restart(lake, inbox):
@@ -208,8 +202,9 @@ def test_ingestion_resumes_and_catches_up_on_a_late_response(spark, odd_lake, in
     run_with_a_stop(start, "merge")
     assert_rows(ledger(), [("a", "merged", 2, 1), ("b", "no_response", 0, 0)])
 
-    inbox.add("ocr_documents", scanned_sheet("b", sheet_row("G1"), sheet_row("G2")))
-    inbox.add("arrival_events", announcement(4, "a"), announcement(5, "b"))
+    late = scanned_sheet("b", sheet_row("G1"), sheet_row("G2"))
+    inbox.add("ocr_documents", with_stray_cell(late, 2**31 - 1, 2**31 - 1))
+    inbox.add("arrival_events", announcement(4, "a"))
     start().awaitTermination()
     assert_rows(ledger(), [("a", "merged", 2, 1), ("b", "merged", 2, 2)])
     assert_rows(added_since(odd_lake, before).select("booking_id"), [("G1",), ("G2",)])

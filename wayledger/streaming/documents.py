@@ -50,6 +50,7 @@ def ingest_documents(
     """Keep the wide table and the run ledger current as arrival events come.
 
     ``documents`` is called for every micro-batch, so that it can see newly stored OCR responses.
+    Each micro-batch also takes up the earlier runs whose response has come in the meantime.
     """
     lake.bookings.require()
 

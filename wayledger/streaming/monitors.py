@@ -1,21 +1,20 @@
 """Five-minute figures of metric points and SQL statements, kept current from their streams.
 
-Figures that must count every row are kept as partial aggregates in a table. Those combine in any
-order, so no row is ever too late and the stream holds no state.
+The figures are kept as partial aggregates in a table. Those combine in any order, so no row is
+ever too late and the stream holds no state.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayledger.functions.dates import WINDOW_SECONDS, window_start
-from wayledger.session import settings
+from wayledger.functions.dates import window_start
 from wayledger.sqlguard import guard
 from wayledger.storage.lake import Lake
 from wayledger.storage.scratch import ScratchTable
 from wayledger.storage.store import ROWS
 from wayledger.streaming.runner import add_partial_totals, start
-from wayledger.telemetry.windows import ALARMS, SERIES, watched, windowed
+from wayledger.telemetry.windows import SERIES, watched, windowed
 
 LATE_AFTER_SECONDS = 600
 
@@ -54,41 +53,27 @@ def metric_windows(lake: Lake) -> DataFrame:
     return _combine_points(lake.metric_windows.read()).selectExpr("window_start", *SERIES, *figures)
 
 
-def _latest_alarm_totals(updates: DataFrame) -> DataFrame:
-    return updates.groupBy("alarm", "window_start").agg(
-        F.max_by("total", "points").alias("total"), F.max("points").alias("points")
+def _combine_alarms(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("alarm", "window_start").agg(
+        F.sum("total").alias("total"), F.sum("points").alias("points")
     )
 
 
-def raise_alarms(
-    lake: Lake, points: DataFrame, every: str | None = None, patience: str = "6 hours"
-) -> StreamingQuery:
-    """Keep ``firing_alarms`` current, from the first micro-batch in which a window goes above zero.
-
-    An alarm is of use only while it is news, so a window is closed and its state dropped once it
-    lies ``patience`` behind the newest point. ``track_metrics`` still counts what comes after that.
-    """
-    totals = (
-        watched(points.where("value IS NOT NULL"))
-        .withWatermark("ts", patience)
-        .groupBy("alarm", F.window("ts", f"{WINDOW_SECONDS} seconds"))
-        .agg(F.sum("value").alias("total"), F.count("*").alias("points"))
-        .selectExpr("alarm", "window.start AS window_start", "total", "points")
+def raise_alarms(lake: Lake, points: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep ``firing_alarms`` current. Every point counts in its window, however late it comes."""
+    parts = watched(windowed(points)).selectExpr(
+        "alarm", "window_start", "value AS total", "1 AS points"
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that was published before has to be computed, for Spark to commit its state.
-        with ScratchTable(batch) as changed:
-            add_partial_totals(lake.alarms, batch_id, {ROWS: changed}, _latest_alarm_totals)
+        add_partial_totals(lake.alarms, batch_id, {ROWS: _combine_alarms(batch)}, _combine_alarms)
 
-    # The state is a row per alarm and open window; each partition of it costs a file per batch.
-    with settings(points.sparkSession, {"spark.sql.shuffle.partitions": str(len(ALARMS))}):
-        return start(totals, "alarms", [lake.alarms], add, every)
+    return start(parts, "alarms", [lake.alarms], add, every)
 
 
 def firing_alarms(lake: Lake) -> DataFrame:
     """The windows in which each alarm has fired so far, with their totals."""
-    return _latest_alarm_totals(lake.alarms.read()).where("total > 0")
+    return _combine_alarms(lake.alarms.read()).where("total > 0")
 
 
 def _combine_verdicts(parts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayledger.plans.bootstrap import bootstrapped_scratch_lake
+from wayledger.plans.ingest import ledger
 from wayledger.plans.merge import added_since
 from wayledger.sources.tables import read_table, stream_table
 from wayledger.storage.lake import Lake
@@ -24,7 +25,7 @@ def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_table(spark, data_dir, "arrival_events"),
         lambda: read_table(spark, data_dir, "ocr_documents"),
     ).awaitTermination()
-    return lake.ledger.read().select("run_id", "outcome", "accepted", "rejected", "visible")
+    return ledger(lake).select("run_id", "outcome", "accepted", "rejected", "visible")
 
 
 def stream_merge_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wayledger.storage.store import ROWS, ConcurrentWriteError, Store
+from wayledger.storage.store import ConcurrentWriteError, Store
 
 log = logging.getLogger(__name__)
 
 RETRY_PAUSES_SECONDS = (1, 4, 16, 64)
 BATCHES_PER_COMPACTION = 64
-MAX_PARTS = 32
+BATCHES_PER_FOLD = 32
+FOLDED_PART_BYTES = 32 << 20
 
 _NETWORK_FAILURES = (
     "java.net.ConnectException",
@@ -87,15 +88,14 @@ def add_partial_totals(
 ) -> None:
     """Append a micro-batch's partial aggregates, ``rows``, and any side outputs, once.
 
-    The batch id is published with them, which makes a repeated batch a no-op. When the parts pile
-    up, ``combine`` folds them into one; readers apply it too.
+    The batch id is published with them, which makes a repeated batch a no-op. Now and then
+    ``combine``, which readers apply too, folds the small parts into one. A part that has grown
+    large is left alone, so a fold never rewrites the history.
     """
     with store.change("micro-batch") as change:
         if batch_id <= change.base.notes.get("batch_id", -1):
             return
-        if len(change.base.batches.get(ROWS, ())) < MAX_PARTS:
-            change.append(datasets)
-        else:
-            change.replace({ROWS: combine(change.read().unionByName(datasets[ROWS]))})
-            change.append({name: rows for name, rows in datasets.items() if name != ROWS})
+        change.append(datasets)
         change.publish(batch_id=batch_id)
+    if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+        store.compact(FOLDED_PART_BYTES, fold=combine)
