@@ -57,8 +57,18 @@ def serve_guarded_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.serve(lake.bookings, _log(spark, data_dir))
 
 
+def _verified(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    lake = bootstrapped_scratch_lake(spark, data_dir)
+    log = fan_out(read_table(spark, data_dir, table), "query_id").where("result_cells IS NOT NULL")
+    served = serving.serve(lake.bookings, log, favoured=replies.stored_labels())
+    return replies.verified(log, served)
+
+
 def verify_logged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run again the statements that have a stored reply, and flag the replies that differ."""
-    lake = bootstrapped_scratch_lake(spark, data_dir)
-    answered = _log(spark, data_dir).where("result_cells IS NOT NULL")
-    return replies.verified(answered, serving.serve(lake.bookings, answered))
+    return _verified(spark, data_dir, "query_log")
+
+
+def verify_saved_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the replies that were saved for verification, allowing either side of a tie."""
+    return _verified(spark, data_dir, "saved_replies")

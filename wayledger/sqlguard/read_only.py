@@ -1,10 +1,8 @@
 """Running accepted statements so that they can read the wide table and do nothing else."""
 
-import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from decimal import Decimal
 from threading import Event, Thread
 from typing import NamedTuple
 from uuid import uuid4
@@ -12,21 +10,20 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from wayledger.operators.sizing import estimated_bytes, shuffle_partitions
-from wayledger.sqlguard.dialect import VIEW
-from wayledger.sqlguard.rankings import Question, rank_together
-from wayledger.storage.store import ROWS
+from wayledger.operators.joins import union_all
+from wayledger.operators.sizing import estimated_bytes, fits_one_split, shuffle_partitions
+from wayledger.sqlguard.dialect import FUNCTIONS, VIEW, as_json, with_nulls_last
+from wayledger.storage.store import ROWS, Version
 from wayledger.storage.wide_table import WideTable
 
-TIMEOUT_SECONDS = 45
-
 _BYTES_PER_PARTITION = 4 << 20
 _TIME_ZONE = "spark.sql.session.timeZone"
 _OWN_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.crossJoin.enabled": "false",
     # Cores are kept busy by running statements side by side, not by cutting small files up.
     "spark.sql.files.minPartitionNum": "1",
 }
@@ -37,82 +34,113 @@ _SIDE_EFFECT = re.compile(
 )
 
 _SPARK_ERRORS = (PySparkException, Py4JJavaError)
-# What a value raises that Spark can hold but Python or JSON can't, such as the year 10000.
-_VALUE_ERRORS = (ValueError, OverflowError, TypeError)
 
+_WHOLE_TYPES = ("byte", "short", "integer", "long")
+_MAY_ROUND = re.compile(r"(?i)/|\bas (?:tiny|small|big)?int")
 _RECANCEL_SECONDS = 0.2
-_JSON = json.JSONEncoder(
-    ensure_ascii=False,
-    default=lambda value: float(value) if isinstance(value, Decimal) else str(value),
-)
 
 
-class Reply(NamedTuple):
-    """The outcome of one statement. Each row is a JSON array of typed values."""
+class Outcome(NamedTuple):
+    """How one statement fared, and the columns of its reply."""
 
+    request: int
     status: str
     error: str | None = None
     column_names: list[str] | None = None
     column_types: list[str] | None = None
-    rows: list[str] | None = None
+
+
+class _Refused(Exception):
+    """The statement is valid, but won't be run."""
 
 
 class ReadOnlySession:
-    """A session of its own over the current version of the wide table. Safe to share by threads."""
+    """A session of its own over one version of the wide table. Safe to share by threads."""
 
-    def __init__(self, table: WideTable, timeout_seconds: float = TIMEOUT_SECONDS) -> None:
+    def __init__(self, table: WideTable, version: Version, timeout_seconds: float | None) -> None:
         self._timeout_seconds = timeout_seconds
         self._spark = spark = table.spark.newSession()
-        version = table.require()
         whole = table.read(ROWS, version)
-        # Thousands of statements on a small table shouldn't each pay for a large shuffle.
+        # Thousands of statements on a small table shouldn't each pay for a large, adaptive plan.
         enough = estimated_bytes(whole) // _BYTES_PER_PARTITION + 1
         inherited = {
             "spark.sql.shuffle.partitions": min(shuffle_partitions(whole), enough),
+            "spark.sql.adaptive.enabled": not fits_one_split(whole),
             _TIME_ZONE: table.spark.conf.get(_TIME_ZONE),
         }
         for name, value in (inherited | _OWN_SETTINGS).items():
             spark.conf.set(name, value)
-        spark.sql("CREATE TEMPORARY FUNCTION truncate(x DOUBLE) RETURNS DOUBLE RETURN x - x % 1")
-        self._rows = WideTable(spark, table.root).read(ROWS, version)
-        self._rows.createTempView(VIEW)
-        (self._relation,) = _stored_relations(self._rows)
+        for function in FUNCTIONS:
+            spark.sql(f"CREATE TEMPORARY FUNCTION {function}")
+        rows = WideTable(spark, table.location).read(ROWS, version)
+        rows.createTempView(VIEW)
+        (self._relation,) = _stored_relations(_resolved_plans(rows))
         self._parser = spark._jsparkSession.sessionState().sqlParser()
-
-    def run(self, sql: str, max_rows: int) -> Reply:
-        """Run a statement in Spark's dialect. Its failure, refusal or timeout is a reply too."""
-        try:
-            with self._deadline():
-                # Spark runs a write as soon as it is submitted, so its parse is looked at first.
-                if _SIDE_EFFECT.search(self._parser.parsePlan(sql).treeString()):
-                    return Reply("refused", "The statement would write or run a script.")
-                result = self._spark.sql(sql)
-                # The guard misses tables that follow a comma; the resolved plan misses none.
-                if not all(map(self._relation.sameResult, _stored_relations(result))):
-                    return Reply("refused", f"Only {VIEW} may be read.")
-                return _answer(result.dtypes, result.take(max_rows))
-        except TimeoutError as error:
-            return Reply("timed_out", str(error))
-        except (*_SPARK_ERRORS, *_VALUE_ERRORS) as error:
-            return Reply("failed", _first_line(error))
-
-    def run_shared(self, questions: Sequence[Question]) -> list[Reply] | None:
-        """Answer questions on one ranking from a shared scan; None if any of them fails it."""
-        ranking = questions[0].ranking
-        conditions = [question.condition for question in questions]
-        depth = max(question.ranks.stop for question in questions)
+        expressions = spark._jvm.org.apache.spark.sql.catalyst.expressions
+        self._written_cast = expressions.Cast.USER_SPECIFIED_CAST()
+
+    def write_replies(self, requests: Sequence[Row], folder: str) -> list[Outcome]:
+        """Have the executors write each request's ``rows``, as JSON arrays, below the folder.
+
+        The statements go to Spark as one job. If that fails, each is run alone to learn which did.
+        """
+        outcomes, replies = {}, {}
+        for request in requests:
+            try:
+                result = self._resolve(request.statement)
+                replies[request.request] = _as_reply(result, request)
+                names, types = map(list, zip(*result.dtypes))
+                outcomes[request.request] = Outcome(request.request, "ok", None, names, types)
+            except (_Refused, *_SPARK_ERRORS) as error:
+                outcomes[request.request] = _failure(request.request, error)
+        if replies and self._write(list(replies.values()), folder):
+            for number, reply in replies.items():
+                if error := self._write([reply], folder):
+                    outcomes[number] = _failure(number, error)
+        return list(outcomes.values())
+
+    def _resolve(self, statement: str) -> DataFrame:
+        sql = with_nulls_last(statement)
+        # Spark runs a write as soon as it is submitted, so its parse is looked at first.
+        parsed = self._parser.parsePlan(sql).treeString()
+        if _SIDE_EFFECT.search(parsed):
+            raise _Refused("The statement would write or run a script.")
+        if re.search(r"(?m)^[ :+'-]*Join Cross", parsed):
+            raise _Refused("A cross join would pair every booking with every other.")
+        result = self._spark.sql(sql)
+        plans = _resolved_plans(result)
+        # The guard misses tables that follow a comma; the resolved plan misses none.
+        if not all(map(self._relation.sameResult, _stored_relations(plans))):
+            raise _Refused(f"Only {VIEW} may be read.")
+        if _MAY_ROUND.search(sql) and any(map(self._rounds_by_dialect, _expressions(plans))):
+            raise _Refused(
+                "Dialects disagree on dividing whole numbers and on casting a fraction to one."
+                " Cast to double, or apply round or floor first."
+            )
+        return result
+
+    def _rounds_by_dialect(self, expression: JavaObject) -> bool:
+        def is_whole(node: JavaObject) -> bool:
+            return node.dataType().typeName() in _WHOLE_TYPES
+
+        def was_widened(node: JavaObject) -> bool:
+            written = node.getTagValue(self._written_cast).isDefined()
+            return node.nodeName() == "Cast" and not written and is_whole(node.child())
+
+        if expression.nodeName() == "Cast" and is_whole(expression):
+            source = expression.child()
+            fractional = source.dataType().typeName().startswith(("double", "float", "decimal"))
+            return fractional and not (source.nodeName() == "Round" and source.scale().sql() == "0")
+        operands = _items(expression.children())
+        return expression.nodeName() == "Divide" and all(map(was_widened, operands))
+
+    def _write(self, replies: list[DataFrame], folder: str) -> Exception | None:
         try:
             with self._deadline():
-                result = rank_together(self._rows, ranking, conditions, depth)
-                ranked = sorted(result.collect())
-        except (TimeoutError, *_SPARK_ERRORS):
-            return None
-        types = dict(result.dtypes)
-        columns = [(ranking.column, types["label"]), (ranking.alias, types["figure"])]
-        rows: list[list] = [[] for _ in questions]
-        for condition, _, *row in ranked:
-            rows[condition].append(row)
-        return [_answer(columns, own[question.ranks]) for question, own in zip(questions, rows)]
+                union_all(replies).write.parquet(f"{folder}/{uuid4().hex}")
+        except (TimeoutError, *_SPARK_ERRORS) as error:
+            return error
+        return None
 
     @contextmanager
     def _deadline(self) -> Iterator[None]:
@@ -140,20 +168,46 @@ class ReadOnlySession:
             context.removeJobTag(tag)
 
 
-def _answer(columns: Sequence[tuple[str, str]], rows: Sequence[Sequence]) -> Reply:
-    names, types = map(list, zip(*columns))
-    return Reply("ok", None, names, types, [_JSON.encode(row) for row in rows])
+def _as_reply(result: DataFrame, request: Row) -> DataFrame:
+    """One row that lists the result's first ``max_rows`` rows in order."""
+    names = [f"c{number}" for number in range(len(result.columns))]
+    line = f"'[' || concat_ws(', ', {', '.join(map(as_json, names))}) || ']'"
+    return (
+        result.toDF(*names)
+        .limit(request.max_rows)
+        .selectExpr(f"struct(monotonically_increasing_id(), {line} AS line) AS row")
+        .selectExpr(f"{request.request}L AS request", "sort_array(collect_list(row)).line AS rows")
+    )
 
 
-def _stored_relations(result: DataFrame) -> list[JavaObject]:
-    """The leaves of a resolved plan and its subqueries, other than literal rows and CTE names."""
+def _failure(request: int, error: Exception) -> Outcome:
+    status = {_Refused: "refused", TimeoutError: "timed_out"}.get(type(error), "failed")
+    return Outcome(request, status, _first_line(error))
+
+
+def _resolved_plans(result: DataFrame) -> list[JavaObject]:
     plan = result._jdf.queryExecution().analyzed()
-    parts = [plan, *_items(plan.subqueriesAll())]
-    leaves = [leaf for part in parts for leaf in _items(part.collectLeaves())]
+    return [plan, *_items(plan.subqueriesAll())]
+
+
+def _stored_relations(plans: list[JavaObject]) -> list[JavaObject]:
+    """The leaves of the plans, other than literal rows and CTE names."""
+    leaves = [leaf for plan in plans for leaf in _items(plan.collectLeaves())]
     harmless = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef")
     return [leaf for leaf in leaves if leaf.nodeName() not in harmless]
 
 
+def _expressions(plans: list[JavaObject]) -> Iterator[JavaObject]:
+    def below(nodes: list[JavaObject]) -> Iterator[JavaObject]:
+        for node in nodes:
+            yield node
+            if node.nodeName() != "View":
+                yield from below(_items(node.children()))
+
+    for step in below(plans):
+        yield from below(_items(step.expressions()))
+
+
 def _items(sequence: JavaObject) -> list[JavaObject]:
     return [sequence.apply(index) for index in range(sequence.size())]
 
