@@ -54,7 +54,6 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, name, pushed):
         ("destination_lookup", 1),
         ("closed_domain_frequencies", 2),
         ("destination_pairs", 2),
-        ("metrics_by_dimension", 4),
         ("group_total_crosscheck", 5),
     ],
 )
@@ -71,3 +70,10 @@ def test_the_wide_rows_need_no_broadcast_and_shuffle_bookings_by_id_once(spark,
     assert "Broadcast" not in plan and "_salt" in plan
     by_booking = re.findall(r"Exchange hashpartitioning\(booking_id", plan)
     assert len(by_booking) == len(["bookings", "summed payments"])
+
+
+def test_the_distinct_count_by_dimension_shuffles_nothing_but_its_keys(spark, odd_dir):
+    plan = final_plan(QUERIES["metrics_by_dimension"](spark, odd_dir))
+    by_customer = re.findall(r"\(keys?=\[[^]]*customer_id[^]]*\], functions=\[(.*?)\]", plan)
+    assert by_customer and not any(by_customer)
+    assert plan.count("FileScan") == 2 and "Join" not in plan

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wayledger.metrics.definitions import measure
 from wayledger.operators.dedup import distinct_ids
 from wayledger.operators.joins import lookup
-from wayledger.operators.ordering import with_running
 from wayledger.operators.sizing import shuffle_partitions
 
 CITIES_PER_TILE = 500
@@ -17,12 +16,9 @@ _SKETCH_LOG_REGISTERS = 14
 
 def by_country(rows: DataFrame) -> DataFrame:
     """Countries ranked by distinct customers with a booking."""
-    countries = measure(rows, "customers", "bookings", by=["customer_country"]).selectExpr(
-        "*", "-customers AS fewer", "customer_country IS NULL AS unknown", "1 AS place"
-    )
-    order = ["fewer", "unknown", "customer_country"]
-    ranked = with_running(countries, [], order, sums={"rank": "place"})
-    return ranked.selectExpr("customer_country", "customers", "bookings", "int(rank) AS rank")
+    countries = measure(rows, "customers", "bookings", by=["customer_country"])
+    order = Window.orderBy(F.desc("customers"), F.asc_nulls_last("customer_country"))
+    return countries.withColumn("rank", F.row_number().over(order))
 
 
 def per_customer(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.arrays import melt
 from wayledger.functions.money import money_sum, percent
+from wayledger.operators.joins import union_all
 
 METRICS: dict[str, Callable[[], Column]] = {
     "bookings": lambda: F.count("*"),
@@ -28,6 +29,7 @@ METRICS: dict[str, Callable[[], Column]] = {
     "first_date": lambda: F.min("booking_date"),
     "last_date": lambda: F.max("booking_date"),
 }
+_DISTINCT_COUNTS = ("customers", "destinations")
 
 
 def metric(name: str) -> Column:
@@ -43,7 +45,15 @@ def measure(rows: DataFrame, *names: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def measure_each(rows: DataFrame, *names: str, dimensions: Sequence[str]) -> DataFrame:
-    """Named metrics by each dimension apart, in one pass: a row per ``dimension`` and ``value``."""
+    """Named metrics by each dimension apart: a row per ``dimension`` and ``value``.
+
+    A distinct count shuffles a row per group and counted value. It is aggregated by itself, so that
+    the buffers of the other metrics don't travel with those rows. Each such count reads ``rows``
+    once more.
+    """
     as_text = {name: F.col(name).cast("string") for name in dimensions}
-    melted = rows.select("*", melt(as_text, "dimension", "value"))
-    return measure(melted, *names, by=["dimension", "value"])
+    melted, cell = rows.select("*", melt(as_text, "dimension", "value")), ["dimension", "value"]
+    additive = [name for name in names if name not in _DISTINCT_COUNTS]
+    groups = [additive, *([name] for name in names if name in _DISTINCT_COUNTS)]
+    parts = union_all(measure(melted, *group, by=cell) for group in groups if group)
+    return parts.groupBy(cell).agg(*[F.max(name).alias(name) for name in names])

@@ -16,6 +16,7 @@ from wayledger.metrics.definitions import measure, measure_each
 from wayledger.operators.dedup import distinct_ids, kept
 from wayledger.sources.tables import Tables, read_table
 from wayledger.storage.lake import Lake
+from wayledger.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +47,10 @@ def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline metrics by destination, product, country, airline, year and month."""
+    rows = _rows(spark, data_dir, "payments", "flights", "customers")
+    unused = ("booking_id", "booking_date", "status", "customer_name", "last_payment_method")
     return measure_each(
-        _rows(spark, data_dir, "payments", "flights", "customers"),
+        materialize(rows.drop(*unused)),
         "bookings",
         "customers",
         "confirmed_revenue",
