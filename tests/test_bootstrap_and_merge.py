@@ -5,8 +5,11 @@ import json
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_TABLES
 from tests.samples import record
@@ -15,11 +18,14 @@ from wayledger.bookings.wide import WIDE_COLUMNS
 from wayledger.plans import merge as merging
 from wayledger.plans import validation
 from wayledger.plans.bootstrap import BootstrapReport, bootstrap, load_csv_sources
+from wayledger.plans.drills import stop_before_publishing
 from wayledger.plans.merge import MergeError, MergeReport, added_since, merge, merge_folder
-from wayledger.quality.table_checks import rule_breaches
-from wayledger.sources.csv_folders import load_summary
+from wayledger.session import settings
+from wayledger.sources.csv_folders import load_summary, read_csv_folders
 from wayledger.sources.schemas import OPERATIONAL_SOURCES, RECORD_FIELDS
 from wayledger.sources.tables import Tables
+from wayledger.storage import files
+from wayledger.storage.scratch import materialize
 from wayledger.storage.store import ROWS, NotPublishedError
 
 BASE_ROWS = 14
@@ -65,6 +71,16 @@ def test_csv_text_survives_unchanged(lake):
     assert_rows(loaded, [row.values() for row in rows])
 
 
+@pytest.mark.parametrize(("name", "splittable"), [('a "b", c', True), ('5" x\ny', False)])
+def test_large_csv_files_are_split_unless_they_hold_line_breaks(spark, lake, name, splittable):
+    rows = [{"customer_id": f"C{n}", "customer_name": name} for n in range(2_000)]
+    export_csv(lake.raw_dir, {"customers": rows})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        customers = read_csv_folders(spark, lake.raw_dir)["customers"]
+        assert (customers.rdd.getNumPartitions() > 1) == splittable
+        assert_rows(customers.select(*rows[0]), [row.values() for row in rows])
+
+
 def test_malformed_csv_records_are_kept_and_logged(lake):
     # Deliberately corrupted, made-up records.
     export_csv(
@@ -135,15 +151,52 @@ def test_a_merge_that_loses_rows_is_not_published(spark, odd_lake, monkeypatch):
     assert (table.current().number, table.backups(), table.unused_folders()) == (1, [], [])
 
 
-def test_leftovers_of_a_killed_merge_stay_invisible(spark, odd_lake):
+def outside_view(lake) -> list[tuple]:
+    """What another engine reads, knowing only the table's folder."""
+    found = duckdb.sql(f"SELECT * FROM '{lake.root}/curated/booking_analytics/**/*.parquet'")
+    assert found.columns == list(WIDE_COLUMNS)
+    return found.fetchall()
+
+
+def test_leftovers_of_a_killed_merge_stay_invisible(spark, odd_lake, monkeypatch):
     table, batch = odd_lake.bookings, records(spark, record("r", 1, "N1"))
-    merging.write_new_rows(table.change("merge"), batch)
+    with monkeypatch.context() as killed:
+        killed.setattr(files.NewFolder, "remove", lambda folder: None)
+        stop_before_publishing(merge, odd_lake, batch)
     leftovers = table.unused_folders()
-    assert leftovers and table.read().count() == BASE_ROWS
+    assert leftovers and table.read().count() == len(outside_view(odd_lake)) == BASE_ROWS
     assert merge(odd_lake, batch).added == 1
     assert (table.read().count(), table.unused_folders()) == (BASE_ROWS + 1, leftovers)
 
 
+def test_the_shared_location_follows_every_change(spark, odd_lake, odd_dir):
+    table, sources = odd_lake.bookings, Tables(spark, odd_dir)
+    untouched = files_in(odd_lake.root)
+    stop_before_publishing(bootstrap, odd_lake, sources)
+    assert files_in(odd_lake.root) == untouched
+    steps = [
+        (lambda: merge(odd_lake, records(spark, record("r", 1, "N1"))), 1),
+        (lambda: merge(odd_lake, records(spark, record("r", 1, "N2"))), 2),
+        (table.compact, 2),
+        (table.restore, 1),
+        (lambda: bootstrap(odd_lake, sources), 0),
+    ]
+    for step, added in steps:
+        step()
+        assert len(outside_view(odd_lake)) == BASE_ROWS + added
+        assert_rows(table.read(), outside_view(odd_lake))
+
+
+def test_the_next_job_finishes_the_moves_of_one_that_died(spark, odd_lake, monkeypatch):
+    batch = records(spark, record("r", 1, "N1"))
+    with monkeypatch.context() as dying, pytest.raises(OSError, match="power cut"):
+        dying.setattr(files, "move", Mock(side_effect=OSError("power cut")))
+        merge(odd_lake, batch)
+    assert len(outside_view(odd_lake)) == BASE_ROWS
+    assert merge(odd_lake, batch).already_present == 1
+    assert len(outside_view(odd_lake)) == BASE_ROWS + 1
+
+
 def test_restore_undoes_one_merge_however_often_it_is_run(spark, odd_lake):
     table = odd_lake.bookings
     for booking_id in ("N1", "N2"):
@@ -167,6 +220,18 @@ def test_merge_reads_plain_json_lines_beside_audit_files(odd_lake, tmp_path):
     assert_rows(added.select("booking_id", "total_amount", "run_id"), [("N1", 400.0, "run-7")])
 
 
+def test_the_first_line_of_a_plain_file_wins_across_splits(spark, odd_lake, tmp_path):
+    lines = [record("", 0, f"N{n % 7}", total_amount=900.0 - n) for n in range(60)]
+    content = "\n".join(json.dumps({name: line[name] for name in RECORD_FIELDS}) for line in lines)
+    (tmp_path / "records.jsonl").write_text(content)
+    before = odd_lake.bookings.current()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        merge_folder(odd_lake, str(tmp_path / "records.jsonl"))
+    added = added_since(odd_lake, before, with_origin=True)
+    expected = [(f"N{n}", 900.0 - n, n + 1) for n in range(7)]
+    assert_rows(added.select("booking_id", "total_amount", "line_no"), expected)
+
+
 def test_a_broken_json_line_stops_the_merge(odd_lake, tmp_path):
     # A made-up line, cut off on purpose.
     (tmp_path / "cut.jsonl").write_text('{"booking_id": "N1"}\n{"booking_id": "N')
@@ -184,8 +249,30 @@ def test_validation_notices_a_damaged_table(spark, odd_lake):
     assert (baseline.duplicate_ids, baseline.bad_flags, baseline.ok) == (1, 1, False)
     balance = validation.check_merge(odd_lake, before, records(spark))
     assert {"bookings", "total_amount"} <= {row.measure for row in balance.collect() if not row.ok}
-    broken = rule_breaches(table.read()).where("derived AND breaches > 0").select("rule")
-    assert_rows(broken, [("flags",), ("revenue",)])
+    broken = validation.check_rules(odd_lake).where("derived AND breaches > 0")
+    assert_rows(broken.select("origin", "rule"), [("base", "flags"), ("base", "revenue")])
+
+
+def test_expected_figures_and_rows_expose_a_damaged_table(spark, odd_lake, odd_dir):
+    validation.expect_figures(odd_lake, Tables(spark, odd_dir))
+    sound = materialize(odd_lake.bookings.read())
+    assert validation.check_figures(odd_lake).where("NOT ok").isEmpty()
+    altered = F.expr("confirmed_revenue + if(booking_id = 'B1', 5, 0.0001)")
+    odd_lake.bookings.publish(sound.withColumn("confirmed_revenue", altered))
+    validation.record_baseline(odd_lake)
+
+    departing = validation.check_figures(odd_lake).where("NOT ok")
+    assert_rows(departing.select("measure"), [("confirmed_revenue",)])
+    given = spark.sql("SELECT 15 AS bookings, 0 AS bad_flags")
+    assert_rows(
+        validation.check_figures(odd_lake, given),
+        [("bookings", 15.0, 14.0, False), ("bad_flags", 0.0, 0.0, True)],
+    )
+    compared = validation.check_rows(odd_lake, sound.replace("B2", "gone", "booking_id"))
+    assert_rows(
+        compared.where("verdict != 'equal'"),
+        [("B1", "different", ["confirmed_revenue"]), ("gone", "missing", None)],
+    )
 
 
 def test_validation_notices_a_wrong_schema(odd_lake):

@@ -1,12 +1,42 @@
 """Checks of the wide table as readers see it, rather than as it was meant to be written."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayledger.bookings.records import new_records
-from wayledger.bookings.wide import record_rows
-from wayledger.quality import table_checks
+from wayledger.bookings.wide import record_rows, wide_rows
+from wayledger.quality import reconciliation, table_checks
+from wayledger.sources.tables import Sources
 from wayledger.storage.lake import Lake
 from wayledger.storage.store import ROWS, Version
+from wayledger.storage.wide_table import ORIGINS
+
+
+def expect_figures(lake: Lake, sources: Sources) -> None:
+    """Before a load, work out from the sources what it should give, and record that."""
+    lake.report("expected").publish(table_checks.baseline(wide_rows(sources)))
+
+
+def check_figures(lake: Lake, expected: DataFrame | None = None) -> DataFrame:
+    """The published table against one row of expected figures, by default the recorded ones."""
+    expected = lake.report("expected").read() if expected is None else expected
+    return table_checks.departures(expected, table_checks.baseline(lake.bookings.read()))
+
+
+def check_rows(lake: Lake, expected: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Expected wide rows against the published rows of their bookings."""
+    return reconciliation.compare_rows(expected, lake.bookings.read(), labels)
+
+
+def check_rules(lake: Lake) -> DataFrame:
+    """The published rows that break each row rule, those of sources and of documents apart."""
+    table, version = lake.bookings, lake.bookings.require()
+    merged = table.read(ORIGINS, version).where("run_id IS NOT NULL")
+    rows = table.read(ROWS, version).join(merged, "booking_id", "left")
+    origin = F.when(F.isnull("run_id"), "base").otherwise("document")
+    return table_checks.rule_breaches(rows.withColumn("origin", origin))
 
 
 def record_baseline(lake: Lake) -> DataFrame:

@@ -1,17 +1,22 @@
 """Data-quality and reconciliation reports as queries over a directory of input tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wayledger.bookings.records import first_records, new_records
+from wayledger.bookings.records import each_record_once, first_records, new_records
 from wayledger.bookings.wide import record_rows, wide_rows
 from wayledger.metrics.sales import GOLDEN_INPUTS, golden_answers
 from wayledger.operators.dedup import distinct_ids
 from wayledger.plans import validation
-from wayledger.plans.bootstrap import bootstrapped_scratch_lake
+from wayledger.plans.bootstrap import bootstrap, bootstrapped_scratch_lake
 from wayledger.plans.merge import merge
 from wayledger.quality import reconciliation, source_checks, table_checks
+from wayledger.sources.schemas import RECORD_FIELDS
 from wayledger.sources.tables import Tables, read_table
-from wayledger.storage.scratch import ScratchTable
+from wayledger.storage.lake import Lake
+from wayledger.storage.scratch import ScratchTable, materialize
 
 
 def _added_rows(tables: Tables) -> DataFrame:
@@ -103,9 +108,35 @@ def open_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the merged table, from sources and documents alike, break each row rule."""
-    tables = Tables(spark, data_dir)
-    return table_checks.rule_breaches(wide_rows(tables).unionByName(_added_rows(tables)))
+    """Publish and merge, then count the rows of each origin that break each row rule."""
+    lake = bootstrapped_scratch_lake(spark, data_dir)
+    merge(lake, read_table(spark, data_dir, "incoming_records"))
+    return validation.check_rules(lake)
+
+
+def _loaded_and_merged(
+    lake: Lake, records: DataFrame, check: Callable[[Lake], DataFrame]
+) -> DataFrame:
+    """A check of the table as published now, and again after merging the records."""
+    loaded = check(lake).selectExpr("'loaded' AS stage", "*")
+    merge(lake, records)
+    return loaded.union(check(lake).selectExpr("'merged' AS stage", "*"))
+
+
+def compare_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures expected from the sources against the table after its load and after a merge."""
+    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    validation.expect_figures(lake, tables)
+    bootstrap(lake, tables)
+    return _loaded_and_merged(lake, tables["incoming_records"], validation.check_figures)
+
+
+def compare_expected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide row that each record states against the table after its load and after a merge."""
+    records, labels = read_table(spark, data_dir, "incoming_records"), ("run_id", "line_no")
+    expected = materialize(record_rows(each_record_once(records, *RECORD_FIELDS), *labels))
+    check = partial(validation.check_rows, expected=expected, labels=labels)
+    return _loaded_and_merged(bootstrapped_scratch_lake(spark, data_dir), records, check)
 
 
 def golden_answer_drift(spark: SparkSession, data_dir: str) -> DataFrame:

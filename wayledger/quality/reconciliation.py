@@ -1,13 +1,16 @@
 """Documents against the operational sources: what an insert-only merge never looks at."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.bookings.records import each_record_once
-from wayledger.functions.arrays import melt
+from wayledger.bookings.wide import WIDE_COLUMNS
+from wayledger.functions.arrays import melt, names_where
 from wayledger.functions.money import cents
 from wayledger.operators.dedup import kept
-from wayledger.operators.joins import lookup, union_all
+from wayledger.operators.joins import lookup, matching, union_all
 from wayledger.quality.table_checks import provider_misfit
 
 OPEN_FIELDS = ("destination_city", "customer_country", "airline", "hotel_name")
@@ -45,6 +48,34 @@ def compare_bookings(base: DataFrame, stated: DataFrame) -> DataFrame:
     )
 
 
+def compare_rows(
+    expected: DataFrame, actual: DataFrame, labels: Sequence[str] = (), tolerance: float = 0.005
+) -> DataFrame:
+    """Per expected row, whether the table has its booking and which of its wide columns disagree.
+
+    Whichever wide columns ``expected`` has are compared, and its ``labels`` are passed through.
+    Doubles agree within the tolerance, other values if equal, and null only with null.
+    """
+    compared = [name for name in list(WIDE_COLUMNS)[1:] if name in expected.columns]
+    values = F.struct(*[F.col(name).cast(WIDE_COLUMNS[name]).alias(name) for name in compared])
+    wanted = expected.select(*labels, "booking_id", values.alias("wanted"))
+    found = matching(actual, expected, "booking_id").select("booking_id", values.alias("found"))
+
+    def differs(name: str) -> Column:
+        left, right = F.col("wanted")[name], F.col("found")[name]
+        close = F.abs(left - right) <= tolerance if WIDE_COLUMNS[name] == "double" else F.lit(False)
+        return ~(left.eqNullSafe(right) | close.eqNullSafe(True))
+
+    differing = F.when(F.isnotnull("found"), names_where({n: differs(n) for n in compared}))
+    verdict = F.when(F.isnull("found"), "missing").when(F.size(differing) == 0, "equal")
+    return lookup(wanted, found, "booking_id", spread_by=[*labels, "wanted"]).select(
+        *labels,
+        "booking_id",
+        verdict.otherwise("different").alias("verdict"),
+        differing.alias("differing_columns"),
+    )
+
+
 def identity_conflicts(customers: DataFrame, records: DataFrame) -> DataFrame:
     """Records that give a known customer another name or country."""
     known = kept(customers, "customer_name", "country").toDF(

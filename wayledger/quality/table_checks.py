@@ -9,13 +9,15 @@ from pyspark.sql.types import StructType
 from wayledger.bookings.wide import WIDE_COLUMNS
 from wayledger.domains import CLOSED_DOMAINS, PROVIDER_PRODUCTS
 from wayledger.functions.arrays import melt
-from wayledger.functions.money import money_sum, money_sum_or_zero, percent, sums_agree
+from wayledger.functions.money import cents, money_sum, money_sum_or_zero, percent, sums_agree
 from wayledger.metrics.definitions import metric
 from wayledger.operators.dedup import distinct_ids
 from wayledger.operators.joins import union_all
 
 SUMMED_COLUMNS = ("total_amount", "confirmed_revenue", "approved_paid_amount", "payment_gap")
 
+_DATE_FIGURES = ("first_date", "last_date")
+_ROUNDED_FIGURES = (*SUMMED_COLUMNS, "mean_coverage_pct")
 _PAID_OUT_OF_RANGE = "total_amount > 0 AND approved_paid_amount NOT BETWEEN 0 AND total_amount"
 
 
@@ -52,6 +54,34 @@ def baseline(rows: DataFrame) -> DataFrame:
     ).withColumn("ok", F.expr("duplicate_ids = 0 AND bad_flags = 0"))
 
 
+def departures(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per figure of a one-row ``expected``, whether the row of ``baseline`` in ``actual`` agrees.
+
+    Dates are given as days since 1970. Sums and the mean may be off by a hundredth or a billionth,
+    whichever is more; all else must be equal, and null agrees only with null.
+    """
+    measures = [name for name in expected.columns if name != "ok"]
+
+    def listed(figures: DataFrame, side: str) -> DataFrame:
+        numbers = {
+            name: F.unix_date(F.to_date(name)) if name in _DATE_FIGURES else F.col(name)
+            for name in measures
+        }
+        return figures.select(
+            melt({name: number.cast("double") for name, number in numbers.items()}, "measure", side)
+        )
+
+    wanted, found = cents(F.col("expected")), cents(F.col("actual"))
+    close = F.abs(found - wanted) <= F.greatest(F.lit(1.0), F.abs(wanted) * 1e-9)
+    tolerated = (F.col("measure").isin(*_ROUNDED_FIGURES) & close).eqNullSafe(True)
+    return (
+        union_all([listed(expected, "expected"), listed(actual, "actual")])
+        .groupBy("measure")
+        .agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
+        .withColumn("ok", F.equal_null("expected", "actual") | tolerated)
+    )
+
+
 def column_profile(rows: DataFrame, stored: StructType) -> DataFrame:
     """Per agreed column: whether the stored schema has it in place and type, and its nulls."""
     found = {f.name: (place, f.dataType.simpleString()) for place, f in enumerate(stored, start=1)}
@@ -151,9 +181,10 @@ def provider_misfit() -> Column:
 
 
 def rule_breaches(rows: DataFrame) -> DataFrame:
-    """Per rule that wide rows should obey, how many break it, in one pass.
+    """Per ``origin`` of the wide rows and rule that they should obey, how many break it.
 
-    A breach of a ``derived`` rule is a fault of the pipeline; the others come from the inputs.
+    A breach of a ``derived`` rule is a fault of the pipeline or damage to its files; the others
+    come from the inputs.
     """
     derived = {
         "calendar": "booking_year <=> year(booking_date) AND booking_month <=> month(booking_date)",
@@ -169,8 +200,11 @@ def rule_breaches(rows: DataFrame) -> DataFrame:
         "paid_within_total": F.expr(_PAID_OUT_OF_RANGE),
         "paid_has_method": F.expr("approved_paid_amount != 0 AND last_payment_method IS NULL"),
     }
-    counts = rows.agg(*[F.count_if(breach).alias(name) for name, breach in breaches.items()])
-    per_rule = counts.unpivot([], None, "rule", "breaches")
+    counts = rows.groupBy("origin").agg(
+        F.count("*").alias("bookings"),
+        *[F.count_if(breach).alias(name) for name, breach in breaches.items()],
+    )
+    per_rule = counts.unpivot(["origin", "bookings"], None, "rule", "breaches")
     return per_rule.withColumn("derived", F.col("rule").isin(*derived))
 
 
