@@ -16,10 +16,16 @@ def test_commands_work_together(spark, odd_dir, tmp_path, capsys):
         main(arguments)
         return capsys.readouterr().out
 
-    assert "rows=14" in run("bootstrap", lake, "--tables", odd_dir)
+    assert "rows=14" in run("bootstrap", lake, "--tables", odd_dir, "--expect")
+    run("compare", lake)
     assert "no backup" in run("restore", lake)
     assert "added=3" in run("ingest", lake, odd_dir)
     assert "invalid_required" in run("inspect", lake, "good")
+    run("inspect", lake, "good", "--output", str(tmp_path / "good"))
+    assert spark.read.parquet(str(tmp_path / "good" / "lineage")).count() % 14 == 0
+    assert "added=0" in run("merge-runs", lake, "--run-id", "good")
+    with pytest.raises(SystemExit, match="not as expected"):
+        run("compare", lake)
     for job in ("ingest", "merge"):
         run("stream", lake, odd_dir, job)
     assert "[[21]]" in run("ask", lake, "SELECT count(*) FROM booking_analytics")
@@ -30,6 +36,8 @@ def test_commands_work_together(spark, odd_dir, tmp_path, capsys):
         "metrics", lake, "bookings", "--by", "destination_city", "--where", "is_confirmed"
     )
     assert "|Olvenida|3|" in by_city.replace(" ", "")
+    run("metrics", lake, "bookings", "--by", "booking_id", "--output", str(tmp_path / "each"))
+    assert spark.read.parquet(str(tmp_path / "each")).count() == 17
     assert "duplicate_ids" in run("validate", lake)
     run("query", odd_dir, "top_destinations", "--output", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).count() <= 5
