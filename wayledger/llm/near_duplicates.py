@@ -26,7 +26,7 @@ from wayledger.llm.tasks import map_groups, map_texts
 from wayledger.operators.components import connected_components
 
 _SIGNED_TOGETHER = 512
-_DOCUMENTS_PER_TILE = 400
+_DOCUMENTS_PER_TILE = (400, 4)
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 def _sign(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    least_load = resemblance.tile_shingles // _DOCUMENTS_PER_TILE
+    """A document's ``load`` is its shingles, but so that a tile takes neither too few nor many."""
+    loads = [resemblance.tile_shingles // documents for documents in _DOCUMENTS_PER_TILE]
 
     def sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), _SIGNED_TOGETHER):
@@ -101,7 +102,7 @@ def _sign(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
                 {
                     "doc_id": part["doc_id"],
                     "digest": shingles.digests(),
-                    "load": np.maximum(np.diff(shingles.bounds), least_load),
+                    "load": np.clip(np.diff(shingles.bounds), *loads),
                     "buckets": list_column(probminhash.band_keys(registers, resemblance.bands)),
                 }
             )
