@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from wayledger.functions.arrays import bind
 from wayledger.llm.arrays import (
     binary_column,
     bounds_of,
@@ -230,14 +231,18 @@ def _fetch(runs: DataFrame, texts: DataFrame, length: int, shard_runs: int) -> D
     marked = lookup(runs, checkpointed(frequent), "anchor", spread_by=_POSITION)
     run = F.struct("anchor", "start", "count", F.isnotnull("dealt").alias("dealt"))
     wanted = marked.groupBy(_DOCUMENT).agg(F.collect_list(run).alias("runs"))
-    with_bytes = (
-        "struct(run.anchor, run.start, run.dealt,"
-        f" substring(text, run.start + 1, run.count + {length - 1}) AS context)"
-    )
+
+    def with_context(text: Column) -> Column:
+        def extended(run: Column) -> Column:
+            context = F.substring(text, run["start"] + 1, run["count"] + length - 1)
+            return run.withField("context", context).dropFields("count")
+
+        return F.transform("runs", extended)
+
     spread = F.when(F.col("dealt"), F.xxhash64(*_POSITION)).otherwise(F.xxhash64("anchor"))
     return (
         texts.join(wanted, _DOCUMENT)
-        .selectExpr(*_DOCUMENT, f"inline(transform(runs, run -> {with_bytes}))")
+        .select(*_DOCUMENT, F.inline(bind(F.col("text"), with_context)))
         .withColumn("shard", F.pmod(spread, F.lit(shards)))
     )
 
