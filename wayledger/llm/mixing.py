@@ -8,7 +8,7 @@ from wayledger.llm.words import WORD_PATTERN
 from wayledger.operators.joins import lookup
 from wayledger.operators.ordering import with_running
 
-# Prefix sums of decimals are exact, so no boundary depends on how rows are partitioned.
+# Prefix sums of doubles would drift with the size of a source and with its partitioning.
 _COPIES = "decimal(24, 12)"
 
 
