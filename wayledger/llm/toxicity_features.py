@@ -22,7 +22,7 @@ SECOND_PERSON = (
 ).split()
 
 STRENGTH_TIERS = (0.5, 0.7, 0.85)
-DENSITY_WINDOWS = (64, 512)
+DENSITY_WINDOWS = (64, 128)
 FEATURES = (
     *(f"density_{tier}_in_{window}" for tier in STRENGTH_TIERS for window in DENSITY_WINDOWS),
     "strongest_term",
