@@ -9,7 +9,7 @@ larger one stays in its shards and the probes travel to them. Both ways give the
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import chain
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.llm.arrays import GOLDEN, binary_column, bounds_of, flat_bytes, scramble, sums
+from wayledger.llm.arrays import GOLDEN, bounds_of, flat_bytes, scramble, sums
 from wayledger.llm.count_tables import (
     COUNTED,
     ExactCounts,
@@ -58,13 +58,10 @@ class LanguageModel:
     """``cells`` has a row for each ``shard``; those of order ``n`` start at ``(n-1) * shards``."""
 
     cells: DataFrame
-    shard_sizes: np.ndarray
+    shards: int
+    size_bytes: int
     totals: Sequence[Totals]
 
-    @property
-    def size_bytes(self) -> int:
-        return 8 * int(self.shard_sizes.sum())
-
 
 class _Grams:
     """For each order, the key of the n-gram that ends at every token of a batch.
@@ -112,23 +109,20 @@ def fit_language_model(
         else:
             cells = LogFrequencyFilter.build(records, bits_per_entry)
         counts = records["count"]
-        totals = [int(counts.sum()), len(counts), int((counts == 1).sum())]
-        row = {"shard": shard, "size": len(cells), "totals": totals, "cells": cells.tobytes()}
-        yield pa.RecordBatch.from_pylist([row])
+        totals = int(counts.sum()), len(counts), int((counts == 1).sum())
+        row = [shard, cells.tobytes(), len(cells), *totals]
+        yield pa.record_batch([[value] for value in row], ["shard", "cells", *figures])
 
+    figures = ["size", *(field.name for field in fields(Totals))]
+    schema = ", ".join(["shard long, cells binary", *(f"`{name}` long" for name in figures)])
     counted = map_texts(id_and_text(docs), count, PACKET_SCHEMA, _BATCH_BYTES)
-    schema = "shard long, size long, totals array<long>, cells binary"
     cells = checkpointed(map_groups(counted, ["shard"], build, schema))
 
-    summary = cells.drop("cells").toArrow().combine_chunks()
-    sizes, totals = np.zeros(order * shards, np.int64), np.zeros((order * shards, 3), np.int64)
-    built = summary["shard"].to_numpy()
-    sizes[built] = summary["size"].to_numpy()
-    totals[built] = pc.list_flatten(summary["totals"]).to_numpy().reshape(-1, 3)
-    by_order = totals.reshape(order, shards, 3).sum(axis=1).tolist()
-    return LanguageModel(
-        cells.select("shard", "cells"), sizes.reshape(order, shards), [Totals(*t) for t in by_order]
-    )
+    size, totals = 0, [Totals()] * order
+    by_order = cells.groupBy(F.expr(f"shard div {shards}")).sum(*figures)
+    for index, own_size, *own in by_order.collect():
+        size, totals[index] = size + own_size, Totals(*own)
+    return LanguageModel(cells.select("shard", "cells", "size"), shards, 8 * size, totals)
 
 
 def score_documents(
@@ -162,18 +156,21 @@ def _table(index: int, cells: np.ndarray, bounds: np.ndarray) -> ExactCounts | L
 
 
 def _broadcast(model: LanguageModel, index: int) -> Broadcast:
-    bounds = bounds_of(model.shard_sizes[index])
-    first = index * (len(bounds) - 1)
-    cells = np.empty(bounds[-1], np.uint64)
-    own = model.cells.where(F.col("shard").between(first, first + len(bounds) - 2))
-    for shard, content in own.toLocalIterator():
-        cells[bounds[shard - first] : bounds[shard - first + 1]] = np.frombuffer(content, np.uint64)
-    return model.cells.sparkSession.sparkContext.broadcast(_table(index, cells, bounds))
+    """The table of one order, fetched a few shards at a time."""
+    own = model.cells.withColumn("shard", F.col("shard") - index * model.shards)
+    own = own.where(F.col("shard").between(0, model.shards - 1))
+    sizes = np.zeros(model.shards, np.int64)
+    for shard, size in own.select("shard", "size").collect():
+        sizes[shard] = size
+    bounds, cells = bounds_of(sizes), np.empty(sizes.sum(), np.uint64)
+    for shard, content in own.select("shard", "cells").toLocalIterator():
+        cells[bounds[shard] : bounds[shard + 1]] = np.frombuffer(content, np.uint64)
+    return own.sparkSession.sparkContext.broadcast(_table(index, cells, bounds))
 
 
 def _score_by_shard(model: LanguageModel, texts: DataFrame) -> DataFrame:
     """Each block of texts sends its distinct keys to the shards, and gets their counts back."""
-    totals, (order, shards) = model.totals, model.shard_sizes.shape
+    totals, order, shards = model.totals, len(model.totals), model.shards
 
     def to_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
@@ -183,18 +180,16 @@ def _score_by_shard(model: LanguageModel, texts: DataFrame) -> DataFrame:
         for block, block_texts in zip(batch["block"], batch["texts"]):
             for index, keys in enumerate(_Grams(block_texts.values, order).keys):
                 keys = count_keys(keys)["key"]
-                cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
-                asked = np.flatnonzero(np.diff(cuts))
-                content = binary_column(keys, np.append(cuts[asked], len(keys)))
-                columns = [index * shards + asked, pa.repeat(block, len(asked)), content]
-                yield pa.record_batch(columns, ["shard", "block", "cells"])
+                asked = packets(keys, index * shards + shard_of(keys, shards))
+                columns = [*asked.columns, pa.repeat(block, len(asked))]
+                yield pa.record_batch(columns, ["shard", "cells", "block"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of a shard come together, led by the shard's own, which has no block."""
         loaded, table = None, None
         for batch in batches:
             replies = []
-            for shard, block, content in zip(*(column.to_pylist() for column in batch.columns)):
+            for shard, content, block in zip(*(column.to_pylist() for column in batch.columns)):
                 cells = np.frombuffer(content, np.uint64)
                 if block is None:
                     loaded, table = shard, _table(shard // shards, cells, bounds_of([len(cells)]))
@@ -216,9 +211,9 @@ def _score_by_shard(model: LanguageModel, texts: DataFrame) -> DataFrame:
 
     blocks = map_texts(texts, to_block, "doc_ids array<long>, texts array<string>", _BATCH_BYTES)
     blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
-    questions = map_batches(blocks.drop("doc_ids"), ask, "shard long, block long, cells binary")
+    questions = map_batches(blocks.drop("doc_ids"), ask, "shard long, cells binary, block long")
     replies = (
-        union_all([questions, model.cells])
+        union_all([questions, model.cells.drop("size")])
         .repartition("shard")
         .sortWithinPartitions("shard", "block")
         .mapInArrow(answer, "block long, shard long, counts binary")

@@ -108,7 +108,7 @@ def map_groups(
 
 
 def packets(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Fixed-width records as one row per shard, so that a shuffle moves few, large rows."""
+    """Fixed-width records, in order, as one row per shard: a shuffle then moves few, large rows."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order].astype(np.int64)
     starts = np.flatnonzero(opens_run(shards))
