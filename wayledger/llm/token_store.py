@@ -34,6 +34,9 @@ from wayledger.llm.tasks import BATCH_BYTES, map_batches, map_texts, slices
 from wayledger.llm.tokenizing import ID_TYPE, TOKEN_BATCH_BYTES, Encoding
 from wayledger.storage import files
 
+# Beyond this many, shards grow instead. They are streamed, so their size takes no memory.
+MAX_SHARDS = 1 << 16
+
 # Magic number and payload size of a frame that zstandard readers skip.
 _HEADER = struct.pack("<II", 0x184D2A50, 32)
 _INDEX_SCHEMA = (
@@ -64,7 +67,8 @@ def write_store(
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
     id_type = np.dtype("<u2" if encoding.id_count <= 1 << 16 else "<u4")
-    shards = max(text_bytes(docs) // shard_text_bytes + 1, spark.sparkContext.defaultParallelism)
+    shards = min(text_bytes(docs) // shard_text_bytes + 1, MAX_SHARDS)
+    shards = max(shards, spark.sparkContext.defaultParallelism)
 
     ids = docs.select(F.col("doc_id").cast("long")).dropna().orderBy(F.xxhash64("doc_id"))
     wanted = max(sample_documents, shards * _SAMPLED_IDS_PER_SHARD)
