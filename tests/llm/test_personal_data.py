@@ -28,12 +28,15 @@ DISGUISED = {
     "4111 1111 one one one one 1111": "card",
     "٤١١١ ١١١١ ١١١١ ١١١١": "card",
     "plus one five five five zero one zero nine nine nine nine": "phone",
+    "five five five dash oh one oh dash nine nine nine nine": "phone",
+    "one point two point three point four": "ip",
     "+34 seis-cero-cero uno dos tres 456": "phone",
 }
 HARMLESS = [
     "look at example.com or meet at noon, on the dot",
     "un deux trois, one or two of the dos",
     "version 2.0.1 of 300.1.1.1 and 4111 1111 1111 1112",
+    "oh, count one two three four five six seven eight nine for order 5550109999",
     "Привет, это просто текст",
 ]
 

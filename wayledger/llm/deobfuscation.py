@@ -27,6 +27,7 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
 )
 _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
 _ENGLISH_DIGITS = _DIGIT_NAMES[0].split()
 
 _UNUSUAL = "[^\x00-\x7fÀ-ɏ]"
@@ -44,7 +45,7 @@ _DISGUISED_DOT = rf"{_bracketed(_DOT + r'|point|\.')}| (?:{_DOT}) "
 # In RE2 syntax: a text without a match is left as it is, or at least gains no identifier.
 DISGUISE_HINT = (
     rf"{_UNUSUAL}|(?i:{_DISGUISED_DOT}|{_bracketed(_AT)}| (?:{_AT}) [a-z-]+\.[a-z]"
-    rf"|(?:(?:{_DIGIT})[^a-z]{{0,3}}){{4}})"
+    rf"|(?:(?:{_DIGIT})(?:[^a-z]{{0,3}}| (?:dash|hyphen|point) )){{4}})"
 )
 
 
@@ -114,6 +115,8 @@ TRANSDUCERS = (
         _plain_digits,
     ),
     _rule(r"\bplus ?(?=[0-9])", lambda match: "+"),
+    _rule("(?<=[0-9]) (?:dash|hyphen) (?=[0-9])", lambda match: "-"),
+    _rule("(?<=[0-9]) point (?=[0-9])", lambda match: "."),
     _rule(
         rf"(?<=[a-z0-9]) (?:{_AT}) "
         rf"(?=(?P<domain>(?:[a-z0-9-]{{1,63}}(?:\.|{_DISGUISED_DOT})){{1,6}}[a-z]{{2,24}}\b))",

@@ -69,6 +69,7 @@ _CUSTOMARY = {
     "card": re.compile(r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}([ -])(?:[0-9]{4}\1){2}[0-9]{4})\b"),
     "phone": re.compile(r"\+[0-9]{1,3}[ .-]?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-][0-9]{4}\b"),
 }
+_LOCAL_NUMBER = re.compile(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){9,14}+(?![ -]?[0-9])")
 
 
 def _matches(kind: str, pattern: re.Pattern, text: str) -> list[tuple[int, int]]:
@@ -87,6 +88,12 @@ def _uncovered(found: list[tuple[int, int]], known: list[tuple[int, int]]) -> li
     return [span for span in found if not covered(*span)]
 
 
+def _spelled_numbers(source: str, normalized: Normalized) -> list[tuple[int, int]]:
+    """Without a country code, a number passes for a phone number only if it was spelled out."""
+    traced = (normalized.source_span(*m.span()) for m in _LOCAL_NUMBER.finditer(normalized.text))
+    return [span for span in traced if any(map(str.isalpha, source[slice(*span)]))]
+
+
 def find_spans(text: str) -> list[Span]:
     """The identifiers of one text, by kind and then by position."""
     normalized, spans = Normalized(text), []
@@ -97,6 +104,8 @@ def find_spans(text: str) -> list[Span]:
             found = _matches(kind, pattern, normalized.text)
             traced = [normalized.source_span(*span) for span in found]
             known = sorted(known + _uncovered(traced, known))
+        if kind == "phone" and normalized.text != text:
+            known = sorted(known + _uncovered(_spelled_numbers(text, normalized), known))
         spans += [Span(kind, *span, span in plain) for span in known]
     return spans
 
