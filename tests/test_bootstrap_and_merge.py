@@ -185,6 +185,7 @@ def test_the_shared_location_follows_every_change(spark, odd_lake, odd_dir):
         step()
         assert len(outside_view(odd_lake)) == BASE_ROWS + added
         assert_rows(table.read(), outside_view(odd_lake))
+        assert_rows(spark.read.parquet(f"{table.location}/*"), outside_view(odd_lake))
 
 
 def test_the_next_job_finishes_the_moves_of_one_that_died(spark, odd_lake, monkeypatch):
