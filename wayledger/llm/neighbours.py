@@ -52,12 +52,12 @@ class Index:
 
 
 def build_index(
-    embeddings: DataFrame, *, sample_rows: int = 65_536, cell_rows: int = 1024, seed: int = 0
+    embeddings: DataFrame, *, sample_rows: int = 65_536, cell_rows: int = 16_384, seed: int = 0
 ) -> Index:
     """Fit the lists' centroids on at most ``sample_rows`` vectors, and index all of them.
 
-    A list of more than ``cell_rows``, such as that of a much repeated vector, is dealt over
-    several cells, which different tasks scan.
+    A list of more than ``cell_rows`` or twice the average, such as that of a much repeated vector,
+    is dealt over several cells, which different tasks scan.
     """
     vectors = _usable(embeddings)
     size, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -93,7 +93,7 @@ def build_index(
     )
     cells_per_list = np.zeros(len(centroids), np.int64)
     for number, count in listed.groupBy("list").count().collect():
-        cells_per_list[number] = -(-count // cell_rows)
+        cells_per_list[number] = math.ceil(count / min(cell_rows, 2 * size / len(centroids)))
     parts = f"array({', '.join(map(str, cells_per_list))})[list]"
     dealt = listed.selectExpr("*", f"int(pmod(xxhash64(vec_id), {parts})) AS cell")
     schema = "list int, cell int, ids binary, blocks binary, originals binary"
