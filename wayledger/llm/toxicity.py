@@ -74,7 +74,8 @@ def fit_toxicity(
     """
     with working_tables() as stored:
         sample = stored(_sample(docs, labels, max_examples))
-        return _fit(stored(_in_folds(_without_copies(sample))), trees)
+        examples = stored(_without_copies(sample))
+        return _fit(examples.withColumn("fold", F.pmod(F.hash("doc_id"), FOLDS)), trees)
 
 
 def _fit(examples: DataFrame, trees: int) -> ToxicityModel:
@@ -124,13 +125,6 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(copies.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
-def _in_folds(sample: DataFrame) -> DataFrame:
-    """Deal each class evenly over the folds. The window sees only the bounded sample's ids."""
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-    folds = sample.select("doc_id", (turn % FOLDS).alias("fold"))
-    return sample.join(F.broadcast(folds), "doc_id")
-
-
 def _count_mentions(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The terms that may be toxic, and their mentions as ``[term, label, fold]``."""
     cells = [f"cell_{number}" for number in range(2 * FOLDS)]
