@@ -26,7 +26,7 @@ from wayledger.llm.tasks import map_groups, map_texts
 from wayledger.operators.components import connected_components
 
 _SIGNED_TOGETHER = 512
-_DOCUMENTS_PER_TILE = (400, 4)
+_DOCUMENTS_PER_TILE = (200, 4)
 
 
 @dataclass(frozen=True)
