@@ -59,7 +59,7 @@ def test_features_measure_what_they_are_named_for():
     texts = pa.array(["YOU are gr4xen, friend!", "", "graxel"])
     first, empty, last = (dict(zip(FEATURES, row)) for row in features_of(texts, lexicon))
     expected = {
-        "density_0.85_in_64": 1 / 4,
+        "density_0.85_in_64": 1 / 64,
         "second_person_rate": 1 / 4,
         "second_person_proximity": 1 / 2,
         "capital_rate": 3 / 23,

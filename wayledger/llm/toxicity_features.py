@@ -22,7 +22,7 @@ SECOND_PERSON = (
 ).split()
 
 STRENGTH_TIERS = (0.5, 0.7, 0.85)
-DENSITY_WINDOWS = (64, 128)
+DENSITY_WINDOWS = (64, 256)
 FEATURES = (
     *(f"density_{tier}_in_{window}" for tier in STRENGTH_TIERS for window in DENSITY_WINDOWS),
     "strongest_term",
@@ -88,7 +88,8 @@ def terms_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def features_of(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of ``FEATURES`` per text, all 0 for a text without words.
 
-    A density is that of the text's worst window, so abuse isn't diluted by what surrounds it.
+    A density is that of the text's worst window, a short text counting as padded to its size. So
+    no amount of clean text around abuse can lower it.
     """
     words = split_words(texts)
     doc, word_counts = owners(words.bounds), np.maximum(words.counts, 1)
@@ -104,7 +105,7 @@ def features_of(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         hits = np.flatnonzero(strength >= tier)
         ends = np.minimum(hits + window, words.bounds[doc[hits] + 1])
         in_window = np.searchsorted(hits, ends) - np.arange(len(hits))
-        return highest(hits, in_window) / np.minimum(word_counts, window)
+        return highest(hits, in_window) / window
 
     def each_word(flags: pa.Array) -> np.ndarray:
         return flags.to_numpy(zero_copy_only=False)[words.ids]
