@@ -24,6 +24,8 @@ _OWN_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.crossJoin.enabled": "false",
+    # Statements that are alike can then share their compiled code, wherever they stand in a job.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Cores are kept busy by running statements side by side, not by cutting small files up.
     "spark.sql.files.minPartitionNum": "1",
 }
@@ -80,7 +82,7 @@ class ReadOnlySession:
         self._written_cast = expressions.Cast.USER_SPECIFIED_CAST()
 
     def write_replies(self, requests: Sequence[Row], folder: str) -> list[Outcome]:
-        """Have the executors write each request's ``rows``, as JSON arrays, below the folder.
+        """Have the executors write each request's rows, as JSON arrays, below the folder.
 
         The statements go to Spark as one job. If that fails, each is run alone to learn which did.
         """
@@ -169,14 +171,19 @@ class ReadOnlySession:
 
 
 def _as_reply(result: DataFrame, request: Row) -> DataFrame:
-    """One row that lists the result's first ``max_rows`` rows in order."""
+    """The first ``max_rows`` rows, each as a JSON ``line`` with its ``place`` and its request.
+
+    The request is named by text, since a number would be compiled into the generated code.
+    """
     names = [f"c{number}" for number in range(len(result.columns))]
-    line = f"'[' || concat_ws(', ', {', '.join(map(as_json, names))}) || ']'"
     return (
         result.toDF(*names)
         .limit(request.max_rows)
-        .selectExpr(f"struct(monotonically_increasing_id(), {line} AS line) AS row")
-        .selectExpr(f"{request.request}L AS request", "sort_array(collect_list(row)).line AS rows")
+        .selectExpr(
+            f"'{request.request}' AS answers",
+            "monotonically_increasing_id() AS place",
+            f"'[' || concat_ws(', ', {', '.join(map(as_json, names))}) || ']' AS line",
+        )
     )
 
 
