@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import edited, frame, prose, stored_texts
 from tests.support import assert_rows
-from wayledger.llm import probminhash, queries
+from wayledger.llm import near_duplicates, probminhash, queries
 from wayledger.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_classes
 
 
@@ -79,6 +79,21 @@ def test_large_mixed_groups_lose_no_link(spark, tile_shingles):
     assert_rows(result.drop("rows"), brute_force(texts).items())
 
 
+def test_fillings_of_a_template_meet_the_template_but_not_each_other(spark, monkeypatch):
+    template, verify, seats_per_member = prose("template", 100), near_duplicates._verify, []
+
+    def counting(seated, *rest):
+        seats_per_member.append(seated.selectExpr("avg(size(seats))").first()[0])
+        return verify(seated, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    # Each filling is 0.86 like the template, which leads no bucket, and 0.76 like any other.
+    texts = dict(enumerate([*(f"{template} own{n} {prose(n, 14)}" for n in range(300)), template]))
+    result = duplicate_classes(frame(spark, texts.items()), Resemblance(tile_shingles=1_500))
+    assert_rows(result.drop("rows"), [(key, 0) for key in texts])
+    assert len(seats_per_member) == 2 and max(seats_per_member) < 2
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(1, text), (1, text), (2, edited(text, 0, 1).upper()), (3, other), (None, other)]

@@ -5,8 +5,8 @@
    leader, form one *neighbourhood*, so a group of copies is looked at a few times, not per band.
 3. A neighbourhood is cut into tiles of bounded size, and each tile is verified with the leader.
    That settles all but the largest neighbourhoods, and nearly all of a large group of copies.
-4. What large neighbourhoods still hold outside their main class is compared across tiles, unless
-   it has too much text of its own to resemble anything. No bucket is capped.
+4. What large neighbourhoods still hold outside their main class is compared across tiles, except
+   where two documents have too much text of their own to resemble each other. No bucket is capped.
 
 Tasks return a spanning forest of the verified links, never a list of pairs.
 """
@@ -27,6 +27,7 @@ from wayledger.operators.components import connected_components
 
 _SIGNED_TOGETHER = 512
 _DOCUMENTS_PER_TILE = (200, 4)
+_LEVELS = 16
 
 
 @dataclass(frozen=True)
@@ -141,43 +142,71 @@ def _tiles_with_leader(tiled: DataFrame) -> DataFrame:
 def _tile_pairs(
     members: DataFrame, roots: DataFrame, texts: DataFrame, resemblance: Resemblance
 ) -> DataFrame:
-    """Seat the members so that each one outside the main class meets every other member.
+    """Seat the members so that each one outside the main class meets all that it may resemble.
 
-    The strays fill the first tiles and the main class the rest. Two tiles of the main class have
-    nothing to learn from each other, so a group of copies costs time linear in its size.
+    The strays fill the first tiles and the main class the rest, both in order of originality. A
+    member visits only the tiles whose level, with its own, still allows a link, and two tiles of
+    the main class never meet. So a group of copies costs time linear in its size, and so do the
+    many fillings of a template that are each too far from the others.
     """
-    hopeless = _too_original(filter_by_ids(texts, members), resemblance)
-    labelled = checkpointed(_with_class(members.join(hopeless, "doc_id", "left_anti"), roots))
-    classes = labelled.groupBy("leader", "class_id").agg(F.sum("load").alias("load"))
-    tiles = resemblance.tile_shingles
-    layouts = (
-        classes.groupBy("leader")
-        .agg(
-            F.max_by("class_id", F.struct("load", "class_id")).alias("main"),
-            F.ceil(F.max("load") / tiles).cast("int").alias("main_tiles"),
-            F.ceil((F.sum("load") - F.max("load")) / tiles).cast("int").alias("stray_tiles"),
-        )
-        .where("stray_tiles > 0")
-    )
-    placed = join_ids(labelled, checkpointed(layouts), "leader", "inner")
+    levels = _originality(filter_by_ids(texts, members), resemblance)
+    graded = members.join(levels, "doc_id", "left").fillna({"level": 0})
+    labelled = checkpointed(_with_class(graded.where(F.col("level") < _LEVELS), roots))
+    placed = join_ids(labelled, checkpointed(_layouts(labelled)), "leader", "inner")
+    size = resemblance.tile_shingles
+
+    def tiles_below(loads: str, level: object) -> str:
+        return f"int(({loads}[{level}] + {size - 1}) div {size})"
+
+    def drawn_tile(loads: str) -> str:
+        place = f"{loads}[level] + pmod(xxhash64(doc_id), {loads}[level + 1] - {loads}[level])"
+        return f"int(({place}) div {size})"
+
+    def within_reach(loads: str, first: object) -> str:
+        count = tiles_below(loads, f"{_LEVELS} - level")
+        return f"slice(sequence({first}, {first} + {count}), 1, {count})"
+
+    first_main = tiles_below("stray_loads", _LEVELS)
     return placed.selectExpr(
         "*",
-        "if(class_id = main, stray_tiles + pmod(hash(doc_id), main_tiles),"
-        " pmod(hash(doc_id), stray_tiles)) AS own",
-        "stray_tiles + if(class_id = main, 0, main_tiles) AS met",
+        f"if(class_id = main, {first_main} + {drawn_tile('main_loads')},"
+        f" {drawn_tile('stray_loads')}) AS own",
+        f"{within_reach('stray_loads', 0)}"
+        f" || if(class_id = main, array(), {within_reach('main_loads', first_main)}) AS met",
     ).selectExpr(
         "leader",
         "doc_id",
         "class_id",
-        "transform(sequence(0, met - 1),"
-        " tile -> struct(least(tile, own) AS low, greatest(tile, own) AS high)) AS seats",
+        "transform(met, tile -> struct(least(tile, own) low, greatest(tile, own) high)) AS seats",
+    )
+
+
+def _layouts(labelled: DataFrame) -> DataFrame:
+    """Per neighbourhood with strays: its ``main`` class, and both sides' loads below a level."""
+    below = {
+        f"below_{level}": F.sum(F.when(F.col("level") < level, F.col("load")).otherwise(0))
+        for level in range(_LEVELS + 1)
+    }
+    classes = labelled.groupBy("leader", "class_id").agg(*(c.alias(n) for n, c in below.items()))
+    by_load = F.struct(f"below_{_LEVELS}", "class_id")
+    return (
+        classes.groupBy("leader")
+        .agg(
+            F.max_by("class_id", by_load).alias("main"),
+            F.max_by(F.array(*below), by_load).alias("main_loads"),
+            F.array(*map(F.sum, below)).alias("loads"),
+        )
+        .where("loads != main_loads")
+        .selectExpr("* EXCEPT (loads)", "zip_with(loads, main_loads, (a, b) -> a - b) stray_loads")
     )
 
 
-def _too_original(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Documents that can resemble none of the others, as too much of their weight is theirs alone.
+def _originality(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """A ``level`` per document; two can be linked only if theirs sum to under ``_LEVELS``.
 
-    This clears, in linear time, the buckets of documents that merely share a passage.
+    With ``e`` the odds of the weight that a text shares with no other, the similarity of two texts
+    is at most ``1 / (1 + e + e')``. The level is the part of what the threshold allows for that sum
+    which the text uses up, rounded down. Documents that aren't listed have level 0.
     """
 
     def weights(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -190,6 +219,9 @@ def _too_original(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
             }
         )
 
+    own, threshold = F.col("own"), resemblance.threshold
+    used = own * threshold / F.greatest((1 - own) * (1 - threshold), F.lit(1e-12))
+    level = F.greatest(F.floor(F.least(used, F.lit(2)) * _LEVELS - 1e-4), F.lit(0))
     return (
         map_texts(texts, weights, "doc_id long, shingle long, weight double")
         .groupBy("shingle")
@@ -198,7 +230,7 @@ def _too_original(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sum("weight").alias("own"))
         .join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id")
-        .where(F.col("own") > 1 - resemblance.threshold + 1e-9)
+        .select("doc_id", level.cast("int").alias("level"))
     )
 
 
