@@ -1,0 +1,82 @@
+"""Cutting a column's values into a few ranges, so that many conditions can share one aggregate.
+
+The bounds are a sample of the literals that the conditions compare with. Each bound is a range of
+its own, with an odd number; the values between two bounds have the even number between theirs. A
+condition takes or leaves all ranges whole, except the one or two in which its literal falls. Which
+bounds are drawn decides how much work that is, never which rows pass.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wayledger.operators.ordering import top_per_group
+
+# The sorted bounds of each ``filter``, which is the index of a column.
+type Bounds = dict[int, list[str] | list[float]]
+
+# These make 63 ranges, so a set of ranges fits into the bits of one long.
+MAX_BOUNDS = 31
+_BOUND_CHARACTERS = 64
+
+
+def _compared(value: str, wanted: str, has_prefix: str = "NULL") -> str:
+    comparisons = " ".join(
+        f"WHEN test = '{test}' THEN {value} {test} {wanted}"
+        for test in ("=", "<>", "!=", "<", "<=", ">", ">=")
+    )
+    return f"CASE WHEN test IS NULL THEN true {comparisons} ELSE {has_prefix} END"
+
+
+def value_passes() -> Column:
+    """Whether ``text`` or ``number`` meets the ``test`` against the wanted one."""
+    as_text = _compared("text", "wanted_text", "startswith(text, wanted_text)")
+    return F.coalesce(F.expr(as_text), F.expr(_compared("number", "wanted_number")))
+
+
+def draw_bounds(requests: DataFrame) -> Bounds:
+    """At most ``MAX_BOUNDS`` short literals per column. One that is often asked for is likelier."""
+    text = F.left("wanted_text", F.lit(_BOUND_CHARACTERS)).alias("text")
+    literals = (
+        requests.where("test IS NOT NULL")
+        .groupBy("filter", text, "wanted_number")
+        .agg(F.min(F.xxhash64("request")).alias("lot"))
+    )
+    drawn = top_per_group(literals, ["filter"], MAX_BOUNDS, F.col("lot"))
+    listed = drawn.groupBy("filter").agg(F.collect_list("text"), F.collect_list("wanted_number"))
+    return {column: sorted({*texts, *numbers}) for column, texts, numbers in listed.collect()}
+
+
+def range_of(value: Column, bounds: list[str] | list[float]) -> Column:
+    """The number of the value's range. Null lies in none."""
+
+    def passed(so_far: Column, bound: Column) -> Column:
+        return so_far + (value >= bound).cast("int") + (value > bound).cast("int")
+
+    return F.aggregate(F.lit(bounds), F.lit(0), passed)
+
+
+def with_ranges(requests: DataFrame, bounds: Bounds) -> DataFrame:
+    """Add ``whole``, the bits of the ranges that pass, and ``edges``, those that may in part."""
+
+    def place(text: Column) -> Column:
+        found = F.lit(0)
+        for column, own in bounds.items():
+            literal = text if isinstance(own[0], str) else F.col("wanted_number")
+            found = F.when(F.col("filter") == column, range_of(literal, own)).otherwise(found)
+        return found
+
+    past_prefix = F.concat("wanted_text", F.lit("\U0010ffff" * (_BOUND_CHARACTERS + 1)))
+    range_passes = _compared("n", "start", "n BETWEEN start AND stop")
+    return (
+        requests.withColumn("start", place(F.col("wanted_text")))
+        .withColumn("stop", F.when(F.col("test") == "like", place(past_prefix)))
+        .selectExpr(
+            "*",
+            "filter(array_distinct(array(start, stop)), n -> test IS NOT NULL AND n % 2 = 0) edges",
+        )
+        .selectExpr(
+            "* EXCEPT (start, stop)",
+            f"aggregate(sequence(0, {2 * MAX_BOUNDS}), 0L, (bits, n) -> bits"
+            f" | if({range_passes} AND NOT array_contains(edges, n), shiftleft(1L, n), 0)) whole",
+        )
+    )
