@@ -1,6 +1,6 @@
 """Cutting documents into pieces and packing those into as few training sequences as possible."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayledger.llm.arrays import binary_column, bounds_of, owners
 from wayledger.llm.frames import id_and_text, numbered
-from wayledger.llm.packing_plan import Layout, plan_layouts
+from wayledger.llm.packing_plan import Layout, shortest_plan
 from wayledger.llm.tasks import map_texts
 from wayledger.llm.tokenizing import TOKEN_BATCH_BYTES, Encoding
 from wayledger.operators.ordering import with_running
@@ -47,15 +47,19 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
 
 
 def pack(
-    pieces: DataFrame, capacity: int, *, groups: int = 256, small_share: float = 1 / 16
+    pieces: DataFrame,
+    capacity: int,
+    *,
+    groups: int = 256,
+    small_shares: Sequence[float] = (1 / 4, 1 / 16),
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and a gapless ``offset``, judging by its ``length``.
 
-    Pieces longer than ``small_share`` of the capacity are rounded up within ``groups`` groups of
-    equal cardinality and packed optimally; the small ones then fill the gaps by best fit. The
-    plan covers the whole corpus, yet is made from one histogram of ``capacity`` counts. Pieces
-    find their places in it by their rank among those of equal length, ties in order of ``doc_id``
-    and ``piece``.
+    Pieces longer than a share of the capacity are rounded up within ``groups`` groups of equal
+    cardinality and packed optimally; the small ones then fill the gaps by best fit. Each of
+    ``small_shares`` is tried, and the shortest plan is used. It covers the whole corpus, yet is
+    made from one histogram of ``capacity`` counts. Pieces find their places in it by their rank
+    among those of equal length, ties in order of ``doc_id`` and ``piece``.
 
     Every row is a piece of its own, and keeps its other columns; the two named above are
     replaced. No rows give no rows. A length that is null or doesn't fit raises ``ValueError``.
@@ -70,7 +74,7 @@ def pack(
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {capacity}.")
 
     slots = pieces.sparkSession.createDataFrame(
-        _slots(plan_layouts(histogram, groups, small_share))
+        _slots(shortest_plan(histogram, groups, small_shares))
     )
     ranked = with_running(
         frozen.drop("row").withColumn("one", F.lit(1)),

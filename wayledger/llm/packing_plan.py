@@ -5,7 +5,7 @@ linear time" (1981). Its work depends on the capacity and the number of groups,
 pieces there are: sequences with the same content are planned together, as one ``Layout``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,22 @@ class Layout(NamedTuple):
     sequences: int
 
 
+def sequence_count(layouts: list[Layout]) -> int:
+    return sum(layout.sequences for layout in layouts)
+
+
+def shortest_plan(
+    histogram: np.ndarray, groups: int, small_shares: Sequence[float]
+) -> list[Layout]:
+    """The plan with the fewest sequences among several divides between large and small pieces.
+
+    A high divide leaves fewer lengths to round and more pieces to fill gaps with, which suits
+    lengths that vary smoothly. A low one is needed where a few awkward lengths prevail.
+    """
+    plans = (plan_layouts(histogram, groups, share) for share in small_shares)
+    return min(plans, key=sequence_count)
+
+
 def plan_layouts(histogram: np.ndarray, groups: int, small_share: float) -> list[Layout]:
     """Place every piece; ``histogram[n]`` counts those of length ``n``, up to the capacity."""
     capacity = len(histogram) - 1
