@@ -4,13 +4,14 @@ import hashlib
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import frame, stored_texts
 from tests.support import assert_rows, dicts
-from wayledger.llm import queries
+from wayledger.llm import personal_data, queries
 from wayledger.llm.personal_data import find_personal_data, find_spans, redact_personal_data
 
 DISGUISED = {
@@ -71,6 +72,25 @@ def test_plain_spans_are_those_of_the_patterns(text):
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
+def _joined(parts: list[str], gaps: list[str], least: int) -> st.SearchStrategy[str]:
+    steps = st.tuples(st.sampled_from(parts), st.sampled_from(gaps)).map("".join)
+    return st.lists(steps, min_size=least, max_size=least + 6).map("".join)
+
+
+WITHOUT_DIGITS = st.one_of(
+    _joined(["one", "Two", "oneoh", "zéro un", "FÜNF-acht"], [".", " point ", " dot ", "(.)"], 4),
+    _joined(["five", "oh-oh", "dos tres"], ["", " ", "-", ", ", " dash ", " plus "], 8),
+    _joined(["jo", "A_b", "x-y", "six"], [".", " at ", " AT ", "(at)", "_at_", " punkt "], 3),
+)
+
+
+@settings(max_examples=1_500, deadline=None, database=None)
+@given(WITHOUT_DIGITS)
+def test_the_quick_scan_passes_over_no_text_that_holds_an_identifier(text):
+    found = personal_data._spans_of(pa.array([text]))[0].as_py()
+    assert found == [span._asdict() for span in find_spans(text)]
+
+
 def test_counts_and_digests_match_the_patterns(spark, any_corpus):
     expected = []
     for doc_id, text in stored_texts(any_corpus).items():
