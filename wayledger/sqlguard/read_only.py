@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 
 from wayledger.operators.joins import union_all
-from wayledger.operators.sizing import estimated_bytes, fits_one_split, shuffle_partitions
+from wayledger.operators.sizing import estimated_bytes, fan_out, fits_one_split, shuffle_partitions
 from wayledger.sqlguard.dialect import FUNCTIONS, VIEW, as_json, with_nulls_last
 from wayledger.storage.store import ROWS, Version
 from wayledger.storage.wide_table import WideTable
@@ -57,9 +57,15 @@ class _Refused(Exception):
 
 
 class ReadOnlySession:
-    """A session of its own over one version of the wide table. Safe to share by threads."""
+    """A session of its own over one version of the wide table. Safe to share by threads.
 
-    def __init__(self, table: WideTable, version: Version, timeout_seconds: float | None) -> None:
+    With ``spread``, a table that one task would read is first dealt over all cores. Joined to a
+    broadcast copy of itself, it then forms the pairs of a frequent key in many tasks.
+    """
+
+    def __init__(
+        self, table: WideTable, version: Version, timeout_seconds: float | None, spread: bool
+    ) -> None:
         self._timeout_seconds = timeout_seconds
         self._spark = spark = table.spark.newSession()
         whole = table.read(ROWS, version)
@@ -75,7 +81,7 @@ class ReadOnlySession:
         for function in FUNCTIONS:
             spark.sql(f"CREATE TEMPORARY FUNCTION {function}")
         rows = WideTable(spark, table.location).read(ROWS, version)
-        rows.createTempView(VIEW)
+        (fan_out(rows, "booking_id") if spread else rows).createTempView(VIEW)
         (self._relation,) = _stored_relations(_resolved_plans(rows))
         self._parser = spark._jsparkSession.sessionState().sqlParser()
         expressions = spark._jvm.org.apache.spark.sql.catalyst.expressions
