@@ -14,6 +14,7 @@ from wayledger.domains import PROVIDER_PRODUCTS
 from wayledger.functions.dates import source_date
 from wayledger.operators.dedup import distinct_ids, kept
 from wayledger.operators.joins import lookup
+from wayledger.operators.sizing import fits_broadcast, fits_hash_join
 from wayledger.sources.schemas import OPERATIONAL_SOURCES, Schema
 from wayledger.sources.tables import Sources
 
@@ -50,17 +51,19 @@ def wide_rows(sources: Sources, joined: Collection[str] = JOINED_SOURCES) -> Dat
     Sources left out of ``joined`` aren't read and their columns are absent, except that
     ``customer_id`` is then the booking's own, known or not.
     """
-    rows = _with_sale(kept(_declared(sources, "bookings")))
+    rows = _with_date(kept(_declared(sources, "bookings")))
     if "payments" in joined:
         # This join comes first, while the bookings are still partitioned by their id.
         paid = approved_per_booking(_declared(sources, "payments"))
-        rows = _with_collection(rows.join(paid, "booking_id", "left"))
+        rows = rows.join(paid, "booking_id", "left")
     if "flights" in joined:
         rows = _attach(rows, kept(sources["flights"], "airline"), sources)
     if "hotels" in joined:
         rows = _attach(rows, kept(sources["hotels"], "hotel_name"), sources)
     if "customers" in joined:
         rows = with_customers(rows, sources)
+    # Derived columns come last, so that no join has to shuffle them.
+    rows = _with_sale(_with_collection(rows) if "payments" in joined else rows)
     available = rows.columns
     return rows.selectExpr(*[name for name in WIDE_COLUMNS if name in available])
 
@@ -92,6 +95,9 @@ def _attach(
 ) -> DataFrame:
     """Join bookings to a source on its id. Hot ids are looked for in the raw bookings."""
     key, raw = dimension.columns[0], sources["bookings"]
+    if fits_hash_join(dimension) and not fits_broadcast(dimension):
+        # This spares sorting all bookings by the source's id.
+        dimension = dimension.hint("shuffle_hash")
     return lookup(rows, dimension, key, spread_by=["booking_id"], how=how, key_source=raw)
 
 
@@ -110,12 +116,16 @@ def record_rows(records: DataFrame, *extra: str) -> DataFrame:
     paid = F.expr(f"if({APPROVED}, payment_amount, 0)")
     rows = records.withColumns({**coherent, "approved_paid_amount": paid})
     rows = rows.withColumnRenamed("payment_method", "last_payment_method")
-    return _with_collection(_with_sale(rows)).selectExpr(*WIDE_COLUMNS, *extra)
+    return _with_collection(_with_sale(_with_date(rows))).selectExpr(*WIDE_COLUMNS, *extra)
+
+
+def _with_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("booking_date", source_date(F.col("booking_date")))
 
 
 def _with_sale(rows: DataFrame) -> DataFrame:
     """Derive when the booking was made and whether it was sold."""
-    return rows.withColumn("booking_date", source_date(F.col("booking_date"))).selectExpr(
+    return rows.selectExpr(
         "*",
         "year(booking_date) AS booking_year",
         "month(booking_date) AS booking_month",

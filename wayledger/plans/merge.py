@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wayledger.bookings.records import first_records
 from wayledger.bookings.wide import record_rows
 from wayledger.operators.joins import absent_from, held_keys
-from wayledger.operators.sizing import fits_one_split
+from wayledger.operators.sizing import fits_one_sort
 from wayledger.sources.json_records import read_json_records
 from wayledger.storage.lake import Lake
 from wayledger.storage.scratch import ScratchTable
@@ -91,7 +91,7 @@ def merged(lake: Lake, records: DataFrame) -> Iterator[Merged]:
             present = classified.where("known").select("booking_id")
             if report.added:
                 new = classified.where(_IS_NEW)
-                new = new.coalesce(1) if fits_one_split(new) else new
+                new = new.coalesce(1) if fits_one_sort(new) else new
                 origins = new.select("booking_id", "run_id", "line_no")
                 change.append({ROWS: record_rows(new), ORIGINS: origins})
                 # Published files never change, so only the new ones need counting.
