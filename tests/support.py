@@ -113,3 +113,17 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+def largest_shuffle(result: DataFrame) -> int:
+    """The most rows that any one shuffle carried while the result was computed."""
+    result.collect()
+    nodes, most = [result._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return most

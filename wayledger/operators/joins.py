@@ -17,6 +17,9 @@ _MIN_SALTS = 256
 _MAX_LISTED_FILES = 5_000
 _MAX_LISTED_KEYS = 2_000
 
+# The size of a Bloom filter of keys, in words of 64 bits.
+_FILTER_WORDS = 1 << 20
+
 
 def lookup(
     facts: DataFrame,
@@ -69,6 +72,24 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``matching`` rows and maybe others, found without shuffling the table, ahead of a join.
+
+    Keys too many to broadcast are folded into a Bloom filter of bounded size. The more there are,
+    the more other rows pass, but a matching row is never lost.
+    """
+    keys = batch.select(key)
+    # Equal keys of different types needn't have equal hashes.
+    if fits_broadcast(keys) or keys.schema[key].dataType != table.schema[key].dataType:
+        return matching(table, batch, key)
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("_word")
+    places = [f"int(shiftright(xxhash64(`{key}`), {shift}) & 63)" for shift in (40, 46, 52)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = table.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def fetch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """``matching`` for a file-based table with bulky rows.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayledger.documents import events, lineage, normalize, ocr
-from wayledger.operators.joins import absent_from, fetch, lookup, matching, union_all
+from wayledger.operators.joins import absent_from, fetch, lookup, matching, narrowed, union_all
 from wayledger.operators.sizing import fan_out
 from wayledger.plans.merge import MergeError, MergeReport, merged
 from wayledger.storage.lake import Lake
@@ -224,4 +224,7 @@ def trace_bookings(lake: Lake, run_id: str | None = None) -> DataFrame:
     else:
         origins = origins.where(F.col("run_id") == run_id)
         stages = [store.read_run(dataset, run_id) for store, dataset in kept]
-    return lineage.trace(table.read(ROWS, version).join(origins, "booking_id"), *stages)
+    records, responses, runs = stages
+    rows = narrowed(table.read(ROWS, version), origins, "booking_id")
+    supplying = narrowed(responses, origins, "run_id")
+    return lineage.trace(rows.join(origins, "booking_id"), records, supplying, runs)
