@@ -10,7 +10,7 @@ from wayledger.bookings.wide import WIDE_COLUMNS
 from wayledger.functions.arrays import melt, names_where
 from wayledger.functions.money import cents
 from wayledger.operators.dedup import kept
-from wayledger.operators.joins import lookup, matching, union_all
+from wayledger.operators.joins import lookup, narrowed, union_all
 from wayledger.quality.table_checks import provider_misfit
 
 OPEN_FIELDS = ("destination_city", "customer_country", "airline", "hotel_name")
@@ -59,7 +59,7 @@ def compare_rows(
     compared = [name for name in list(WIDE_COLUMNS)[1:] if name in expected.columns]
     values = F.struct(*[F.col(name).cast(WIDE_COLUMNS[name]).alias(name) for name in compared])
     wanted = expected.select(*labels, "booking_id", values.alias("wanted"))
-    found = matching(actual, expected, "booking_id").select("booking_id", values.alias("found"))
+    found = narrowed(actual, expected, "booking_id").select("booking_id", values.alias("found"))
 
     def differs(name: str) -> Column:
         left, right = F.col("wanted")[name], F.col("found")[name]
