@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from wayledger.bookings.wide import wide_rows
+from wayledger.operators.task_size import bounded_tasks
 from wayledger.session import run_together
 from wayledger.sources.csv_folders import malformed_records, read_csv_folders
+from wayledger.sources.schemas import OPERATIONAL_SOURCES
 from wayledger.sources.tables import Sources, Tables
 from wayledger.storage.lake import Lake
 from wayledger.storage.store import ROWS, Version
@@ -39,10 +41,11 @@ def load_csv_sources(lake: Lake, multiline: bool | None = None) -> Sources:
 
 def bootstrap(lake: Lake, sources: Sources | None = None) -> BootstrapReport:
     """Replace the wide table, all or nothing. Without ``sources``, reads the lake's CSV folders."""
-    rows = wide_rows(load_csv_sources(lake) if sources is None else sources)
-    with lake.bookings.change("bootstrap") as change:
+    sources = load_csv_sources(lake) if sources is None else sources
+    inputs = [sources[name] for name in OPERATIONAL_SOURCES]
+    with bounded_tasks(*inputs), lake.bookings.change("bootstrap") as change:
         change.start_from(Version())
-        change.append({ROWS: rows})
+        change.append({ROWS: wide_rows(sources)})
         written = change.read()
         origins = written.selectExpr("booking_id", "string(NULL) AS run_id", "int(NULL) AS line_no")
         counted = written.selectExpr("count(*)", "count_if(customer_id IS NULL)")
