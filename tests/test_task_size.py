@@ -104,3 +104,8 @@ def test_an_input_of_unknown_size_leaves_the_session_alone(spark):
     unsized = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int")
     with settings(spark, FEW_PARTITIONS), bounded_tasks(unsized):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_saved_replies_are_verified_on_a_table_loaded_by_many_tasks(run, lake):
+    assert [row["verdict"] for row in dicts(run("verify_saved_replies"))] == ["confirmed"]
+    assert largest_share(lake, 1) < 0.4
