@@ -109,3 +109,10 @@ def test_an_input_of_unknown_size_leaves_the_session_alone(spark):
 def test_saved_replies_are_verified_on_a_table_loaded_by_many_tasks(run, lake):
     assert [row["verdict"] for row in dicts(run("verify_saved_replies"))] == ["confirmed"]
     assert largest_share(lake, 1) < 0.4
+
+
+def test_a_column_profile_covers_the_files_of_all_tasks(run, lake):
+    profile = {row["column_name"]: row for row in dicts(run("wide_column_profile"))}
+    assert all(row["ok"] for row in profile.values())
+    assert (profile["booking_id"]["nulls"], profile["airline"]["nulls"]) == (0, BOOKINGS)
+    assert largest_share(lake, 1) < 0.4
