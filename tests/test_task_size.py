@@ -116,3 +116,8 @@ def test_a_column_profile_covers_the_files_of_all_tasks(run, lake):
     assert all(row["ok"] for row in profile.values())
     assert (profile["booking_id"]["nulls"], profile["airline"]["nulls"]) == (0, BOOKINGS)
     assert largest_share(lake, 1) < 0.4
+
+
+def test_a_large_merge_is_written_by_several_tasks(run, lake):
+    assert run("merge_incoming_records").count() == RECORDS
+    assert largest_share(lake, 2) < 0.6

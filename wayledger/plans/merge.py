@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wayledger.bookings.records import first_records
 from wayledger.bookings.wide import record_rows
 from wayledger.operators.joins import absent_from, held_keys
-from wayledger.operators.sizing import fits_one_sort
+from wayledger.operators.sizing import fits_broadcast, fits_one_sort
+from wayledger.operators.task_size import bounded_tasks
 from wayledger.sources.json_records import read_json_records
 from wayledger.storage.lake import Lake
 from wayledger.storage.scratch import ScratchTable
@@ -83,7 +84,7 @@ def merged(lake: Lake, records: DataFrame) -> Iterator[Merged]:
     """``merge``, for a caller that goes on to work with the ids that are in the table."""
     table = lake.bookings
     table.require()
-    with table.change("merge") as change:
+    with table.change("merge") as change, bounded_tasks(*_shuffled(records, change.read(ORIGINS))):
         held = held_keys(change.read(ORIGINS), records, "booking_id")
         marked = held.withColumn("known", F.lit(True))
         with ScratchTable(first_records(records).join(marked, "booking_id", "left")) as classified:
@@ -105,6 +106,11 @@ def merged(lake: Lake, records: DataFrame) -> Iterator[Merged]:
             yield Merged(report, version, present)
 
 
+def _shuffled(records: DataFrame, index: DataFrame) -> list[DataFrame]:
+    """What a merge shuffles. The key index stays put if the batch's ids can be broadcast."""
+    return [records] if fits_broadcast(records.select("booking_id")) else [records, index]
+
+
 def _count(classified: DataFrame) -> MergeReport:
     counts = classified.selectExpr(
         "coalesce(sum(copies), 0) AS received",
