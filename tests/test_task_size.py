@@ -118,6 +118,11 @@ def test_a_column_profile_covers_the_files_of_all_tasks(run, lake):
     assert largest_share(lake, 1) < 0.4
 
 
+def test_documents_are_ingested_into_a_table_loaded_by_many_tasks(run, lake):
+    assert [row["booking_id"] for row in dicts(run("ingest_documents"))] == ["N1"]
+    assert largest_share(lake, 1) < 0.4
+
+
 def test_a_large_merge_is_written_by_several_tasks(run, lake):
     assert run("merge_incoming_records").count() == RECORDS
     assert largest_share(lake, 2) < 0.6
