@@ -132,3 +132,8 @@ def test_a_restore_undoes_a_merge_written_by_several_tasks(run, lake):
     counted = {row["stage"]: row["bookings"] for row in dicts(run("restore_from_backup"))}
     assert counted == {"before": BOOKINGS, "merged": BOOKINGS + RECORDS, "restored": BOOKINGS}
     assert largest_share(lake, 2) < 0.6
+
+
+def test_a_large_micro_batch_is_merged_by_several_tasks(run, lake):
+    assert run("stream_merge_records").count() == RECORDS
+    assert largest_share(lake, 2) < 0.6
