@@ -123,6 +123,12 @@ def test_documents_are_ingested_into_a_table_loaded_by_many_tasks(run, lake):
     assert largest_share(lake, 1) < 0.4
 
 
+def test_documents_are_streamed_into_a_table_loaded_by_many_tasks(run, lake):
+    [entry] = dicts(run("stream_ingest_documents"))
+    assert (entry["outcome"], entry["visible"]) == ("merged", 1)
+    assert largest_share(lake, 1) < 0.4
+
+
 def test_a_large_merge_is_written_by_several_tasks(run, lake):
     assert run("merge_incoming_records").count() == RECORDS
     assert largest_share(lake, 2) < 0.6
