@@ -129,6 +129,12 @@ def test_documents_are_streamed_into_a_table_loaded_by_many_tasks(run, lake):
     assert largest_share(lake, 1) < 0.4
 
 
+def test_a_baseline_looks_for_repeated_ids_in_many_partitions(run):
+    result = run("compare_with_baseline")
+    assert most_partitions_by_id(result) >= 8
+    assert {row.ok for row in result.collect() if row.stage == "loaded"} == {True}
+
+
 def test_a_large_merge_is_written_by_several_tasks(run, lake):
     assert run("merge_incoming_records").count() == RECORDS
     assert largest_share(lake, 2) < 0.6

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wayledger.bookings.records import new_records
 from wayledger.bookings.wide import record_rows, wide_rows
+from wayledger.operators.task_size import bounded_tasks
 from wayledger.quality import reconciliation, table_checks
+from wayledger.sources.schemas import OPERATIONAL_SOURCES
 from wayledger.sources.tables import Sources
 from wayledger.storage.lake import Lake
 from wayledger.storage.store import ROWS, Version
@@ -16,7 +18,8 @@ from wayledger.storage.wide_table import ORIGINS
 
 def expect_figures(lake: Lake, sources: Sources) -> None:
     """Before a load, work out from the sources what it should give, and record that."""
-    lake.report("expected").publish(table_checks.baseline(wide_rows(sources)))
+    with bounded_tasks(*[sources[name] for name in OPERATIONAL_SOURCES]):
+        lake.report("expected").publish(table_checks.baseline(wide_rows(sources)))
 
 
 def check_figures(lake: Lake, expected: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from wayledger.functions.money import cents, money_sum, money_sum_or_zero, perce
 from wayledger.metrics.definitions import metric
 from wayledger.operators.dedup import distinct_ids
 from wayledger.operators.joins import union_all
+from wayledger.operators.task_size import spread_by_key
 
 SUMMED_COLUMNS = ("total_amount", "confirmed_revenue", "approved_paid_amount", "payment_gap")
 
@@ -25,9 +26,13 @@ def _status_counts() -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in CLOSED_DOMAINS["status"]}
 
 
+def _rows_per_id(rows: DataFrame) -> DataFrame:
+    return spread_by_key(rows.select("booking_id"), "booking_id").groupBy("booking_id").count()
+
+
 def baseline(rows: DataFrame) -> DataFrame:
     """One row of totals and checks for later states of the table to be compared with."""
-    duplicated = rows.groupBy("booking_id").count().where("count > 1").agg(F.count("*"))
+    duplicated = _rows_per_id(rows).where("count > 1").agg(F.count("*"))
     bad_flags = "is_confirmed != (status = 'confirmed') OR is_cancelled != (status = 'cancelled')"
     absent = {
         "no_airline": "airline",
