@@ -140,6 +140,11 @@ def test_a_large_merge_is_written_by_several_tasks(run, lake):
     assert largest_share(lake, 2) < 0.6
 
 
+def test_landed_runs_are_merged_by_several_tasks(run, lake):
+    assert run("merge_landed_runs").count() == SHEETS
+    assert largest_share(lake, 2) < 0.6
+
+
 def test_a_restore_undoes_a_merge_written_by_several_tasks(run, lake):
     counted = {row["stage"]: row["bookings"] for row in dicts(run("restore_from_backup"))}
     assert counted == {"before": BOOKINGS, "merged": BOOKINGS + RECORDS, "restored": BOOKINGS}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayledger.documents import events, lineage, normalize, ocr
 from wayledger.operators.joins import absent_from, fetch, lookup, matching, narrowed, union_all
 from wayledger.operators.sizing import fan_out
+from wayledger.operators.task_size import bounded_tasks
 from wayledger.plans.merge import MergeError, MergeReport, merged
 from wayledger.storage.lake import Lake
 from wayledger.storage.run_store import RUNS
@@ -72,7 +73,7 @@ def normalize_sheets(lake: Lake, sheets: DataFrame) -> Version:
     """
     if "landed_at" not in sheets.columns:
         sheets = sheets.withColumn("landed_at", F.lit(datetime.now(UTC)))
-    with ScratchTable(normalize.read_rows(sheets, "landed_at")) as rows:
+    with bounded_tasks(sheets), ScratchTable(normalize.read_rows(sheets, "landed_at")) as rows:
         return lake.records.put(
             normalize.run_summary(rows).drop("booking_ids"),
             records=normalize.numbered_records(rows),
