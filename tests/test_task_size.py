@@ -145,6 +145,14 @@ def test_landed_runs_are_merged_by_several_tasks(run, lake):
     assert largest_share(lake, 2) < 0.6
 
 
+def test_the_restart_drill_counts_ids_in_many_partitions(run):
+    result = run("merge_restart_and_replay")
+    assert most_partitions_by_id(result) >= 8
+    counted = {row.attempt: (row.distinct_ids, row.added) for row in result.collect()}
+    after = BOOKINGS + RECORDS
+    assert counted == {1: (BOOKINGS, 0), 2: (BOOKINGS, 0), 3: (after, RECORDS), 4: (after, 0)}
+
+
 def test_a_restore_undoes_a_merge_written_by_several_tasks(run, lake):
     counted = {row["stage"]: row["bookings"] for row in dicts(run("restore_from_backup"))}
     assert counted == {"before": BOOKINGS, "merged": BOOKINGS + RECORDS, "restored": BOOKINGS}

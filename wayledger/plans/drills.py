@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wayledger.functions.money import money_sum
 from wayledger.operators.joins import union_all
+from wayledger.operators.task_size import spread_by_key
 from wayledger.plans.bootstrap import bootstrap
 from wayledger.plans.merge import merge
 from wayledger.sources.tables import Sources
@@ -62,7 +63,8 @@ def restart_drill(lake: Lake, records: DataFrame) -> DataFrame:
         attempt(lake, batch)
         after = table.current()
         rows_before = table.read(ROWS, before).agg(F.count("*")).scalar()
-        counts = table.read(ROWS, after).selectExpr(
+        ids = spread_by_key(table.read(ROWS, after).select("booking_id"), "booking_id")
+        counts = ids.selectExpr(
             f"{number} AS attempt",
             "count(*) AS bookings",
             "count(DISTINCT booking_id) AS distinct_ids",
