@@ -159,6 +159,12 @@ def test_a_restore_undoes_a_merge_written_by_several_tasks(run, lake):
     assert largest_share(lake, 2) < 0.6
 
 
+def test_a_merge_balance_counts_ids_in_many_partitions(run):
+    result = run("validate_merge")
+    assert most_partitions_by_id(result) >= 8
+    assert {row.ok for row in result.collect()} == {True}
+
+
 def test_a_large_micro_batch_is_merged_by_several_tasks(run, lake):
     assert run("stream_merge_records").count() == RECORDS
     assert largest_share(lake, 2) < 0.6

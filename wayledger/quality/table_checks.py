@@ -124,7 +124,7 @@ def merge_balance(
             F.count_if(F.isnull("last_payment_method")).alias("no_payment"),
         )
         # Ids are counted in a scan of their own, so that the sums needn't be shuffled by id.
-        ids = rows.groupBy("booking_id").count().join(incoming, "booking_id", "left")
+        ids = _rows_per_id(rows).join(incoming, "booking_id", "left")
         id_counts = ids.selectExpr(
             "count(booking_id) AS distinct_ids",
             "coalesce(sum(count) FILTER (WHERE is_incoming), 0) AS incoming_ids",
