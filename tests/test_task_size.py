@@ -165,6 +165,13 @@ def test_a_merge_balance_counts_ids_in_many_partitions(run):
     assert {row.ok for row in result.collect()} == {True}
 
 
+def test_rows_meet_their_origins_in_many_partitions(run):
+    result = run("wide_rule_breaches")
+    assert most_partitions_by_id(result) >= 8
+    counted = {(row.origin, row.bookings) for row in result.collect()}
+    assert counted == {("base", BOOKINGS), ("document", RECORDS)}
+
+
 def test_a_large_micro_batch_is_merged_by_several_tasks(run, lake):
     assert run("stream_merge_records").count() == RECORDS
     assert largest_share(lake, 2) < 0.6

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wayledger.bookings.records import new_records
 from wayledger.bookings.wide import record_rows, wide_rows
-from wayledger.operators.task_size import bounded_tasks
+from wayledger.operators.sizing import fits_broadcast
+from wayledger.operators.task_size import bounded_tasks, spread_by_key
 from wayledger.quality import reconciliation, table_checks
 from wayledger.sources.schemas import OPERATIONAL_SOURCES
 from wayledger.sources.tables import Sources
@@ -37,7 +38,9 @@ def check_rules(lake: Lake) -> DataFrame:
     """The published rows that break each row rule, those of sources and of documents apart."""
     table, version = lake.bookings, lake.bookings.require()
     merged = table.read(ORIGINS, version).where("run_id IS NOT NULL")
-    rows = table.read(ROWS, version).join(merged, "booking_id", "left")
+    rows = table.read(ROWS, version)
+    rows = rows if fits_broadcast(merged) else spread_by_key(rows, "booking_id")
+    rows = rows.join(merged, "booking_id", "left")
     origin = F.when(F.isnull("run_id"), "base").otherwise("document")
     return table_checks.rule_breaches(rows.withColumn("origin", origin))
 
