@@ -1,7 +1,7 @@
 """A larger input gets more tasks, not larger ones, however few partitions the session asks for."""
 
 import re
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from hashlib import md5
 from itertools import batched
 from pathlib import Path
@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.support import dicts, final_plan, write_file
+from tests.support import AS_IF_LARGE, dicts, final_plan, write_file
 from wayledger.catalog import named_queries
 from wayledger.operators.task_size import bounded_tasks
 from wayledger.session import settings
@@ -175,3 +175,20 @@ def test_rows_meet_their_origins_in_many_partitions(run):
 def test_a_large_micro_batch_is_merged_by_several_tasks(run, lake):
     assert run("stream_merge_records").count() == RECORDS
     assert largest_share(lake, 2) < 0.6
+
+
+@contextmanager
+def default_partitions(spark):
+    """Leaves the number of partitions to Spark and gives it. The tables then need more tasks."""
+    name = "spark.sql.shuffle.partitions"
+    with settings(spark, {name: "1", "spark.sql.files.maxPartitionBytes": "2k"}):
+        spark.conf.unset(name)
+        yield int(spark.conf.get(name))
+
+
+def test_a_load_outgrows_the_default_number_of_partitions(spark, run, lake):
+    few_shuffles = AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "1m"}
+    with settings(spark, few_shuffles), default_partitions(spark) as default:
+        profile = run("wide_column_profile")
+    assert len(lake.bookings.read().inputFiles()) > default
+    assert {row["column_name"]: row["nulls"] for row in dicts(profile)}["airline"] == BOOKINGS
