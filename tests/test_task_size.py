@@ -12,13 +12,15 @@ import pytest
 from tests import samples
 from tests.support import AS_IF_LARGE, dicts, final_plan, write_file
 from wayledger.catalog import named_queries
+from wayledger.operators import task_size
 from wayledger.operators.task_size import bounded_tasks
+from wayledger.plans.merge import added_since, merge
 from wayledger.session import settings
 from wayledger.sources.schemas import RECORD_FIELDS, TABLES
 from wayledger.sources.tables import read_table
 from wayledger.storage.lake import Lake
 
-BOOKINGS, RECORDS, SHEETS = 2_400, 600, 600
+BOOKINGS, RECORDS, SHEETS, SCANS = 2_400, 600, 600, 24
 
 FEW_PARTITIONS = {
     "spark.sql.shuffle.partitions": "1",
@@ -192,3 +194,37 @@ def test_a_load_outgrows_the_default_number_of_partitions(spark, run, lake):
         profile = run("wide_column_profile")
     assert len(lake.bookings.read().inputFiles()) > default
     assert {row["column_name"]: row["nulls"] for row in dicts(profile)}["airline"] == BOOKINGS
+
+
+@pytest.fixture
+def run_on_scans(spark, lake, tmp_path, monkeypatch):
+    """Runs a named query on scans that fit one of the session's splits, but not one task."""
+    names = [key(n) for n in range(SCANS)]
+    files = {
+        "arrival_events": [[samples.announcement(n, name) for n, name in enumerate(names)]],
+        "ocr_documents": [[samples.scanned_sheet(name, samples.sheet_row(name))] for name in names],
+    }
+    for table in TABLES:
+        for number, part in enumerate(files.get(table, [()])):
+            write_file(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, part)
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    monkeypatch.setattr(task_size, "TASK_BYTES", 32 << 10)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "1"}):
+        yield lambda name: named_queries()[name](spark, str(tmp_path))
+
+
+def test_responses_are_landed_and_extracted_split_by_split(spark, run_on_scans, lake):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert run_on_scans("ingest_documents").count() == SCANS
+    assert len(lake.responses.read("responses").inputFiles()) == SCANS
+    assert len(lake.sheets.read().inputFiles()) == SCANS
+
+
+def test_added_rows_meet_their_runs_in_many_partitions(spark, folder, odd_lake):
+    before = odd_lake.bookings.current()
+    merge(odd_lake, read_table(spark, folder, "incoming_records"))
+    with settings(spark, FEW_PARTITIONS | {"spark.sql.files.maxPartitionBytes": "8k"}):
+        added = added_since(odd_lake, before, with_origin=True)
+        assert most_partitions_by_id(added) >= 8
+    found = sorted((row.booking_id, row.run_id) for row in added.collect())
+    assert found == sorted((key(-1 - n), key(n)) for n in range(RECORDS))

@@ -37,6 +37,7 @@ def admitted(
 ) -> Iterator[DataFrame]:
     """Quarantine the deliveries that can't become a run, and give the runs."""
     with (
+        bounded_tasks(deliveries),
         ScratchTable(events.decode(deliveries, rule)) as decoded,
         ScratchTable(events.identify(decoded, documents)) as identified,
     ):
@@ -47,12 +48,13 @@ def admitted(
 
 def land_responses(lake: Lake, documents: DataFrame) -> None:
     """Keep raw OCR responses as JSON Lines. A run's content never changes, so one copy is kept."""
-    if lake.responses.current().number:
-        documents = absent_from(documents, lake.responses.read(RUNS), "run_id")
-        if documents.isEmpty():
-            return
-    runs = documents.select("run_id", "document_key")
-    lake.responses.put(runs, responses=fan_out(documents, "run_id"))
+    with bounded_tasks(documents):
+        if lake.responses.current().number:
+            documents = absent_from(documents, lake.responses.read(RUNS), "run_id")
+            if documents.isEmpty():
+                return
+        runs = documents.select("run_id", "document_key")
+        lake.responses.put(runs, responses=fan_out(documents, "run_id"))
 
 
 def extract(lake: Lake, documents: DataFrame) -> Version:
@@ -61,8 +63,10 @@ def extract(lake: Lake, documents: DataFrame) -> Version:
     Returns the batch, for ``lake.sheets.read``.
     """
     land_responses(lake, documents)
-    extracted = ocr.sheets(fan_out(documents, "run_id"))
-    return lake.sheets.put(extracted.withColumn("reason", F.when(F.isnull("lines"), "no_table")))
+    reason = F.when(F.isnull("lines"), "no_table")
+    with bounded_tasks(documents):
+        extracted = ocr.sheets(fan_out(documents, "run_id"))
+        return lake.sheets.put(extracted.withColumn("reason", reason))
 
 
 def normalize_sheets(lake: Lake, sheets: DataFrame) -> Version:

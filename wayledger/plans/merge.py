@@ -16,7 +16,7 @@ from wayledger.bookings.records import first_records
 from wayledger.bookings.wide import record_rows
 from wayledger.operators.joins import absent_from, held_keys
 from wayledger.operators.sizing import fits_broadcast, fits_one_sort
-from wayledger.operators.task_size import bounded_tasks
+from wayledger.operators.task_size import bounded_tasks, spread_by_key
 from wayledger.sources.json_records import read_json_records
 from wayledger.storage.lake import Lake
 from wayledger.storage.scratch import ScratchTable
@@ -138,4 +138,8 @@ def added_since(lake: Lake, before: Version, with_origin: bool = False) -> DataF
         return absent_from(table.read(dataset, now), table.read(ROWS, before), "booking_id")
 
     rows = newer(ROWS)
-    return rows.join(newer(ORIGINS), "booking_id", "left") if with_origin else rows
+    if not with_origin:
+        return rows
+    origins = newer(ORIGINS)
+    rows = rows if fits_broadcast(origins) else spread_by_key(rows, "booking_id")
+    return rows.join(origins, "booking_id", "left")
