@@ -228,3 +228,9 @@ def test_added_rows_meet_their_runs_in_many_partitions(spark, folder, odd_lake):
         assert most_partitions_by_id(added) >= 8
     found = sorted((row.booking_id, row.run_id) for row in added.collect())
     assert found == sorted((key(-1 - n), key(n)) for n in range(RECORDS))
+
+
+def test_the_ledger_of_a_large_micro_batch_is_gathered_by_several_tasks(run_on_scans, lake):
+    entries = dicts(run_on_scans("stream_ingest_documents"))
+    assert [(entry["outcome"], entry["visible"]) for entry in entries] == [("merged", 1)] * SCANS
+    assert len(lake.ledger.read().inputFiles()) >= 4

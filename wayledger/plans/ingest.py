@@ -180,7 +180,8 @@ def _settle(lake: Lake, progress: list[DataFrame], table: Version) -> None:
             *[F.count(name).alias(name) for name in ("visible", "invisible")],
         )
     )
-    with ScratchTable(_outcomes(gathered)) as entries:
+    # In a stream this runs in the micro-batch's session, which the merge's bounds don't reach.
+    with bounded_tasks(gathered), ScratchTable(_outcomes(gathered)) as entries:
         if failed := entries.where("invisible > 0").first():
             raise MergeError(f"Bookings of run {failed.run_id} are not in the table after merging.")
         lake.ledger.put(entries.drop("invisible").withColumn("table_version", F.lit(table.number)))
