@@ -14,7 +14,7 @@ from tests.support import AS_IF_LARGE, dicts, final_plan, write_file
 from wayledger.catalog import named_queries
 from wayledger.operators import task_size
 from wayledger.operators.task_size import bounded_tasks
-from wayledger.plans.merge import added_since, merge
+from wayledger.plans.merge import added_since, merge, merged
 from wayledger.session import settings
 from wayledger.sources.schemas import RECORD_FIELDS, TABLES
 from wayledger.sources.tables import read_table
@@ -234,3 +234,13 @@ def test_the_ledger_of_a_large_micro_batch_is_gathered_by_several_tasks(run_on_s
     entries = dicts(run_on_scans("stream_ingest_documents"))
     assert [(entry["outcome"], entry["visible"]) for entry in entries] == [("merged", 1)] * SCANS
     assert len(lake.ledger.read().inputFiles()) >= 4
+
+
+def test_a_merge_that_outgrows_the_default_partitions_is_restored(spark, run, folder, lake):
+    run("build_booking_analytics")
+    records = read_table(spark, folder, "incoming_records")
+    with default_partitions(spark) as default, merged(lake, records) as outcome:
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) > default
+        assert outcome.report.added == RECORDS
+    assert lake.bookings.restore()
+    assert lake.bookings.read().count() == BOOKINGS
