@@ -5,6 +5,7 @@ from contextlib import ExitStack, contextmanager
 from hashlib import md5
 from itertools import batched
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from wayledger.session import settings
 from wayledger.sources.schemas import RECORD_FIELDS, TABLES
 from wayledger.sources.tables import read_table
 from wayledger.storage.lake import Lake
+from wayledger.streaming import documents
 
 BOOKINGS, RECORDS, SHEETS, SCANS = 2_400, 600, 600, 24
 
@@ -244,3 +246,13 @@ def test_a_merge_that_outgrows_the_default_partitions_is_restored(spark, run, fo
         assert outcome.report.added == RECORDS
     assert lake.bookings.restore()
     assert lake.bookings.read().count() == BOOKINGS
+
+
+def test_a_backlog_of_records_is_streamed_in_small_splits(spark, run, monkeypatch):
+    watched = Mock(wraps=merge)
+    monkeypatch.setattr(documents, "merge", watched)
+    monkeypatch.setattr(task_size, "TASK_BYTES", 8 << 10)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+        assert run("stream_merge_records").count() == RECORDS
+    _, batch = watched.call_args.args
+    assert batch.rdd.getNumPartitions() >= 6

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayledger.operators.task_size import bounded_tasks
 from wayledger.plans.bootstrap import bootstrapped_scratch_lake
 from wayledger.plans.ingest import ledger
 from wayledger.plans.merge import added_since
@@ -32,7 +33,9 @@ def stream_merge_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that the stream of records added, each with the record that it came from."""
     lake = bootstrapped_scratch_lake(spark, data_dir)
     before, records = lake.bookings.current(), stream_table(spark, data_dir, "incoming_records")
-    documents.merge_records(lake, records).awaitTermination()
+    # A micro-batch is cut into tasks before the merge sees it, too early for its own bounds.
+    with bounded_tasks(read_table(spark, data_dir, "incoming_records")):
+        documents.merge_records(lake, records).awaitTermination()
     money = ("total_amount", "confirmed_revenue", "approved_paid_amount", "payment_gap")
     added = added_since(lake, before, with_origin=True)
     return added.select("booking_id", "run_id", "line_no", "status", *money)
