@@ -13,13 +13,14 @@ import pytest
 from tests import samples
 from tests.support import AS_IF_LARGE, dicts, final_plan, write_file
 from wayledger.catalog import named_queries
-from wayledger.operators import task_size
+from wayledger.operators import joins, task_size
 from wayledger.operators.task_size import bounded_tasks
 from wayledger.plans.merge import added_since, merge, merged
 from wayledger.session import settings
 from wayledger.sources.schemas import RECORD_FIELDS, TABLES
 from wayledger.sources.tables import read_table
 from wayledger.storage.lake import Lake
+from wayledger.storage.scratch import ScratchTable
 from wayledger.streaming import documents
 
 BOOKINGS, RECORDS, SHEETS, SCANS = 2_400, 600, 600, 24
@@ -256,3 +257,15 @@ def test_a_backlog_of_records_is_streamed_in_small_splits(spark, run, monkeypatc
         assert run("stream_merge_records").count() == RECORDS
     _, batch = watched.call_args.args
     assert batch.rdd.getNumPartitions() >= 6
+
+
+def test_a_restored_merge_of_many_ids_shuffles_them_in_bounded_tasks(spark, run, monkeypatch):
+    classified, bounded = Mock(wraps=ScratchTable), Mock(wraps=bounded_tasks)
+    monkeypatch.setattr("wayledger.plans.merge.ScratchTable", classified)
+    monkeypatch.setattr("wayledger.plans.merge.bounded_tasks", bounded)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", RECORDS - 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64m"}):
+        counted = {row["stage"]: row["bookings"] for row in dicts(run("restore_from_backup"))}
+        assert "Broadcast" not in final_plan(*classified.call_args.args)
+    assert counted == {"before": BOOKINGS, "merged": BOOKINGS + RECORDS, "restored": BOOKINGS}
+    assert [rows.count() for rows in bounded.call_args.args] == [RECORDS, BOOKINGS]

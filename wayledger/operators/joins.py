@@ -7,7 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.operators.sizing import fits_broadcast, fits_one_split, shuffle_partitions
+from wayledger.operators.sizing import (
+    estimated_bytes,
+    fits_broadcast,
+    fits_one_split,
+    shuffle_partitions,
+)
 
 HOT_KEY_SHARE = 0.002
 
@@ -17,6 +22,9 @@ _MIN_SALTS = 256
 _MAX_LISTED_FILES = 5_000
 _MAX_LISTED_KEYS = 2_000
 
+# In a broadcast hash table an id takes some 130 bytes, however few it takes in a file.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 # The size of a Bloom filter of keys, in words of 64 bits.
 _FILTER_WORDS = 1 << 20
 
@@ -111,6 +119,17 @@ def _file_of_row(table: DataFrame) -> Column | None:
         return None
 
 
+def has_few_keys(rows: DataFrame, key: str) -> bool:
+    """Whether the key column is small enough to broadcast, in its files and as a hash table.
+
+    Ids compress so well that they are counted, unless they would be few even at one bit each.
+    """
+    keys = rows.select(key)
+    if not fits_broadcast(keys):
+        return False
+    return estimated_bytes(keys) * 8 <= _MAX_BROADCAST_KEYS or keys.count() <= _MAX_BROADCAST_KEYS
+
+
 def held_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Keys of a table, unique by key, that include all those it shares with the batch.
 
@@ -118,9 +137,12 @@ def held_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     narrowing would only add a join to the one that the caller is about to make.
     """
     keys = table.select(key)
-    if fits_broadcast(batch.select(key)) and not fits_broadcast(keys):
+    if has_few_keys(table, key):
+        return keys
+    if has_few_keys(batch, key):
         return F.broadcast(matching(keys, batch, key))
-    return keys
+    # Going by their compressed size, Spark would broadcast these keys of its own accord.
+    return keys.hint("merge") if fits_broadcast(keys) else keys
 
 
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:

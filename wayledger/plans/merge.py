@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayledger.bookings.records import first_records
 from wayledger.bookings.wide import record_rows
-from wayledger.operators.joins import absent_from, held_keys
+from wayledger.operators.joins import absent_from, has_few_keys, held_keys
 from wayledger.operators.sizing import fits_broadcast, fits_one_sort
 from wayledger.operators.task_size import bounded_tasks, spread_by_key
 from wayledger.sources.json_records import read_json_records
@@ -108,7 +108,7 @@ def merged(lake: Lake, records: DataFrame) -> Iterator[Merged]:
 
 def _shuffled(records: DataFrame, index: DataFrame) -> list[DataFrame]:
     """What a merge shuffles. The key index stays put if the batch's ids can be broadcast."""
-    return [records] if fits_broadcast(records.select("booking_id")) else [records, index]
+    return [records] if has_few_keys(records, "booking_id") else [records, index]
 
 
 def _count(classified: DataFrame) -> MergeReport:
